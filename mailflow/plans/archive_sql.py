@@ -87,16 +87,47 @@ _BLOCK = _no_breaks(
 
 _SUBJECT_KEY, _SUBJECT_ORIGINAL = _subject("subj_s")
 
-# Current copy of every scanned file, its header block, marker positions,
-# field slices and parsed fields; ``parsed`` has one row per scanned file.
-PARSED_CTES = f"""
+# Current copy of every scanned file: the latest landing of the path.
+ARCHIVE_FILES = f"""
 current_files AS (
-  SELECT source_path, landed_at, content FROM (
+  SELECT source_path, landed_at, CAST(NULL AS BIGINT) AS feed_seq, content FROM (
     SELECT source_path, landed_at, content,
       row_number() OVER (PARTITION BY source_path ORDER BY landed_at DESC) AS copy_rank
     FROM mail_files WHERE {_SCANNED}) WHERE copy_rank = 1
+)"""
+
+# First delivery of every feed path, in delivery order; landed_at is its arrival.
+FEED_FILES = """
+current_files AS (
+  SELECT source_path, arrived_at AS landed_at, feed_seq, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_path ORDER BY arrived_at, feed_seq) AS delivery_rank
+    FROM mail_feed) WHERE delivery_rank = 1
+)"""
+
+# Accepted feed messages that were not late: the newest earlier send time
+# (delivery order) minus 60 seconds is the watermark a message must reach.
+ON_TIME = """,
+watermarked AS (
+  SELECT *, max(created_at) OVER (ORDER BY landed_at, feed_seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 60 SECOND AS watermark
+  FROM labelled
 ),
-blocks AS (SELECT source_path, landed_at, {_BLOCK} AS b FROM current_files),
+selected AS (SELECT * FROM watermarked WHERE watermark IS NULL OR created_at >= watermark)"""
+
+ALL_ACCEPTED = """,
+selected AS (SELECT * FROM labelled)"""
+
+
+def pipeline(files: str, selection: str = ALL_ACCEPTED) -> str:
+    """CTEs from a ``current_files`` definition to messages, deliveries and pairs.
+
+    ``parsed`` has one row per file with its reject reason; ``labelled`` the
+    accepted messages; ``selected`` the messages that deliveries and pairs
+    are built from.
+    """
+    return files + f""",
+blocks AS (SELECT source_path, landed_at, feed_seq, {_BLOCK} AS b FROM current_files),
 positions AS (
   SELECT *, strpos(b, 'Date:') AS p_date, strpos(b, 'From:') AS p_from, strpos(b, 'To:') AS p_to,
     strpos(b, 'Subject:') AS p_subj, strpos(b, 'Cc:') AS p_cc, strpos(b, 'Bcc:') AS p_bcc,
@@ -122,10 +153,10 @@ slices AS (
     END AS structural_reason
   FROM (SELECT *, CASE WHEN p_cc > 0 THEN p_cc ELSE p_mime END AS subj_end FROM positions)
 ),
-dated AS ({_date_stage("slices", "date_s", "source_path, landed_at, structural_reason, from_s, to_s, subj_s, cc_s, bcc_s")}
+dated AS ({_date_stage("slices", "date_s", "source_path, landed_at, feed_seq, structural_reason, from_s, to_s, subj_s, cc_s, bcc_s")}
 ),
 parsed AS (
-  SELECT source_path, landed_at, created_at, local_date,
+  SELECT source_path, landed_at, feed_seq, created_at, local_date,
     {_strip("from_s")} AS sender,
     {_address_list("to_s")} AS to_list,
     coalesce({_address_list("cc_s")}, []::VARCHAR[]) AS cc_list,
@@ -136,7 +167,7 @@ parsed AS (
   FROM dated
 ),
 messages AS (
-  SELECT source_path, created_at, local_date, sender,
+  SELECT source_path, landed_at, feed_seq, created_at, local_date, sender,
     list_sort(list_distinct(list_concat(to_list, cc_list, bcc_list))) AS recipients,
     subject, is_original, to_list, cc_list, bcc_list
   FROM parsed WHERE reason IS NULL
@@ -146,11 +177,11 @@ labelled AS (
     strftime(local_date, '%m/%d/%Y') AS day,
     CAST(epoch_ms(created_at) AS BIGINT) AS sent_ms
   FROM messages
-),
+){selection},
 deliveries AS (
   SELECT source_path, sender, unnest(recipients) AS recipient, subject, is_original, label,
     local_date, sent_ms, created_at, day
-  FROM labelled
+  FROM selected
 ),
 originals AS (SELECT * FROM deliveries WHERE is_original AND subject <> ''),
 replies AS (SELECT * FROM deliveries WHERE NOT is_original AND subject <> ''),
@@ -167,10 +198,17 @@ windowed_pairs AS (
 )"""
 
 
+PARSED_CTES = pipeline(ARCHIVE_FILES)
+
+
 def _with(select: str) -> str:
     return f"WITH {PARSED_CTES}\n{select}"
 
 
+def _with_feed(select: str, selection: str = ALL_ACCEPTED) -> str:
+    return f"WITH {pipeline(FEED_FILES, selection)}\n{select}"
+
+
 _FASTEST = """
 SELECT subject, delta_ms, sender, recipient, sent_ms FROM (
   SELECT *, row_number() OVER (PARTITION BY subject ORDER BY delta_ms, sent_ms, sender, recipient) AS k
@@ -408,3 +446,43 @@ _VALUE_KEY, _VALUE_ORIGINAL = _subject("value")
 SUBJECT_CLASSES = f"""
 SELECT value_id, {_VALUE_KEY} AS subject, CASE WHEN value IS NULL THEN NULL ELSE {_VALUE_ORIGINAL} END AS is_original
 FROM header_values WHERE field = 'subject'"""
+
+
+# --- live feed ----------------------------------------------------------------
+
+STREAM_MESSAGES = _with_feed("""
+SELECT source_path, created_at, local_date, sender, recipients, subject, is_original, label,
+  landed_at AS arrived_at
+FROM labelled""")
+
+STREAM_REJECTED_MESSAGES = _with_feed(
+    "SELECT source_path, reason, landed_at AS arrived_at FROM parsed WHERE reason IS NOT NULL"
+)
+
+STREAM_DAILY_COUNTS = _with_feed(
+    "SELECT recipient, day, count(*) AS message_count FROM deliveries GROUP BY recipient, day"
+)
+
+STREAM_DIRECT_COUNTS = _with_feed("""
+SELECT recipients[1] AS recipient, count(*) AS message_count FROM labelled
+WHERE len(recipients) = 1 GROUP BY recipients[1]""")
+
+STREAM_BROADCAST_COUNTS = _with_feed(
+    "SELECT sender, count(*) AS message_count FROM labelled WHERE len(recipients) >= 2 GROUP BY sender"
+)
+
+LATE_MESSAGES = _with_feed(
+    """
+SELECT source_path, feed_seq, created_at, watermark FROM watermarked
+WHERE created_at < watermark""",
+    ON_TIME,
+)
+
+STREAM_REPLY_PAIRS = _with_feed(
+    """
+SELECT sender, recipient, subject, sent_ms, source_path, original_path, delta_ms, window_start
+FROM windowed_pairs""",
+    ON_TIME,
+)
+
+STREAM_FASTEST_RESPONSES = _with_feed(_FASTEST.format(pairs="windowed_pairs"), ON_TIME)
