@@ -81,39 +81,42 @@ def marker_positions(block: Column) -> list[Column]:
     return [F.instr(block, marker).alias(f"at_{key}") for key, marker in POSITION_MARKERS.items()]
 
 
+# Each field's start marker, its position column and its end position (a SQL
+# expression over the position columns).  The subject ends at Cc: when the
+# block has one, else at Mime-Version:.
+FIELD_BOUNDS = {
+    "date": (DATE, "at_date", "at_from"),
+    "sender": (FROM, "at_from", "at_to"),
+    "to": (TO, "at_to", "at_subject"),
+    "subject": (SUBJECT, "at_subject", "CASE WHEN at_cc > 0 THEN at_cc ELSE at_mime_version END"),
+    "cc": (CC, "at_cc", "at_mime_version"),
+    "bcc": (BCC, "at_bcc", "at_x_from"),
+}
+
+
+def _slice_length(name: str) -> str:
+    marker, start_at, end_at = FIELD_BOUNDS[name]
+    return f"({end_at}) - ({start_at} + {len(marker)})"
+
+
 @dataclass(frozen=True)
 class HeaderSlices:
     """Field slices and rejection rules over a block and its position columns.
 
-    Expects the columns produced by :func:`marker_positions` next to the block
-    column.  Positions are 1-based, 0 when the marker is absent.
+    Expects the columns produced by :func:`marker_positions` next to the
+    block column ``block_col``.  Positions are 1-based, 0 when the marker is
+    absent.  The rules are plain Spark SQL over those integer columns.
     """
 
-    block: Column
-
-    @staticmethod
-    def pos(key: str) -> Column:
-        return F.col(f"at_{key}")
+    block_col: str = "header_block"
 
     @property
     def has_cc(self) -> Column:
-        return self.pos("cc") > 0
+        return F.col("at_cc") > 0
 
     @property
     def has_bcc(self) -> Column:
-        return self.pos("bcc") > 0
-
-    def _bounds(self) -> dict[str, tuple[Column, str, Column]]:
-        pos = self.pos
-        subject_end = F.when(self.has_cc, pos("cc")).otherwise(pos("mime_version"))
-        return {
-            "date": (pos("date"), DATE, pos("from")),
-            "sender": (pos("from"), FROM, pos("to")),
-            "to": (pos("to"), TO, pos("subject")),
-            "subject": (pos("subject"), SUBJECT, subject_end),
-            "cc": (pos("cc"), CC, pos("mime_version")),
-            "bcc": (pos("bcc"), BCC, pos("x_from")),
-        }
+        return F.col("at_bcc") > 0
 
     def field(self, name: str) -> Column:
         """Raw text of field ``name`` (date, sender, to, subject, cc or bcc).
@@ -121,31 +124,25 @@ class HeaderSlices:
         It runs from just after the first start marker to the first end
         marker; the caller decides what an absent optional field means.
         """
-        start_at, marker, end_at = self._bounds()[name]
-        begin = start_at + len(marker)
-        return self.block.substr(begin, end_at - begin)
-
-    def _slice_length(self, name: str) -> Column:
-        start_at, marker, end_at = self._bounds()[name]
-        return end_at - (start_at + len(marker))
+        marker, start_at, _ = FIELD_BOUNDS[name]
+        return F.expr(f"substring({self.block_col}, {start_at} + {len(marker)}, {_slice_length(name)})")
 
     @property
     def missing_party(self) -> Column:
         """The first To: (or From:) is only the tail of X-To: (X-From:)."""
-        pos = self.pos
-        return (F.abs(pos("x_to") - pos("to")) == 2) | (F.abs(pos("x_from") - pos("from")) == 2)
+        return F.expr("abs(at_x_to - at_to) = 2 OR abs(at_x_from - at_from) = 2")
 
     @property
     def malformed(self) -> Column:
         """A required marker is missing, a field is unclosed, inverted or empty."""
-        pos = self.pos
-        required_missing = F.lit(False)
-        for key in ("date", "from", "to", "subject", "mime_version"):
-            required_missing = required_missing | (pos(key) == 0)
-        unclosed_bcc = self.has_bcc & (pos("x_from") == 0)
-        bad_slice = F.lit(False)
-        for name in ("date", "sender", "to", "subject"):
-            bad_slice = bad_slice | (self._slice_length(name) <= 0)
-        bad_slice = bad_slice | (self.has_cc & (self._slice_length("cc") <= 0))
-        bad_slice = bad_slice | (self.has_bcc & (self._slice_length("bcc") <= 0))
-        return required_missing | unclosed_bcc | bad_slice
+        required_missing = " OR ".join(
+            f"at_{key} = 0" for key in ("date", "from", "to", "subject", "mime_version")
+        )
+        empty_required = " OR ".join(
+            f"{_slice_length(name)} <= 0" for name in ("date", "sender", "to", "subject")
+        )
+        return F.expr(
+            f"{required_missing} OR (at_bcc > 0 AND at_x_from = 0) OR {empty_required}"
+            f" OR (at_cc > 0 AND {_slice_length('cc')} <= 0)"
+            f" OR (at_bcc > 0 AND {_slice_length('bcc')} <= 0)"
+        )

@@ -70,7 +70,7 @@ def parse_files(files: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
         *keep, "source_path", header_block(F.col("content")).alias("header_block")
     )
     positioned = blocks.select("*", *marker_positions(F.col("header_block")))
-    h = HeaderSlices(F.col("header_block"))
+    h = HeaderSlices("header_block")
     sliced = positioned.select(
         *keep,
         "source_path",

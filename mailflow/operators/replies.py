@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.operators.running import running_aggregates, time_bucket
+from mailflow.session import materialize
 
 DAY_MS = 86_400_000
 WINDOW_S = 150
@@ -39,10 +40,9 @@ def originals(delivery_rows: DataFrame) -> DataFrame:
     return delivery_rows.where(F.col("is_original") & (F.col("subject") != "")).select(*SIDE_COLUMNS)
 
 
-def replies(delivery_rows: DataFrame, with_day: bool = False) -> DataFrame:
-    """Reply deliveries with a non-empty subject (optionally with their day)."""
-    extra = ["local_date"] if with_day else []
-    return delivery_rows.where(~F.col("is_original") & (F.col("subject") != "")).select(*SIDE_COLUMNS, *extra)
+def replies(delivery_rows: DataFrame) -> DataFrame:
+    """Reply deliveries with a non-empty subject."""
+    return delivery_rows.where(~F.col("is_original") & (F.col("subject") != "")).select(*SIDE_COLUMNS)
 
 
 def _pair_condition(extra: list[Column] | None = None) -> list[Column]:
@@ -112,42 +112,37 @@ def fastest_responses(pairs: DataFrame, gap_col: str = "delta_ms") -> DataFrame:
     )
 
 
-def reply_stats(original_rows: DataFrame, reply_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Per reply delivery, what its pairs add up to, without forming the pairs.
 
-    Columns: the reply's ``source_path, sender, recipient, subject, sent_ms``
-    (and ``local_date`` when ``reply_rows`` has it), plus
+    Takes the deliveries (originals and replies together) and returns one
+    row per reply delivery with a subject: its ``source_path, sender,
+    recipient, subject, sent_ms, local_date`` plus
 
     * ``original_count``: matching originals (its number of pairs);
     * ``originals_after``: those sent strictly after the reply;
     * ``nearest_delta_ms``: the smallest gap (null without originals);
     * ``total_delta_ms``: the sum of all its gaps, as an exact decimal.
 
-    Originals and replies are put in one table keyed by the thread key and
-    ordered by time.  Within each ``(key, time bucket)`` range windows count
-    and sum the originals before, at and after each reply; bucket totals,
-    folded over earlier and later buckets of the key, add the rest.
+    Each delivery is keyed by its thread as seen from the original's side
+    (a reply's sender and recipient swap places) and ordered by time.
+    Within each ``(key, time bucket)`` range windows count and sum the
+    originals before, at and after each reply; bucket totals, folded over
+    earlier and later buckets of the key, add the rest.  One pass over the
+    deliveries feeds both sides, and no step holds a whole thread.
     """
-    extra = [c for c in ("local_date",) if c in reply_rows.columns]
-    o = original_rows.select(
+    orig = F.col("is_original")
+    both = delivery_rows.where(F.col("subject") != "").select(
         "subject",
-        F.col("sender").alias("party_a"),
-        F.col("recipient").alias("party_b"),
+        F.when(orig, F.col("sender")).otherwise(F.col("recipient")).alias("party_a"),
+        F.when(orig, F.col("recipient")).otherwise(F.col("sender")).alias("party_b"),
         F.col("sent_ms").alias("t"),
-        F.lit(True).alias("is_original"),
-    )
-    r = reply_rows.select(
-        "subject",
-        F.col("recipient").alias("party_a"),
-        F.col("sender").alias("party_b"),
-        F.col("sent_ms").alias("t"),
-        F.lit(False).alias("is_original"),
+        "is_original",
         "source_path",
-        *extra,
-    )
-    both = o.unionByName(r, allowMissingColumns=True).withColumn(
-        "_bucket", time_bucket(F.col("t"), bucket_ms)
+        "local_date",
+        time_bucket(F.col("sent_ms"), bucket_ms).alias("_bucket"),
     )
+    extra = ["local_date"]
     part = [*THREAD_KEY, "_bucket"]
     ordered = Window.partitionBy(*part).orderBy("t")
     before = ordered.rangeBetween(Window.unboundedPreceding, -1)
@@ -155,7 +150,7 @@ def reply_stats(original_rows: DataFrame, reply_rows: DataFrame, bucket_ms: int
     after = ordered.rangeBetween(1, Window.unboundedFollowing)
     orig_t = F.when(F.col("is_original"), F.col("t"))
     orig_exact = orig_t.cast(_EXACT)
-    local = both.select(
+    local = materialize(both.select(
         "*",
         F.count(orig_t).over(before).alias("n_before"),
         F.sum(orig_exact).over(before).alias("sum_before"),
@@ -164,7 +159,7 @@ def reply_stats(original_rows: DataFrame, reply_rows: DataFrame, bucket_ms: int
         F.count(orig_t).over(after).alias("n_after"),
         F.sum(orig_exact).over(after).alias("sum_after"),
         F.min(orig_t).over(after).alias("first_after"),
-    )
+    ))
     totals = local.groupBy(*part).agg(
         F.count(orig_t).alias("b_count"),
         F.sum(orig_exact).alias("b_sum"),

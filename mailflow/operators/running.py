@@ -10,6 +10,9 @@ core.  These helpers split each key into time buckets instead:
    gives what all earlier buckets of the key contributed;
 3. a join on ``(key, bucket)`` adds that prefix to every row.
 
+The window output feeds both the rows and the bucket totals, so it is
+checkpointed once (see :func:`mailflow.session.materialize`).
+
 The bucket must grow with the first ordering column (a time bucket of the
 send time), so that "earlier bucket" implies "earlier in the order".
 """
@@ -21,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailflow.session import materialize
+
 BUCKET = "_bucket"
 
 # Aggregate kinds: the running function within a bucket, the function that
@@ -63,9 +68,11 @@ def running_aggregates(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     )
-    local = with_bucket.select(
-        "*",
-        *[_KINDS[kind][0](value).over(local_frame).alias(f"_local_{name}") for name, kind, value in aggregates],
+    local = materialize(
+        with_bucket.select(
+            "*",
+            *[_KINDS[kind][0](value).over(local_frame).alias(f"_local_{name}") for name, kind, value in aggregates],
+        )
     )
     bucket_totals = local.groupBy(*part).agg(
         *[_KINDS[kind][0](value).alias(f"_bucket_{name}") for name, kind, value in aggregates]

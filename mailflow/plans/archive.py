@@ -218,9 +218,9 @@ def response_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- replies --------------------------------------------------------------
 
 
-def _sides(spark: SparkSession, tables_dir: str, with_day: bool = False) -> tuple[DataFrame, DataFrame]:
+def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = deliveries(spark, tables_dir)
-    return replies.originals(rows), replies.replies(rows, with_day=with_day)
+    return replies.originals(rows), replies.replies(rows)
 
 
 def reply_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,9 +236,8 @@ def reply_pairs_windowed(spark: SparkSession, tables_dir: str, window_s: int = r
 
 
 def reply_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reply delivery: matching originals, nearest gap and gap sum."""
-    o, r = _sides(spark, tables_dir, with_day=True)
-    return replies.reply_stats(o, r)
+    """Per reply delivery: matching originals, those after it, nearest gap and gap sum."""
+    return replies.reply_stats(deliveries(spark, tables_dir))
 
 
 def fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,8 +283,9 @@ def daily_fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    o, r = _sides(spark, tables_dir)
-    return replies.reply_pair_summary(o, replies.reply_stats(o, r), replies.reply_pairs_windowed(o, r))
+    rows = deliveries(spark, tables_dir)
+    o, r = replies.originals(rows), replies.replies(rows)
+    return replies.reply_pair_summary(o, replies.reply_stats(rows), replies.reply_pairs_windowed(o, r))
 
 
 # --- approximate ----------------------------------------------------------

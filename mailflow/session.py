@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -29,14 +29,7 @@ def build_session(app_name: str = "mailflow", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's intermediate tables and stream checkpoints.
-
-    It lies below ``spark.checkpoint.dir``, the shared folder the cluster
-    names for this.  Only a local session without that setting gets a
-    private temporary folder instead, which is then also set as the
-    checkpoint folder.
-    """
+def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master
@@ -44,5 +37,32 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="mailflow-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds two branches of a plan (rows
+    and their bucket totals): without it Spark would compute the
+    intermediate, and everything below it, once per branch.  The checkpoint
+    keeps the result's partitioning, so the branches need no new shuffle,
+    and it cuts the lineage, so a lost executor costs a re-read rather than
+    a recomputation from the raw files.
+    """
+    _checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for a job's intermediate tables and stream checkpoints.
+
+    It lies below ``spark.checkpoint.dir``, the shared folder the cluster
+    names for this.  Only a local session without that setting gets a
+    private temporary folder instead, which is then also set as the
+    checkpoint folder.
+    """
+    root = _checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex}")

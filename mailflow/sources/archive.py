@@ -19,7 +19,22 @@ ARCHIVE_SCHEMA = "source_path string, content string, landed_at timestamp"
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive table stored as parquet at ``path``."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+    return spread_small_scan(spark.read.schema(ARCHIVE_SCHEMA).parquet(path))
+
+
+def spread_small_scan(files: DataFrame, key: str = "source_path") -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group is read, and parsed, by a single task.  Such a scan is hash
+    partitioned by ``key`` instead; the later one-copy-per-path aggregate then
+    needs no shuffle of its own.  A large table has many more splits than
+    cores and is left as it is, so its bodies are never shuffled.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores, key)
 
 
 def read_archive_tree(spark: SparkSession, root: str) -> DataFrame:

@@ -37,9 +37,13 @@ def messages(spark):
 
 
 @pytest.fixture(scope="module")
-def sides(messages):
-    rows = traffic.deliveries(messages)
-    return replies.originals(rows), replies.replies(rows)
+def delivery_rows(messages):
+    return traffic.deliveries(messages)
+
+
+@pytest.fixture(scope="module")
+def sides(delivery_rows):
+    return replies.originals(delivery_rows), replies.replies(delivery_rows)
 
 
 def test_daily_counts(messages):
@@ -72,10 +76,10 @@ def test_windowed_pairs(sides):
     assert got == [("1/m2.txt", "1/m1.txt")]
 
 
-def test_fastest_responses_both_ways(sides):
+def test_fastest_responses_both_ways(sides, delivery_rows):
     o, r = sides
     expected = {"budget": (60_000, who("bob"), who("ann")), "plan": (600_000, who("cy"), who("ann"))}
-    for result in (replies.fastest_responses(replies.reply_pairs(o, r)), replies.fastest_from_stats(replies.reply_stats(o, r))):
+    for result in (replies.fastest_responses(replies.reply_pairs(o, r)), replies.fastest_from_stats(replies.reply_stats(delivery_rows))):
         got = {f.subject: (f.delta_ms, f.sender, f.recipient) for f in result.collect()}
         assert got == expected
 
