@@ -9,7 +9,7 @@ from mailflow.sources.archive import (
     scan_reason,
     skipped_files,
 )
-from mailflow.sources.feed import FEED_SCHEMA, read_feed, stream_feed
+from mailflow.sources.feed import FEED_SCHEMA, read_feed, stream_feed, stream_message_files
 from mailflow.sources.header_values import HEADER_VALUES_SCHEMA, read_header_values
 
 __all__ = [
@@ -25,4 +25,5 @@ __all__ = [
     "scan_reason",
     "skipped_files",
     "stream_feed",
+    "stream_message_files",
 ]
