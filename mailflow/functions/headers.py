@@ -36,25 +36,40 @@ def header_block(content: Column) -> Column:
     Lines end at CR, LF or CR LF.  The block keeps every line up to and
     including the first line that contains ``X-FileName:`` (all lines when no
     line does), joined with nothing in between, so the result holds no CR or
-    LF.  Only the prefix of the file is touched, so long bodies cost one
-    substring search.
+    LF.  Only the start of the file is copied.
+
+    The usual case uses byte-level searches: the text before the first
+    marker, the marker, and the rest of its line (text after the marker up
+    to the first CR or LF before any second marker).  When a second marker
+    sits on that same line, the character-position form below gives the
+    exact line end instead.
     """
+    has_marker = content.contains(X_FILENAME)
+    head = F.substring_index(content, X_FILENAME, 1)
+    between = F.split_part(content, F.lit(X_FILENAME), F.lit(2))
+    line_rest = F.substring_index(F.substring_index(between, "\n", 1), "\r", 1)
+    line_ends_first = F.octet_length(line_rest) < F.octet_length(between)
+    single_marker = F.octet_length(F.substring_index(content, X_FILENAME, 2)) == F.octet_length(content)
+    block = (
+        F.when(~has_marker, content)
+        .when(line_ends_first | single_marker, F.concat(head, F.lit(X_FILENAME), line_rest))
+        .otherwise(_block_by_position(content))
+    )
+    return drop_line_breaks(block)
+
+
+def _block_by_position(content: Column) -> Column:
+    """The file's prefix through the end of the first marker's line, by character positions."""
     marker_at = F.instr(content, X_FILENAME)
     cr_at = F.call_function("locate", F.lit("\r"), content, marker_at)
     lf_at = F.call_function("locate", F.lit("\n"), content, marker_at)
     line_end = (
-        F.when(marker_at == 0, F.length(content) + 1)
-        .when((cr_at > 0) & (lf_at > 0), F.least(cr_at, lf_at))
+        F.when((cr_at > 0) & (lf_at > 0), F.least(cr_at, lf_at))
         .when(cr_at > 0, cr_at)
         .when(lf_at > 0, lf_at)
         .otherwise(F.length(content) + 1)
     )
-    return drop_line_breaks(content.substr(F.lit(1), line_end - 1))
-
-
-def _slice(block: Column, start_at: Column, marker: str, end_at: Column) -> Column:
-    begin = start_at + len(marker)
-    return block.substr(begin, end_at - begin)
+    return content.substr(F.lit(1), line_end - 1)
 
 
 # Markers whose first positions the slicing and rejection rules need, keyed

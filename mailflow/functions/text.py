@@ -15,4 +15,4 @@ def strip_controls(col: Column) -> Column:
 
 def drop_line_breaks(col: Column) -> Column:
     """Remove every CR and LF, which joins folded header lines."""
-    return F.translate(col, "\r\n", "")
+    return F.replace(F.replace(col, F.lit("\r"), F.lit("")), F.lit("\n"), F.lit(""))

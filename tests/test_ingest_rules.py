@@ -70,6 +70,9 @@ def test_header_block_line_ends(spark):
         "1/none.txt": "A: 1\r\n\tB: 2\r\n",
         "1/empty.txt": "",
         "1/last.txt": "A: 1\r\nX-FileName: f",
+        "1/twice.txt": "A: 1\r\nX-FileName: f X-FileName: g\r\nX-FileName: h\r\nbody",
+        "1/later.txt": "A: 1\r\nX-FileName: f\r\nbody X-FileName: g",
+        "1/é.txt": "Ä: é\r\nX-FileName: ü\nbody",
     }
     blocks = ingest.header_blocks(archive_frame(spark, files))
     got = {r.source_path: r.header_block for r in blocks.collect()}
@@ -80,6 +83,9 @@ def test_header_block_line_ends(spark):
         "1/none.txt": "A: 1\tB: 2",
         "1/empty.txt": "",
         "1/last.txt": "A: 1X-FileName: f",
+        "1/twice.txt": "A: 1X-FileName: f X-FileName: g",
+        "1/later.txt": "A: 1X-FileName: f",
+        "1/é.txt": "Ä: éX-FileName: ü",
     }
 
 
