@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailflow.operators import approx, ingest, replies, reports, traffic
 from mailflow.plans.tables import archive
+from mailflow.session import materialize
 from mailflow.sources import archive as archive_source
 
 # --- scan -----------------------------------------------------------------
@@ -44,6 +45,17 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.archive_messages(archive(spark, tables_dir))
 
 
+def shared_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages table computed once, for jobs that read it in several branches.
+
+    Self-joins and reports that combine messages with reply statistics would
+    otherwise scan and parse the archive once per branch; the parsed rows are
+    a small fraction of the archive, so writing them once to the checkpoint
+    folder is the cheaper plan.
+    """
+    return materialize(messages(spark, tables_dir))
+
+
 def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per accepted file: send time, day, sender, recipients, subject, label."""
     return messages(spark, tables_dir)
@@ -219,7 +231,7 @@ def response_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = deliveries(spark, tables_dir)
+    rows = traffic.deliveries(shared_messages(spark, tables_dir))
     return replies.originals(rows), replies.replies(rows)
 
 
@@ -265,7 +277,8 @@ def response_times_by_replier(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return replies.thread_stats(messages(spark, tables_dir), reply_stats(spark, tables_dir))
+    shared = shared_messages(spark, tables_dir)
+    return replies.thread_stats(shared, replies.reply_stats(traffic.deliveries(shared)))
 
 
 def unanswered_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,7 +296,7 @@ def daily_fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = deliveries(spark, tables_dir)
+    rows = traffic.deliveries(shared_messages(spark, tables_dir))
     o, r = replies.originals(rows), replies.replies(rows)
     return replies.reply_pair_summary(o, replies.reply_stats(rows), replies.reply_pairs_windowed(o, r))
 

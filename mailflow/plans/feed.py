@@ -16,6 +16,7 @@ every delivery is its own micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +39,13 @@ STREAM_MESSAGE_COLUMNS = (*ingest.MESSAGE_COLUMNS, "arrived_at")
 
 
 def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    """A table a live query wrote, or an empty one when it never wrote a batch."""
+    try:
+        table = spark.read.schema(schema).parquet(path)
+        table.schema  # resolves the path now, so a missing folder fails here
+        return table
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
 
 def _ingest_run(spark: SparkSession, tables_dir: str, purpose: str) -> str:
@@ -186,7 +188,7 @@ def ingestion_time_reply_pairs(spark: SparkSession, tables_dir: str, window_s: i
     clock, so the result depends on when and how fast the feed is read.
     """
     run = _ingest_run(spark, tables_dir, "ingestion-time-pairs")
-    messages = jobs.read_messages_stream(spark, f"{run}/messages").withColumn("ingested_at", F.current_timestamp())
+    messages = jobs.with_ingestion_time(jobs.read_messages_stream(spark, f"{run}/messages"))
     pairs = jobs.live_reply_pairs(messages, window_s=window_s, delay_s=window_s, time_col="ingested_at")
     table = f"{run}/pairs"
 

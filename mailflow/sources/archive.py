@@ -31,8 +31,13 @@ def spread_small_scan(files: DataFrame, key: str = "source_path") -> DataFrame:
     needs no shuffle of its own.  A large table has many more splits than
     cores and is left as it is, so its bodies are never shuffled.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return files
+    if splits >= cores:
         return files
     return files.repartition(cores, key)
 

@@ -149,6 +149,28 @@ def count_update_lines(spark: SparkSession, updates_tables: dict[str, str]) -> D
     return lines
 
 
+# --- clocks -----------------------------------------------------------------
+
+
+def with_ingestion_time(messages: DataFrame) -> DataFrame:
+    """Stamp each row with the time its micro-batch entered the job (``ingested_at``).
+
+    ``current_timestamp()`` is fixed once per micro-batch, so all rows of one
+    batch share a stamp.
+    """
+    return messages.withColumn("ingested_at", F.current_timestamp())
+
+
+def with_event_time(messages: DataFrame, delay_s: int, time_col: str = "created_at") -> DataFrame:
+    """Declare ``time_col`` the event time, tolerating rows up to ``delay_s`` late.
+
+    Stateful steps downstream drop rows older than the newest event time
+    seen in earlier micro-batches minus ``delay_s``, and release window state
+    once the watermark passes it.
+    """
+    return messages.withWatermark(time_col, f"{delay_s} seconds")
+
+
 # --- replies ----------------------------------------------------------------
 
 
@@ -162,7 +184,7 @@ def live_reply_pairs(
     query progress as ``numRowsDroppedByWatermark``), and a window's buffered
     rows are released once the watermark passes its end.
     """
-    watermarked = messages.withWatermark(time_col, f"{delay_s} seconds")
+    watermarked = with_event_time(messages, delay_s, time_col)
     rows = watermarked.select(
         "source_path",
         "sender",

@@ -215,3 +215,28 @@ def test_ingestion_time_pairs_are_feed_pairs(spark, small_tables):
     every_pair = replies.reply_pairs(replies.originals(deliveries), replies.replies(deliveries))
     cols = ["sender", "recipient", "subject", "sent_ms", "source_path", "original_path", "delta_ms"]
     assert live.select(*cols).subtract(every_pair.select(*cols)).count() == 0
+
+
+def test_live_reply_pairs_restart_without_repeats(spark, scratch):
+    def start():
+        return jobs.start_reply_pairs(
+            spark,
+            f"{scratch}/messages",
+            f"{scratch}/pairs",
+            f"{scratch}/ckpt",
+            window_s=150,
+            delay_s=60,
+            available_now=True,
+            max_files_per_trigger=1,
+        )
+
+    for i, rows in enumerate(SEQUENCE[:2]):
+        _write_files(f"{scratch}/messages/batch_id={i}", [rows], MESSAGE_SCHEMA, stamp=1_000_000_000 + i * 10)
+    start().awaitTermination()
+    for i, rows in enumerate(SEQUENCE[2:], start=2):
+        _write_files(f"{scratch}/messages/batch_id={i}", [rows], MESSAGE_SCHEMA, stamp=1_000_000_000 + i * 10)
+    start().awaitTermination()
+    start().awaitTermination()
+    pairs = spark.read.parquet(f"{scratch}/pairs")
+    got = sorted((p.source_path, p.original_path) for p in pairs.collect())
+    assert got == [("r1010", "o1000"), ("r1040", "o1000"), ("r9050", "o9000")]
