@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailflow.functions import header_block
 from mailflow.operators import approx, ingest, replies, reports, traffic
 from mailflow.plans.tables import archive
 from mailflow.session import materialize
@@ -32,7 +33,7 @@ def header_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The header block of each scanned file's current copy."""
     files = archive(spark, tables_dir).where(archive_source.is_scanned(F.col("source_path")))
     blocks = files.select(
-        "source_path", "landed_at", ingest.header_block(F.col("content")).alias("header_block")
+        "source_path", "landed_at", header_block(F.col("content")).alias("header_block")
     )
     return ingest.one_copy_per_path(blocks, ["header_block"], F.col("landed_at"), latest=True)
 
@@ -152,58 +153,72 @@ def broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_direct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct messages received per person per written day."""
     return traffic.daily_direct_counts(messages(spark, tables_dir))
 
 
 def daily_broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broadcasts sent per person per written day."""
     return traffic.daily_broadcast_counts(messages(spark, tables_dir))
 
 
 def daily_sent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages sent per person per written day, with or without recipients."""
     return traffic.daily_sent_counts(messages(spark, tables_dir))
 
 
 def recipient_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per recipient, split into mail addressed to them alone and to a group."""
     return traffic.recipient_label_counts(deliveries(spark, tables_dir))
 
 
 def pair_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic per sender and recipient: deliveries, direct ones, first and last send time."""
     return traffic.pair_message_counts(deliveries(spark, tables_dir))
 
 
 def daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written day: direct and broadcast messages sent and the deliveries they made."""
     return traffic.daily_label_counts(messages(spark, tables_dir))
 
 
 def broadcast_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per broadcast sender: broadcasts, their deliveries and the largest audience."""
     return traffic.broadcast_sizes(messages(spark, tables_dir))
 
 
 def top_daily_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the person who received the most messages (ties to the smaller address)."""
     return traffic.top_daily_recipients(daily_counts(spark, tables_dir))
 
 
 def top_direct_recipients(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k people who receive the most direct mail, ranked."""
     return traffic.top_k(direct_counts(spark, tables_dir), "recipient", k)
 
 
 def top_broadcast_senders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k people who send the most broadcasts, ranked."""
     return traffic.top_k(broadcast_counts(spark, tables_dir), "sender", k)
 
 
 def busiest_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k written days with the most messages sent, ranked."""
     return traffic.busiest_days(messages(spark, tables_dir), k)
 
 
 def running_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery with its recipient's count for that day so far, in send order."""
     return traffic.running_daily_counts(messages(spark, tables_dir))
 
 
 def running_direct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each direct message with its recipient's direct count so far, in send order."""
     return traffic.running_direct_counts(messages(spark, tables_dir))
 
 
 def running_broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each broadcast with its sender's broadcast count so far, in send order."""
     return traffic.running_broadcast_counts(messages(spark, tables_dir))
 
 
@@ -211,14 +226,17 @@ def running_broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily count report: one printed line per count update."""
     return reports.daily_count_lines(running_daily_counts(spark, tables_dir))
 
 
 def direct_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The direct count report: one printed line per count update."""
     return reports.direct_count_lines(running_direct_counts(spark, tables_dir))
 
 
 def broadcast_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broadcast count report: one printed line per count update."""
     return reports.broadcast_count_lines(running_broadcast_counts(spark, tables_dir))
 
 
@@ -258,10 +276,12 @@ def fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fastest_responses_windowed(spark: SparkSession, tables_dir: str, window_s: int = replies.WINDOW_S) -> DataFrame:
+    """Fastest reply per subject among pairs that share one send-time window."""
     return replies.fastest_responses(reply_pairs_windowed(spark, tables_dir, window_s))
 
 
 def nearest_original_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per matched reply delivery: the gap to its nearest original and the number of originals."""
     return replies.nearest_original_gaps(reply_stats(spark, tables_dir))
 
 
@@ -273,29 +293,35 @@ def running_fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def response_times_by_replier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per replying sender: pairs, distinct subjects, fastest and mean gap."""
     return replies.response_times_by_replier(reply_stats(spark, tables_dir))
 
 
 def thread_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject: originals, replies, senders, pairs, fastest gap and first and last send."""
     shared = shared_messages(spark, tables_dir)
     return replies.thread_stats(shared, replies.reply_stats(traffic.deliveries(shared)))
 
 
 def unanswered_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Original deliveries that never got a matching reply."""
     o, r = _sides(spark, tables_dir)
     return replies.unanswered_originals(o, r)
 
 
 def answer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender of originals: original deliveries, answered ones and the rate."""
     o, r = _sides(spark, tables_dir)
     return replies.answer_rates(o, r)
 
 
 def daily_fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fastest reply gap and pair count per subject and reply day."""
     return replies.daily_fastest_responses(reply_stats(spark, tables_dir))
 
 
 def reply_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row totals: deliveries on each side, pairs, replies first, same-window pairs, subjects."""
     rows = traffic.deliveries(shared_messages(spark, tables_dir))
     o, r = replies.originals(rows), replies.replies(rows)
     return replies.reply_pair_summary(o, replies.reply_stats(rows), replies.reply_pairs_windowed(o, r))
@@ -305,16 +331,20 @@ def reply_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_correspondents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recipient: exact deliveries and an estimate of distinct senders."""
     return approx.approx_distinct_correspondents(deliveries(spark, tables_dir))
 
 
 def approx_daily_active_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written day: exact messages and an estimate of distinct people sending or receiving."""
     return approx.approx_daily_active_people(messages(spark, tables_dir))
 
 
 def approx_reply_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject: pairs and approximate median and 90th percentile reply gap."""
     return approx.approx_reply_gap_quantiles(reply_pairs(spark, tables_dir))
 
 
 def approx_top_recipients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k heaviest recipients by deliveries, ranked."""
     return approx.approx_top_recipients(deliveries(spark, tables_dir), k)
