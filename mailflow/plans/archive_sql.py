@@ -486,3 +486,13 @@ FROM windowed_pairs""",
 )
 
 STREAM_FASTEST_RESPONSES = _with_feed(_FASTEST.format(pairs="windowed_pairs"), ON_TIME)
+
+REPLY_STATS = _with("""
+SELECT r.source_path, r.sender, r.recipient, r.subject, r.sent_ms, r.local_date,
+  count(o.source_path) AS original_count,
+  count(o.source_path) FILTER (WHERE o.sent_ms > r.sent_ms) AS originals_after,
+  min(abs(r.sent_ms - o.sent_ms)) AS nearest_delta_ms,
+  CAST(coalesce(sum(abs(r.sent_ms - o.sent_ms)), 0) AS DECIMAL(38, 0)) AS total_delta_ms
+FROM replies r LEFT JOIN originals o
+  ON r.sender = o.recipient AND r.recipient = o.sender AND r.subject = o.subject
+GROUP BY r.source_path, r.sender, r.recipient, r.subject, r.sent_ms, r.local_date""")

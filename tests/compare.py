@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ def _norm(value):
         return ("date", value.isoformat())
     if isinstance(value, (np.ndarray, list, tuple)):
         return tuple(_norm(v) for v in value)
+    if isinstance(value, Decimal):
+        return int(value) if value == value.to_integral_value() else float(value)
     if isinstance(value, (np.integer,)):
         return int(value)
     if isinstance(value, (np.floating, float)):
