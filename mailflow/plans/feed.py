@@ -16,6 +16,8 @@ every delivery is its own micro-batch.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +50,37 @@ def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession):
+    """Give the live queries of a bounded run one state partition per core.
+
+    A streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created; these
+    runs create fresh checkpoints, so they size the state to the cluster and
+    restore the session setting afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _ingest_run(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     """Run the live ingest over the whole feed once; return its working folder."""
     run = shared_dir(spark, purpose)
-    query = jobs.start_ingest(
-        spark,
-        table_path(tables_dir, "mail_feed"),
-        f"{run}/messages",
-        f"{run}/rejects",
-        f"{run}/checkpoints/ingest",
-        available_now=True,
-    )
-    query.awaitTermination()
+    with _state_partitions(spark):
+        query = jobs.start_ingest(
+            spark,
+            table_path(tables_dir, "mail_feed"),
+            f"{run}/messages",
+            f"{run}/rejects",
+            f"{run}/checkpoints/ingest",
+            available_now=True,
+        )
+        query.awaitTermination()
     return run
 
 
@@ -78,12 +99,13 @@ def stream_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _live_counts(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...]) -> tuple[str, dict[str, str]]:
     run = _ingest_run(spark, tables_dir, "stream-counts")
     updates = {}
-    for kind in kinds:
-        updates[kind] = f"{run}/updates/{kind}"
-        query = jobs.start_counts(
-            spark, f"{run}/messages", kind, updates[kind], f"{run}/checkpoints/{kind}", available_now=True
-        )
-        query.awaitTermination()
+    with _state_partitions(spark):
+        for kind in kinds:
+            updates[kind] = f"{run}/updates/{kind}"
+            query = jobs.start_counts(
+                spark, f"{run}/messages", kind, updates[kind], f"{run}/checkpoints/{kind}", available_now=True
+            )
+            query.awaitTermination()
     return run, updates
 
 
@@ -195,14 +217,15 @@ def ingestion_time_reply_pairs(spark: SparkSession, tables_dir: str, window_s: i
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    query = (
-        pairs.writeStream.option("checkpointLocation", f"{run}/checkpoints/pairs")
-        .trigger(availableNow=True)
-        .outputMode("append")
-        .foreachBatch(write)
-        .start()
-    )
-    query.awaitTermination()
+    with _state_partitions(spark):
+        query = (
+            pairs.writeStream.option("checkpointLocation", f"{run}/checkpoints/pairs")
+            .trigger(availableNow=True)
+            .outputMode("append")
+            .foreachBatch(write)
+            .start()
+        )
+        query.awaitTermination()
     return _read_table(
         spark,
         table,

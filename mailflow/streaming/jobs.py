@@ -244,36 +244,35 @@ def start_reply_pairs(
 FASTEST_SCHEMA = "subject string, delta_ms bigint, sender string, recipient string, sent_ms bigint"
 
 
-def _better(candidate: tuple, best: tuple | None) -> bool:
-    return best is None or candidate < best
-
-
-def _fastest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a subject's new pairs into its best (gap, sent_ms, sender, recipient)."""
-    best = tuple(state.get) if state.exists else None
-    improved = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["delta_ms", "sent_ms", "sender", "recipient"], kind="stable").iloc[0]
-        candidate = (int(top["delta_ms"]), int(top["sent_ms"]), top["sender"], top["recipient"])
-        if _better(candidate, best):
-            best, improved = candidate, True
-    if improved:
-        state.update(best)
-        yield pd.DataFrame(
-            [{"subject": key[0], "delta_ms": best[0], "sender": best[2], "recipient": best[3], "sent_ms": best[1]}]
-        )
-
-
 def live_fastest_responses(pairs: DataFrame) -> DataFrame:
     """Each subject's fastest reply so far, emitted whenever it improves.
 
     The minimum lives in keyed state that never expires, so it outlives the
-    windows of the pairs that fed it.
+    windows of the pairs that fed it.  Each subject's new pairs are read batch
+    by batch and only the best so far is kept, so a busy subject costs memory
+    for one Arrow batch, not for all its pairs.
     """
+
+    # Defined here so that Spark ships the function itself to the executors,
+    # which then need no copy of this package.
+    def fastest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        best = tuple(state.get) if state.exists else None
+        improved = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            top = pdf.sort_values(["delta_ms", "sent_ms", "sender", "recipient"], kind="stable").iloc[0]
+            candidate = (int(top["delta_ms"]), int(top["sent_ms"]), top["sender"], top["recipient"])
+            if best is None or candidate < best:
+                best, improved = candidate, True
+        if improved:
+            state.update(best)
+            yield pd.DataFrame(
+                [{"subject": key[0], "delta_ms": best[0], "sender": best[2], "recipient": best[3], "sent_ms": best[1]}]
+            )
+
     return pairs.groupBy("subject").applyInPandasWithState(
-        _fastest,
+        fastest,
         outputStructType=FASTEST_SCHEMA,
         stateStructType="delta_ms bigint, sent_ms bigint, sender string, recipient string",
         outputMode="append",
