@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from mailflow.operators.traffic import top_k
 
-# Relative standard deviation of the distinct-count sketches.  At 2% about
-# 95% of estimates fall within 4% of the truth, inside the 10% allowance for
-# correspondents and the 5% allowance for busy days.
-DISTINCT_RSD = 0.02
+# Relative standard deviations of the distinct-count sketches.  About 95% of
+# estimates fall within two of them: 8% against the 10% allowance for
+# correspondents (one sketch per recipient, so a small one of about 2 KB),
+# 4% against the 5% allowance for busy days (few days, so a larger one).
+CORRESPONDENTS_RSD = 0.04
+DAILY_PEOPLE_RSD = 0.02
 
 # Accuracy of the quantile sketch: rank error at most n / 10000, well inside
 # an allowance of n / 100.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_correspondents(delivery_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_correspondents(delivery_rows: DataFrame, rsd: float = CORRESPONDENTS_RSD) -> DataFrame:
     """Per recipient: exact deliveries and an estimate of distinct senders.
 
     The estimate is clamped to ``[1, exact deliveries]``, bounds the exact
@@ -40,7 +42,7 @@ def approx_distinct_correspondents(delivery_rows: DataFrame, rsd: float = DISTIN
     )
 
 
-def approx_daily_active_people(messages: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_people(messages: DataFrame, rsd: float = DAILY_PEOPLE_RSD) -> DataFrame:
     """Per written day: exact messages and an estimate of distinct people.
 
     People are the senders and recipients together.  Each message becomes

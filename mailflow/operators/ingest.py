@@ -95,7 +95,7 @@ def parse_files(files: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
         F.coalesce(address_list(F.col("bcc_text")), _empty_list()).alias("bcc_list"),
         subject_class(F.col("subject_text")).alias("subject_class"),
     )
-    recipients = F.array_sort(
+    recipients = F.sort_array(
         F.array_union(F.array_union(F.col("to_list"), F.col("cc_list")), F.col("bcc_list"))
     )
     return fields.select(

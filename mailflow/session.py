@@ -21,6 +21,8 @@ DEFAULT_CONF = {
     ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints of intermediate results are deleted once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -36,14 +38,18 @@ def build_session(app_name: str = "mailflow", master: str | None = None, conf: d
 
 def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session: the server owns the checkpoint folder.
+        context = None
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="mailflow-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
