@@ -27,7 +27,7 @@ def job_for(statement: str):
 
 
 @pytest.mark.parametrize("statement", STATEMENTS)
-def test_job_matches_reference_sql(spark, odd_tables, statement):
+def test_job_matches_expected_sql(spark, odd_tables, statement):
     df = job_for(statement)(spark, odd_tables)
     got = rows_of_spark(df)
     expected = duckdb_rows(getattr(archive_sql, statement), odd_tables, df.columns)
@@ -36,7 +36,7 @@ def test_job_matches_reference_sql(spark, odd_tables, statement):
 
 
 @pytest.mark.parametrize("statement", ["INGEST_MESSAGES", "DAILY_COUNTS", "REPLY_PAIRS", "FASTEST_RESPONSES", "STREAM_REPLY_PAIRS"])
-def test_job_matches_reference_sql_small(spark, small_tables, statement):
+def test_job_matches_expected_sql_small(spark, small_tables, statement):
     df = job_for(statement)(spark, small_tables)
     extra, missing = multiset_diff(rows_of_spark(df), duckdb_rows(getattr(archive_sql, statement), small_tables, df.columns))
     assert not extra and not missing
