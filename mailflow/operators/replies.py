@@ -142,7 +142,6 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
         "local_date",
         time_bucket(F.col("sent_ms"), bucket_ms).alias("_bucket"),
     )
-    extra = ["local_date"]
     part = [*THREAD_KEY, "_bucket"]
     ordered = Window.partitionBy(*part).orderBy("t")
     before = ordered.rangeBetween(Window.unboundedPreceding, -1)
@@ -150,16 +149,18 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     after = ordered.rangeBetween(1, Window.unboundedFollowing)
     orig_t = F.when(F.col("is_original"), F.col("t"))
     orig_exact = orig_t.cast(_EXACT)
-    local = materialize(both.select(
-        "*",
-        F.count(orig_t).over(before).alias("n_before"),
-        F.sum(orig_exact).over(before).alias("sum_before"),
-        F.max(orig_t).over(before).alias("last_before"),
-        F.count(orig_t).over(same).alias("n_same"),
-        F.count(orig_t).over(after).alias("n_after"),
-        F.sum(orig_exact).over(after).alias("sum_after"),
-        F.min(orig_t).over(after).alias("first_after"),
-    ))
+    local = materialize(
+        both.select(
+            "*",
+            F.count(orig_t).over(before).alias("n_before"),
+            F.sum(orig_exact).over(before).alias("sum_before"),
+            F.max(orig_t).over(before).alias("last_before"),
+            F.count(orig_t).over(same).alias("n_same"),
+            F.count(orig_t).over(after).alias("n_after"),
+            F.sum(orig_exact).over(after).alias("sum_after"),
+            F.min(orig_t).over(after).alias("first_after"),
+        )
+    )
     totals = local.groupBy(*part).agg(
         F.count(orig_t).alias("b_count"),
         F.sum(orig_exact).alias("b_sum"),
@@ -198,7 +199,7 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
         F.col("party_a").alias("recipient"),
         "subject",
         t.alias("sent_ms"),
-        *extra,
+        "local_date",
         (n_before + F.col("n_same") + n_after).cast("long").alias("original_count"),
         n_after.cast("long").alias("originals_after"),
         nearest.cast("long").alias("nearest_delta_ms"),
@@ -330,18 +331,27 @@ def reply_pair_summary(original_rows: DataFrame, stats: DataFrame, windowed_pair
     counts, so the three are stacked and summed rather than joined.
     """
     zero = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
     no_subject = F.lit(None).cast("string")
     stacked = (
         stats.select(
             zero.alias("o"),
-            F.lit(1).cast("long").alias("r"),
+            one.alias("r"),
             F.col("original_count").alias("p"),
             F.col("originals_after").alias("first"),
             zero.alias("w"),
             F.when(F.col("original_count") > 0, F.col("subject")).alias("s"),
         )
-        .unionByName(original_rows.select(F.lit(1).cast("long").alias("o"), zero.alias("r"), zero.alias("p"), zero.alias("first"), zero.alias("w"), no_subject.alias("s")))
-        .unionByName(windowed_pairs.select(zero.alias("o"), zero.alias("r"), zero.alias("p"), zero.alias("first"), F.lit(1).cast("long").alias("w"), no_subject.alias("s")))
+        .unionByName(
+            original_rows.select(
+                one.alias("o"), zero.alias("r"), zero.alias("p"), zero.alias("first"), zero.alias("w"), no_subject.alias("s")
+            )
+        )
+        .unionByName(
+            windowed_pairs.select(
+                zero.alias("o"), zero.alias("r"), zero.alias("p"), zero.alias("first"), one.alias("w"), no_subject.alias("s")
+            )
+        )
     )
     return stacked.agg(
         F.coalesce(F.sum("o"), zero).alias("original_deliveries"),
