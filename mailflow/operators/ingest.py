@@ -42,7 +42,6 @@ LIST_COLUMNS = ("to_list", "cc_list", "bcc_list")
 REJECT_REASONS = ("missing_party", "malformed_headers", "bad_date")
 
 
-
 def _empty_list() -> Column:
     return F.array().cast("array<string>")
 
