@@ -26,11 +26,12 @@ def _norm(value):
     if isinstance(value, (np.ndarray, list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, Decimal):
-        return int(value) if value == value.to_integral_value() else float(value)
+        return int(value) if value == value.to_integral_value() else float(f"{float(value):.12g}")
     if isinstance(value, (np.integer,)):
         return int(value)
     if isinstance(value, (np.floating, float)):
-        return round(float(value), 6)
+        # Twelve significant digits: sums taken in different orders may differ in the last bits.
+        return float(f"{float(value):.12g}")
     if isinstance(value, (np.bool_,)):
         return bool(value)
     if isinstance(value, (int,)) and not isinstance(value, bool):
