@@ -251,7 +251,11 @@ def response_times_by_replier(stats: DataFrame) -> DataFrame:
             F.sum("original_count").cast("long").alias("pair_count"),
             F.count_distinct("subject").alias("subjects"),
             F.min("nearest_delta_ms").alias("fastest_ms"),
-            (F.sum("total_delta_ms") / F.sum("original_count")).cast("double").alias("mean_delta_ms"),
+            # The exact decimal sum is divided as a double: decimal division
+            # would keep only six decimal places.
+            (F.sum("total_delta_ms").cast("double") / F.sum("original_count").cast("double")).alias(
+                "mean_delta_ms"
+            ),
         )
     )
 
