@@ -33,3 +33,15 @@ def test_reply_stats_shuffle_rows_by_thread_and_day(spark, small_tables):
     assert with_bucket
     # A key-only exchange exists only for the small table of bucket totals.
     assert len(thread_only) <= 1
+
+
+def test_single_split_scans_are_spread_and_large_ones_left_alone(spark):
+    from mailflow.sources.archive import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    one_split = spark.range(100).selectExpr("cast(id as string) AS source_path").coalesce(1)
+    spread = spread_small_scan(one_split)
+    assert spread.rdd.getNumPartitions() == cores
+    assert "hashpartitioning(source_path" in formatted_plan(spread)
+    many = spark.range(1000).selectExpr("cast(id as string) AS source_path").repartition(cores * 2)
+    assert spread_small_scan(many) is many
