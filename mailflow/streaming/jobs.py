@@ -9,7 +9,7 @@ query stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,18 @@ COUNT_KINDS = ("daily", "direct", "broadcast")
 COUNT_KEYS = {"daily": ("recipient", "day"), "direct": ("recipient",), "broadcast": ("sender",)}
 
 
-def _start(stream: DataFrame, checkpoint: str, available_now: bool, processing_time: str, **write) -> StreamingQuery:
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
+def _start(
+    stream: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool,
+    processing_time: str,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start ``stream`` into a per-batch ``sink`` with the given trigger."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    if "output_mode" in write:
-        writer = writer.outputMode(write["output_mode"])
-    return writer.foreachBatch(write["sink"]).start()
+    return writer.foreachBatch(sink).start()
 
 
 def _batch_folder(table: str, batch_id: int) -> str:
@@ -80,7 +86,7 @@ def start_ingest(
         )
         batch.unpersist()
 
-    return _start(firsts, checkpoint, available_now, processing_time, sink=write)
+    return _start(firsts, write, checkpoint, available_now, processing_time)
 
 
 def read_messages_stream(spark: SparkSession, messages_table: str) -> DataFrame:
@@ -123,7 +129,7 @@ def start_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(updates_table, batch_id))
 
-    return _start(counts, checkpoint, available_now, processing_time, sink=write, output_mode="update")
+    return _start(counts, write, checkpoint, available_now, processing_time, output_mode="update")
 
 
 def current_counts(spark: SparkSession, updates_table: str, kind: str) -> DataFrame:
@@ -238,7 +244,7 @@ def start_reply_pairs(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(pairs_table, batch_id))
 
-    return _start(pairs, checkpoint, available_now, processing_time, sink=write, output_mode="append")
+    return _start(pairs, write, checkpoint, available_now, processing_time)
 
 
 FASTEST_SCHEMA = "subject string, delta_ms bigint, sender string, recipient string, sent_ms bigint"
@@ -298,7 +304,7 @@ def start_fastest_responses(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_folder(updates_table, batch_id))
 
-    return _start(best, checkpoint, available_now, processing_time, sink=write, output_mode="append")
+    return _start(best, write, checkpoint, available_now, processing_time)
 
 
 def current_fastest(spark: SparkSession, updates_table: str) -> DataFrame:
