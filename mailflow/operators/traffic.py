@@ -240,3 +240,30 @@ def running_broadcast_counts(messages: DataFrame, bucket_ms: int = DAY_MS) -> Da
         aggregates=[("running_count", "count", F.lit(1))],
     )
     return counted.select("sender", "source_path", "running_count")
+
+
+# The domain of an address: the text after its last "@", up to a closing
+# angle bracket or the end, without white space.
+DOMAIN_PATTERN = r"@([^@<>\s]+)>?\s*$"
+
+
+def recipient_domain_counts(messages: DataFrame) -> DataFrame:
+    """Messages and deliveries received per recipient domain and written day.
+
+    The domain is lower-cased; addresses without one (group names) are left
+    out.  A message to several people of one domain counts once in
+    ``message_count`` and once per person in ``deliveries``.
+    """
+    addresses = messages.select(
+        "source_path", day_text(F.col("local_date")).alias("day"), F.explode("recipients").alias("recipient")
+    )
+    rows = addresses.select(
+        "source_path",
+        "day",
+        F.lower(F.regexp_extract(F.col("recipient"), DOMAIN_PATTERN, 1)).alias("domain"),
+    ).where(F.col("domain") != "")
+    per_message = rows.groupBy("domain", "day", "source_path").agg(F.count(F.lit(1)).alias("n"))
+    return per_message.groupBy("domain", "day").agg(
+        F.count(F.lit(1)).alias("message_count"),
+        F.sum("n").cast("long").alias("deliveries"),
+    )

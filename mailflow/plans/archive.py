@@ -177,6 +177,11 @@ def pair_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.pair_message_counts(deliveries(spark, tables_dir))
 
 
+def recipient_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and deliveries received per recipient domain and written day."""
+    return traffic.recipient_domain_counts(messages(spark, tables_dir))
+
+
 def daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per written day: direct and broadcast messages sent and the deliveries they made."""
     return traffic.daily_label_counts(messages(spark, tables_dir))

@@ -44,3 +44,21 @@ def test_count_lines_end_at_the_counts(spark, odd_tables):
         for r in feed.stream_broadcast_counts(spark, odd_tables).collect()
     }
     assert last == {**daily, **direct, **broadcast}
+
+
+def test_recipient_domain_counts_by_brute_force(spark, odd_tables):
+    import re
+
+    from mailflow.operators.traffic import DOMAIN_PATTERN
+
+    expected = defaultdict(lambda: [set(), 0])
+    for m in archive.messages(spark, odd_tables).collect():
+        day = m.local_date.strftime("%m/%d/%Y")
+        for address in m.recipients:
+            found = re.search(DOMAIN_PATTERN, address)
+            if found:
+                key = (found.group(1).lower(), day)
+                expected[key][0].add(m.source_path)
+                expected[key][1] += 1
+    got = {(r.domain, r.day): (r.message_count, r.deliveries) for r in archive.recipient_domain_counts(spark, odd_tables).collect()}
+    assert got == {k: (len(v[0]), v[1]) for k, v in expected.items()}
