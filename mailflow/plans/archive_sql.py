@@ -496,3 +496,9 @@ SELECT r.source_path, r.sender, r.recipient, r.subject, r.sent_ms, r.local_date,
 FROM replies r LEFT JOIN originals o
   ON r.sender = o.recipient AND r.recipient = o.sender AND r.subject = o.subject
 GROUP BY r.source_path, r.sender, r.recipient, r.subject, r.sent_ms, r.local_date""")
+
+RECIPIENT_DOMAIN_COUNTS = _with(r"""
+SELECT domain, day, count(DISTINCT source_path) AS message_count, count(*) AS deliveries
+FROM (SELECT source_path, day, lower(regexp_extract(recipient, '@([^@<>\s]+)>?\s*$', 1)) AS domain FROM deliveries)
+WHERE domain <> ''
+GROUP BY domain, day""")
