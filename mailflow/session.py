@@ -23,6 +23,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Checkpoints of intermediate results are deleted once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Building the parse expressions makes a few hundred column calls; recording
+    # the Python call site of each for error messages doubles the cost of
+    # building every job.  Set it back to "true" when debugging a job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
