@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -139,16 +139,31 @@ def current_counts(spark: SparkSession, updates_table: str, kind: str) -> DataFr
 
 
 def count_update_lines(spark: SparkSession, updates_tables: dict[str, str]) -> DataFrame:
-    """The live report: one printed line per count update, per count job."""
+    """The live report: one printed line per count increment, per count job.
+
+    A key counted ``c0`` before a micro-batch and ``c1`` after it prints the
+    lines for ``c0 + 1`` to ``c1``, so over a whole run every key prints 1, 2,
+    ... up to its final count, as the batch reports do.  The previous count
+    comes from the key's earlier update (the log holds one row per key and
+    micro-batch), and the expansion covers only that batch's new messages.
+    """
     formats = {
-        "daily": F.format_string("== Count ==((%s,%s),%d)", "recipient", "day", "message_count"),
-        "direct": F.format_string("==Direct Emails Count== : DirectEmail(%s,%d)", "recipient", "message_count"),
-        "broadcast": F.format_string("==BroadCast Email Count== (%s,%d)", "sender", "message_count"),
+        "daily": ("== Count ==((%s,%s),%d)", ["recipient", "day"]),
+        "direct": ("==Direct Emails Count== : DirectEmail(%s,%d)", ["recipient"]),
+        "broadcast": ("==BroadCast Email Count== (%s,%d)", ["sender"]),
     }
-    parts = [
-        spark.read.parquet(path).select(F.lit(kind).alias("job"), "batch_id", formats[kind].alias("line"))
-        for kind, path in updates_tables.items()
-    ]
+    parts = []
+    for kind, path in updates_tables.items():
+        pattern, keys = formats[kind]
+        log = spark.read.parquet(path)
+        previous = F.coalesce(F.lag("message_count").over(Window.partitionBy(*keys).orderBy("batch_id")), F.lit(0))
+        ranges = log.select(*keys, "batch_id", "message_count", previous.alias("previous"))
+        steps = ranges.select(
+            *keys, "batch_id", F.explode(F.sequence(F.col("previous") + 1, F.col("message_count"))).alias("n")
+        )
+        parts.append(
+            steps.select(F.lit(kind).alias("job"), "batch_id", F.format_string(pattern, *keys, "n").alias("line"))
+        )
     lines = parts[0]
     for part in parts[1:]:
         lines = lines.unionByName(part)

@@ -62,3 +62,12 @@ def test_recipient_domain_counts_by_brute_force(spark, odd_tables):
                 expected[key][1] += 1
     got = {(r.domain, r.day): (r.message_count, r.deliveries) for r in archive.recipient_domain_counts(spark, odd_tables).collect()}
     assert got == {k: (len(v[0]), v[1]) for k, v in expected.items()}
+
+
+def test_live_count_lines_add_up_to_the_batch_report(spark, odd_tables):
+    from mailflow.operators import reports, traffic
+
+    live = [r.line for r in feed.stream_count_lines(spark, odd_tables).where("job = 'daily'").collect()]
+    messages = feed.feed_messages(spark, odd_tables)
+    batch = [r.line for r in reports.daily_count_lines(traffic.running_daily_counts(messages)).collect()]
+    assert sorted(live) == sorted(batch)
