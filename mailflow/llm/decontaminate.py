@@ -39,7 +39,7 @@ CACHED_WORDS = 500_000
 
 
 class TemplateWords(dict):
-    """Template code of each word as it is written; an upper-case start gives the negative code."""
+    """Template code of each word as it is written; one that starts like a name gives the negative code."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > CACHED_WORDS:
@@ -50,7 +50,7 @@ class TemplateWords(dict):
             code = 0
         else:
             code = crc32(word.lower().encode()) | 1 << 32
-            code = -code if word[0].isupper() else code
+            code = -code if word[0].isupper() and not word.isupper() else code
         self[word] = code
         return code
 
@@ -58,8 +58,8 @@ class TemplateWords(dict):
 def template(text: str, codes: TemplateWords) -> tuple[np.ndarray, list[str]]:
     """Template codes of a text's words and the words themselves, sentence marks left out.
 
-    A capitalised word is a name unless it starts a sentence, a word after a
-    number is a unit if it is one of ``UNITS``.
+    A capitalised word is a name unless it starts a sentence or is all in
+    capitals; a word after a number is a unit if it is one of ``UNITS``.
     """
     words = WORD.findall(text)
     found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
