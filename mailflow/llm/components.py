@@ -18,7 +18,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     links from a node to itself add nothing; without links the result is empty.
     """
     ends = F.greatest(left, right).alias("node"), F.least(left, right).alias("to")
-    edges = links.where(F.col(left) != F.col(right)).select(*ends).distinct()
+    edges = materialize(links.where(F.col(left) != F.col(right)).select(*ends).distinct())
     before = None
     while True:
         edges = materialize(_small_star(_large_star(edges)))

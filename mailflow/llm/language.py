@@ -147,8 +147,8 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel({lang: b"\n".join(texts) for lang, texts in samples.items()})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs``, from the text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, lang_pred, score`` and the ``carry`` columns of every row of ``docs``, from the text alone.
 
     A null text and a text without a letter give ``und`` with score 0, as does
     every text if no language was learned. The score is the share of phrases
@@ -156,6 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the language that sorts first. Repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    carried = {name: f"carry{i}" for i, name in enumerate(carry)}
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -169,11 +170,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 score = 1 - ranked[:, 0] / ranked[:, 1] if counts.shape[1] > 1 else np.ones(len(counts))
                 result.loc[readable, "lang_pred"] = np.array(known.languages, dtype=object)[best]
                 result.loc[readable, "score"] = score
+            for name in carried.values():
+                result[name] = batch[name]
             yield result
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), readable.alias("readable"))
-    return source.mapInPandas(rows, "doc_id long, lang_pred string, score double")
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), readable.alias("readable"), *[F.col(n).alias(c) for n, c in carried.items()])
+    schema = "doc_id long, lang_pred string, score double" + "".join(f", {c} {docs.schema[n].dataType.simpleString()}" for n, c in carried.items())
+    return source.mapInPandas(rows, schema).withColumnsRenamed({c: n for n, c in carried.items()})
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
