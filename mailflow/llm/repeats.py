@@ -15,7 +15,7 @@ sample:
    part of their bytes, as at the ends of a shared passage. Their strings are
    named one by one and sorted in the same way.
 
-About one run per 35 bytes is sorted, and text itself is shuffled once.
+About one run per 25 bytes is sorted, and text itself is shuffled once.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from mailflow.llm.tables import read_table
 
 LENGTH = 100
-SAMPLE_LENGTH = 32
+SAMPLE_LENGTH = 48
 CHUNK = 1 << 20
 """Bytes hashed at a time; a longer text is read in chunks that overlap by a string less one byte."""
 REPEAT, OPEN = 1, 2
