@@ -153,11 +153,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     models = train_models(text.join(good.hint("shuffle_hash"), "doc_id", "left_semi").select("lang", "text"))
     scored = materialize(perplexities(docs, models))
     quantile = lambda share: F.percentile_approx("perplexity", share, 10_000)
+    # One row per language.
     bounds = scored.join(good, "doc_id", "left_semi").groupBy("model").agg(
         (quantile(LOW_QUANTILE) / MARGIN).alias("low"), (quantile(HIGH_QUANTILE) * MARGIN).alias("high")
     )
     inside = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.col("low").isNull() & F.lit(not models))
-    return scored.join(bounds, "model", "left").select("doc_id", F.col("model").alias("lang"), "perplexity", "low", "high", inside.alias("keep"))
+    return scored.join(F.broadcast(bounds), "model", "left").select("doc_id", F.col("model").alias("lang"), "perplexity", "low", "high", inside.alias("keep"))
 
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
