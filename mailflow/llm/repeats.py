@@ -12,8 +12,8 @@ sample:
    side by side with the first in front: every later one is a repeat as a
    whole, and the common prefix of neighbours need not be read again.
 3. Only runs that share a sample but are not equal stay open: they meet in a
-   part of their bytes, as at the ends of a shared passage. Their strings are
-   named one by one and sorted in the same way.
+   part of their bytes, as at the ends of a shared passage. Their bytes are
+   fetched, and their strings are named one by one and sorted in the same way.
 
 About one run per 25 bytes is sorted, and text itself is shuffled once.
 """
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.llm.tables import read_table
@@ -138,7 +138,7 @@ def sample_runs(docs: DataFrame, length: int = LENGTH, sample_length: int = SAMP
 
 
 def repeated_runs(runs: DataFrame) -> DataFrame:
-    """``doc_id, start, strings, kind`` of runs that repeat an earlier one or stay open."""
+    """``sample, doc_id, start, strings, kind`` of runs that repeat an earlier one or stay open."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = np.zeros(4, dtype=np.int64)  # sample and run before this batch, and the place where that run first occurs
@@ -162,49 +162,82 @@ def repeated_runs(runs: DataFrame) -> DataFrame:
             several[group[new_run & ~new_sample]] = True
             kind = np.where(new_run & several[group], OPEN, 0)
             kind[~new_run & ((doc_id != first_doc) | (start != first_start))] = REPEAT
-            out = [np.stack([doc_id, start, run & 0xFFFF, kind], axis=1)[kind > 0]]
+            out = [np.stack([sample, doc_id, start, run & 0xFFFF, kind], axis=1)[kind > 0]]
             if waiting is not None and several[0]:
                 out.append(np.array([waiting]))
             if new_sample.any() or several[0]:
                 waiting = None
             if new_sample.any() and not several[-1]:
                 head = np.flatnonzero(new_sample)[-1]
-                waiting = (doc_id[head], start[head], run[head] & 0xFFFF, OPEN)
+                waiting = (sample[head], doc_id[head], start[head], run[head] & 0xFFFF, OPEN)
             last, begun = np.array([sample[-1], run[-1], first_doc[-1], first_start[-1]]), True
-            yield pd.DataFrame(np.concatenate(out), columns=["doc_id", "start", "strings", "kind"])
+            yield pd.DataFrame(np.concatenate(out), columns=["sample", "doc_id", "start", "strings", "kind"])
 
     ordered = runs.repartition("sample").sortWithinPartitions("sample", "run", "doc_id", "start")
-    return ordered.mapInPandas(rows, "doc_id long, start long, strings long, kind long")
+    return ordered.mapInPandas(rows, "sample long, doc_id long, start long, strings long, kind long")
 
 
-def open_strings(joined: DataFrame, length: int) -> DataFrame:
-    """``name, check, doc_id, start`` of every string in an open run; two hashes name a string."""
+def open_runs(joined: DataFrame, length: int) -> DataFrame:
+    """``sample, doc_id, start, text`` of every open run, with the run's own bytes."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, checks = StringHash(2, 1 << 14), StringHash(3, 1 << 14)
         for batch in batches:
-            for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
-                kept = []
-                opened = np.asarray(runs, dtype=np.int64)
-                opened = opened[opened & 3 == OPEN]
-                for start, strings in zip((opened >> 18).tolist(), (opened >> 2 & 0xFFFF).tolist(), strict=True):
-                    raw = np.frombuffer(text, np.uint8, count=min(strings + length - 1, len(text) - start), offset=start)
-                    if len(raw) < length:
-                        continue
-                    names.read(raw), checks.read(raw)
-                    found = names.every(length).view(np.int64)
-                    kept.append((found, checks.every(length).view(np.int64), start))
-                if kept:
-                    yield pd.DataFrame(
-                        {
-                            "name": np.concatenate([n for n, _, _ in kept]),
-                            "check": np.concatenate([c for _, c, _ in kept]),
-                            "doc_id": doc_id,
-                            "start": np.concatenate([s + np.arange(len(n)) for n, _, s in kept]),
-                        }
-                    )
-
-    return joined.mapInPandas(rows, "name long, check long, doc_id long, start long")
+            out = []
+            for doc_id, text, runs, samples in zip(batch["doc_id"], batch["text"], batch["runs"], batch["samples"], strict=True):
+                if runs is None or text is None:
+                    continue
+                opened = np.flatnonzero(np.asarray(runs) & 3 == OPEN)
+                for run, sample in zip(runs[opened].tolist(), samples[opened].tolist(), strict=True):
+                    start = run >> 18
+                    out.append((sample, doc_id, start, text[start : start + (run >> 2 & 0xFFFF) + length - 1]))
+            yield pd.DataFrame(out, columns=["sample", "doc_id", "start", "text"])
+
+    return joined.mapInPandas(rows, "sample long, doc_id long, start long, text binary")
+
+
+def later_strings(runs: DataFrame, length: int) -> DataFrame:
+    """``doc_id, start`` of every string in open runs that also starts earlier.
+
+    Equal strings have equal samples, so once runs are dealt by sample, their
+    strings are named, sorted and compared where they are.
+    """
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, checks = StringHash(2), StringHash(3)
+        for batch in batches:
+            doc_ids, starts = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
+            for raw, rows, offsets, begins, ends in _chunks(np.arange(len(batch)), list(batch["text"]), length):
+                names.read(raw), checks.read(raw)
+                counts = ends - begins - length + 1
+                row = np.repeat(np.arange(len(rows)), counts)
+                nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+                at = begins[row] + nth
+                yield pd.DataFrame(
+                    {
+                        "name": names.between(at, at + length).view(np.int64),
+                        "mark": checks.between(at, at + length).view(np.int64),
+                        "doc_id": doc_ids[rows[row]],
+                        "start": starts[rows[row]] + offsets[row] + nth,
+                    }
+                )
+
+    def later(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # name, mark and first place of the string before this batch
+        for batch in batches:
+            if len(batch) == 0:
+                continue
+            table = batch[["name", "mark", "doc_id", "start"]].to_numpy(np.int64)
+            new = np.ones(len(table), bool)
+            new[1:] = (table[1:, :2] != table[:-1, :2]).any(axis=1)
+            new[0] = last is None or (table[0, :2] != last[:2]).any()
+            first = np.maximum.accumulate(np.where(new, np.arange(len(table)), -1))
+            origin = table[first] if last is None else np.where(first[:, None] < 0, last, table[first])
+            repeats = (table[:, 2:] != origin[:, 2:]).any(axis=1)
+            last = origin[-1]
+            yield pd.DataFrame(table[repeats, 2:], columns=["doc_id", "start"])
+
+    named = runs.repartition("sample").mapInPandas(strings, "name long, mark long, doc_id long, start long")
+    return named.sortWithinPartitions("name", "mark", "doc_id", "start").mapInPandas(later, "doc_id long, start long")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -221,12 +254,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *[F.col(n).alias(c) for n, c in carried.items()])
     packed = F.shiftleft("start", 18) + F.shiftleft("strings", 2) + F.col("kind")
-    found = repeated_runs(sample_runs(source, length)).select("doc_id", packed.alias("run"))
-    runs = found.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))  # bounded by the document's length
+    found = repeated_runs(sample_runs(source, length)).select("doc_id", packed.alias("run"), "sample")
+    # Both lists are in the same order, and bounded by the document's length.
+    runs = found.groupBy("doc_id").agg(F.collect_list("run").alias("runs"), F.collect_list("sample").alias("samples"))
     joined = texts.join(runs.hint("shuffle_hash"), "doc_id", "left")
-    places = open_strings(joined.where("runs is not null").select("doc_id", "text", "runs"), length)
-    order = Window.partitionBy("name", "check").orderBy("doc_id", "start")
-    later = places.withColumn("nth", F.rank().over(order)).where("nth > 1").groupBy("doc_id").agg(F.collect_list("start").alias("later"))
+    # The whole join is read again below, so its text is shuffled once for both.
+    later = later_strings(open_runs(joined, length), length).groupBy("doc_id").agg(F.collect_list("start").alias("later"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
