@@ -58,21 +58,19 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
 
 
 def phrase_table(symbols: list[int], alphabet: int) -> np.ndarray:
-    """A flat table that walks a text and tells where phrases end.
+    """A flat table that walks a text and tells where phrases begin.
 
-    The entry at ``row + symbol`` is ``2 * next row``, plus 1 if a phrase
-    ended before this symbol. The last symbol of the alphabet is padding,
+    The entry at ``row + symbol`` is ``2 * next row``, plus 1 if this symbol
+    begins a phrase. The last symbol of the alphabet is padding,
     which changes nothing.
     """
     found = suffix_automaton(symbols, alphabet)
-    ended = found < 0
-    ended[0] = False
+    begins = found < 0
+    begins[0] = True
     restart = np.where(found[0] < 0, 0, found[0])
     target = np.where(found < 0, restart, found)
-    unseen = found[0] < 0
-    ended[:, unseen] = True
-    target[:, -1], ended[:, -1] = np.arange(len(found)), False
-    return (target * alphabet * 2 + ended).astype(np.int32).ravel()
+    target[:, -1], begins[:, -1] = np.arange(len(found)), False
+    return (target * alphabet * 2 + begins).astype(np.int32).ravel()
 
 
 class LanguageModel:
@@ -114,12 +112,12 @@ class LanguageModel:
         counts = np.empty((len(texts), len(self.tables)))
         for i, table in enumerate(self.tables):
             row = np.zeros(columns.shape[1], dtype=np.int32)
-            ended = np.ones(columns.shape[1], dtype=np.int32)
+            begun = np.zeros(columns.shape[1], dtype=np.int32)
             for column in columns:
                 step = table[row + column]
-                ended += step & 1
+                begun += step & 1
                 row = step >> 1
-            counts[:, i] = np.bincount(owner, ended, len(texts)) * self.bits[i]
+            counts[:, i] = np.bincount(owner, begun, len(texts)) * self.bits[i]
         return counts
 
 
