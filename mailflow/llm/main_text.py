@@ -25,6 +25,9 @@ LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 5
 """Different pages of a host that must show a branch before it is judged."""
 
+SALTS = 64
+"""Parts into which the pages of one host are dealt when its template is joined to them."""
+
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
@@ -160,7 +163,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             text = [main_text(html, cut) if html else "" for html, cut in zip(batch["html"], cuts, strict=True)]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": text})
 
-    found = source.join(template.hint("shuffle_hash"), "host", "left").select("page_id", "url", "html", "branches")
+    # A host may hold a third of all pages, so its template is repeated for each part of them.
+    parts = template.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = source.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
+    found = salted.join(parts.hint("shuffle_hash"), ["host", "salt"], "left").select("page_id", "url", "html", "branches")
     return found.mapInPandas(rows, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
 
 

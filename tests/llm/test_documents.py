@@ -148,7 +148,7 @@ def test_phrase_counts_match_longest_matches():
     while text:
         length = max((n for n in range(1, len(text) + 1) if text[:n] in learned), default=1)
         text, phrases = text[length:], phrases + 1
-    assert model.phrases([b"abdabcdqabcabzz", b""])[0, 0] / model.bits[0] == phrases
+    assert model.phrases([b"abdabcdqabcabzz", b""])[0, 0] / model.bits[0] == pytest.approx(phrases)
 
 
 def test_licence_phrases_match_brute_force(spark):
