@@ -9,7 +9,6 @@ length, wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import log2
 
 import numpy as np
@@ -154,28 +153,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: tuple[str,
     the language that sorts first. Repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    carried = {name: f"carry{i}" for i, name in enumerate(carry)}
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(text: pd.Series, readable: pd.Series) -> pd.DataFrame:
         known = shared.value
-        for batch in slices(batches, "text", 4_000_000):
-            result = pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": UNKNOWN, "score": 0.0})
-            readable = batch["readable"].to_numpy(bool)
-            if known.languages and readable.any():
-                counts = known.phrases(list(batch["text"][readable]))
-                best = counts.argmin(axis=1)
+        result = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=text.index)
+        if not known.languages:
+            return result
+        for piece in slices([text[readable].to_frame("text")], "text", 1_000_000):
+            if len(piece):
+                counts = known.phrases(list(piece["text"]))
                 ranked = np.sort(counts, axis=1)
                 score = 1 - ranked[:, 0] / ranked[:, 1] if counts.shape[1] > 1 else np.ones(len(counts))
-                result.loc[readable, "lang_pred"] = np.array(known.languages, dtype=object)[best]
-                result.loc[readable, "score"] = score
-            for name in carried.values():
-                result[name] = batch[name]
-            yield result
+                result.loc[piece.index, "lang_pred"] = np.array(known.languages, dtype=object)[counts.argmin(axis=1)]
+                result.loc[piece.index, "score"] = score
+        return result
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), readable.alias("readable"), *[F.col(n).alias(c) for n, c in carried.items()])
-    schema = "doc_id long, lang_pred string, score double" + "".join(f", {c} {docs.schema[n].dataType.simpleString()}" for n, c in carried.items())
-    return source.mapInPandas(rows, schema).withColumnsRenamed({c: n for n, c in carried.items()})
+    # Marked so that a later filter on the result does not run the parse a second time.
+    found = predict.asNondeterministic()(F.col("text").cast("binary"), readable)
+    return docs.select(F.col("doc_id").cast("long"), found.alias("found"), *carry).select("doc_id", "found.*", *carry)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

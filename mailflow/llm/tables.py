@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def slices(batches: Iterator[pd.DataFrame], column: str, most: int = 8_000_000) -> Iterator[pd.DataFrame]:
+def slices(batches: Iterable[pd.DataFrame], column: str, most: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The same rows in pieces of about ``most`` characters of ``column``.
 
     A batch holds a fixed number of rows, so its texts may be of any total
