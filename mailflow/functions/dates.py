@@ -17,7 +17,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 DATE_SHAPE = (
     r"^[A-Za-z]{3}, [0-9]{1,2} (" + "|".join(MONTHS) + r") [0-9]{4} "
-    r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [+-][0-9]{4} \([A-Za-z]+\)$"
+    r"[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} [+-][0-9]{4} \([A-Za-z]+\)\z"
 )
 
 

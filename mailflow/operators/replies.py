@@ -145,8 +145,10 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     part = [*THREAD_KEY, "_bucket"]
     ordered = Window.partitionBy(*part).orderBy("t")
     before = ordered.rangeBetween(Window.unboundedPreceding, -1)
-    same = ordered.rangeBetween(0, 0)
-    after = ordered.rangeBetween(1, Window.unboundedFollowing)
+    upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
+    # Later originals come first in descending order. A frame that grows costs
+    # one step per row; one that ends at the last row is read anew for each.
+    after = Window.partitionBy(*part).orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
     orig_t = F.when(F.col("is_original"), F.col("t"))
     orig_exact = orig_t.cast(_EXACT)
     local = materialize(
@@ -155,9 +157,8 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
             F.count(orig_t).over(before).alias("n_before"),
             F.sum(orig_exact).over(before).alias("sum_before"),
             F.max(orig_t).over(before).alias("last_before"),
-            F.count(orig_t).over(same).alias("n_same"),
-            F.count(orig_t).over(after).alias("n_after"),
-            F.sum(orig_exact).over(after).alias("sum_after"),
+            F.count(orig_t).over(upto).alias("n_upto"),
+            F.sum(orig_exact).over(upto).alias("sum_upto"),
             F.min(orig_t).over(after).alias("first_after"),
         )
     )
@@ -169,9 +170,11 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     )
     by_bucket = Window.partitionBy(*THREAD_KEY).orderBy("_bucket")
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    later = Window.partitionBy(*THREAD_KEY).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *part,
+        "b_count",
+        "b_sum",
         F.sum("b_count").over(earlier).alias("p_n_before"),
         F.sum("b_sum").over(earlier).alias("p_sum_before"),
         F.max("b_last").over(earlier).alias("p_last_before"),
@@ -183,12 +186,14 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     joined = reply_local.join(prefix, on=part, how="inner")
     t = F.col("t")
     n_before = F.col("n_before") + F.coalesce(F.col("p_n_before"), F.lit(0))
-    n_after = F.col("n_after") + F.coalesce(F.col("p_n_after"), F.lit(0))
+    n_same = F.col("n_upto") - F.col("n_before")
+    n_after = F.col("b_count") - F.col("n_upto") + F.coalesce(F.col("p_n_after"), F.lit(0))
     sum_before = F.coalesce(F.col("sum_before"), F.lit(0)) + F.coalesce(F.col("p_sum_before"), F.lit(0))
-    sum_after = F.coalesce(F.col("sum_after"), F.lit(0)) + F.coalesce(F.col("p_sum_after"), F.lit(0))
+    sum_here = F.coalesce(F.col("b_sum"), F.lit(0)) - F.coalesce(F.col("sum_upto"), F.lit(0))
+    sum_after = sum_here + F.coalesce(F.col("p_sum_after"), F.lit(0))
     last_before = F.greatest(F.col("last_before"), F.col("p_last_before"))
     first_after = F.least(F.col("first_after"), F.col("p_first_after"))
-    nearest = F.when(F.col("n_same") > 0, F.lit(0).cast("long")).otherwise(
+    nearest = F.when(n_same > 0, F.lit(0).cast("long")).otherwise(
         F.least(t - last_before, first_after - t)
     )
     t_exact = t.cast(_EXACT)
@@ -200,7 +205,7 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
         "subject",
         t.alias("sent_ms"),
         "local_date",
-        (n_before + F.col("n_same") + n_after).cast("long").alias("original_count"),
+        (n_before + n_same + n_after).cast("long").alias("original_count"),
         n_after.cast("long").alias("originals_after"),
         nearest.cast("long").alias("nearest_delta_ms"),
         total.cast(_EXACT).alias("total_delta_ms"),

@@ -16,9 +16,6 @@ every delivery is its own micro-batch.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,72 +37,42 @@ DELAY_S = 60
 STREAM_MESSAGE_COLUMNS = (*ingest.MESSAGE_COLUMNS, "arrived_at")
 
 
-def _read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table a live query wrote, or an empty one when it never wrote a batch."""
-    try:
-        table = spark.read.schema(schema).parquet(path)
-        table.schema  # resolves the path now, so a missing folder fails here
-        return table
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession):
-    """Give the live queries of a bounded run one state partition per core.
-
-    A streaming query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when its checkpoint is created; these
-    runs create fresh checkpoints, so they size the state to the cluster and
-    restore the session setting afterwards.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 def _ingest_run(spark: SparkSession, tables_dir: str, purpose: str) -> str:
     """Run the live ingest over the whole feed once; return its working folder."""
     run = shared_dir(spark, purpose)
-    with _state_partitions(spark):
-        query = jobs.start_ingest(
-            spark,
-            table_path(tables_dir, "mail_feed"),
-            f"{run}/messages",
-            f"{run}/rejects",
-            f"{run}/checkpoints/ingest",
-            available_now=True,
-        )
-        query.awaitTermination()
+    query = jobs.start_ingest(
+        spark,
+        table_path(tables_dir, "mail_feed"),
+        f"{run}/messages",
+        f"{run}/rejects",
+        f"{run}/checkpoints/ingest",
+        available_now=True,
+    )
+    query.awaitTermination()
     return run
 
 
 def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages ingested live from the feed, with the arrival of their first delivery."""
     run = _ingest_run(spark, tables_dir, "stream-messages")
-    return _read_table(spark, f"{run}/messages", MESSAGES_TABLE_SCHEMA).select(*STREAM_MESSAGE_COLUMNS)
+    return spark.read.schema(MESSAGES_TABLE_SCHEMA).parquet(f"{run}/messages").select(*STREAM_MESSAGE_COLUMNS)
 
 
 def stream_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed files quarantined live, with their reason and arrival."""
     run = _ingest_run(spark, tables_dir, "stream-rejects")
-    return _read_table(spark, f"{run}/rejects", REJECTS_TABLE_SCHEMA).select("source_path", "reason", "arrived_at")
+    return spark.read.schema(REJECTS_TABLE_SCHEMA).parquet(f"{run}/rejects").select("source_path", "reason", "arrived_at")
 
 
 def _live_counts(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...]) -> tuple[str, dict[str, str]]:
     run = _ingest_run(spark, tables_dir, "stream-counts")
     updates = {}
-    with _state_partitions(spark):
-        for kind in kinds:
-            updates[kind] = f"{run}/updates/{kind}"
-            query = jobs.start_counts(
-                spark, f"{run}/messages", kind, updates[kind], f"{run}/checkpoints/{kind}", available_now=True
-            )
-            query.awaitTermination()
+    for kind in kinds:
+        updates[kind] = f"{run}/updates/{kind}"
+        query = jobs.start_counts(
+            spark, f"{run}/messages", kind, updates[kind], f"{run}/checkpoints/{kind}", available_now=True
+        )
+        query.awaitTermination()
     return run, updates
 
 
@@ -118,7 +85,7 @@ _COUNT_SCHEMAS = {
 
 def _stream_counts(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
     _, updates = _live_counts(spark, tables_dir, (kind,))
-    log = _read_table(spark, updates[kind], _COUNT_SCHEMAS[kind])
+    log = spark.read.schema(_COUNT_SCHEMAS[kind]).parquet(updates[kind])
     keys = list(jobs.COUNT_KEYS[kind])
     return log.groupBy(*keys).agg(F.max("message_count").alias("message_count"))
 
@@ -217,18 +184,16 @@ def ingestion_time_reply_pairs(spark: SparkSession, tables_dir: str, window_s: i
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
-    with _state_partitions(spark):
-        query = (
-            pairs.writeStream.option("checkpointLocation", f"{run}/checkpoints/pairs")
-            .trigger(availableNow=True)
-            .outputMode("append")
-            .foreachBatch(write)
-            .start()
-        )
-        query.awaitTermination()
-    return _read_table(
-        spark,
-        table,
+    query = (
+        pairs.writeStream.option("checkpointLocation", f"{run}/checkpoints/pairs")
+        .trigger(availableNow=True)
+        .outputMode("append")
+        .foreachBatch(write)
+        .start()
+    )
+    query.awaitTermination()
+    schema = (
         "sender string, recipient string, subject string, sent_ms bigint, source_path string, "
-        "original_path string, delta_ms bigint, window_start timestamp, batch_id bigint",
-    ).drop("batch_id")
+        "original_path string, delta_ms bigint, window_start timestamp, batch_id bigint"
+    )
+    return spark.read.schema(schema).parquet(table).drop("batch_id")

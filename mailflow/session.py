@@ -48,7 +48,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         # A remote (Spark Connect) session: the server owns the checkpoint folder.
         context = None
     if not root:
-        if context is None or not context.master.startswith("local"):
+        if context is None or not (context.master == "local" or context.master.startswith("local[")):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="mailflow-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -4,7 +4,7 @@ The pipeline has three layers, each a streaming query with its own
 checkpoint:
 
 * ingest: feed files -> parsed first deliveries -> ``messages`` and
-  ``rejects`` tables (one folder per micro-batch, rewritten whole when a
+  ``rejects`` tables (one folder per micro-batch, written once even when a
   batch is replayed after a failure, so restarts neither lose nor repeat
   rows);
 * counts: ``messages`` -> running counts per key, appended as an update log

@@ -48,6 +48,19 @@ def _batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
+def _write_once(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Write a micro-batch to its folder unless an earlier attempt finished it.
+
+    A replayed batch holds the same rows. Leaving its files as they are keeps
+    a stream that reads the table from taking them for new ones.
+    """
+    folder = _batch_folder(table, batch_id)
+    context = batch.sparkSession.sparkContext
+    done = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not done.getFileSystem(context._jsc.hadoopConfiguration()).exists(done):
+        batch.write.mode("overwrite").parquet(folder)
+
+
 # --- ingest -----------------------------------------------------------------
 
 
@@ -65,28 +78,20 @@ def start_ingest(
 
     Only the first delivery of a path counts.  Each micro-batch is written to
     its own ``batch_id=<n>`` folder of both tables; a replayed batch (after a
-    failure) rewrites its folders with the same rows, so the tables hold
-    every accepted or rejected first delivery exactly once.
+    failure) leaves finished folders alone, so the tables, and streams that
+    read them, hold every accepted or rejected first delivery exactly once.
     """
     firsts = live_first_deliveries(parse_feed(stream_feed(spark, feed_path, max_files_per_trigger)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        (
-            ingest.accepted(batch)
-            .select(*ingest.MESSAGE_COLUMNS, "arrived_at", "feed_seq")
-            .write.mode("overwrite")
-            .parquet(_batch_folder(messages_table, batch_id))
-        )
-        (
-            ingest.rejected(batch)
-            .select("source_path", "reason", "arrived_at", "feed_seq")
-            .write.mode("overwrite")
-            .parquet(_batch_folder(rejects_table, batch_id))
-        )
+        batch = batch.sortWithinPartitions("arrived_at", "feed_seq").persist()
+        messages = ingest.accepted(batch).select(*ingest.MESSAGE_COLUMNS, "arrived_at", "feed_seq")
+        _write_once(messages, messages_table, batch_id)
+        rejects = ingest.rejected(batch).select("source_path", "reason", "arrived_at", "feed_seq")
+        _write_once(rejects, rejects_table, batch_id)
         batch.unpersist()
 
-    return _start(firsts, write, checkpoint, available_now, processing_time)
+    return _start(firsts, write, checkpoint, available_now, processing_time, output_mode="update")
 
 
 def read_messages_stream(spark: SparkSession, messages_table: str) -> DataFrame:

@@ -35,13 +35,7 @@ def test_reply_stats_shuffle_rows_by_thread_and_day(spark, small_tables):
     assert len(thread_only) <= 1
 
 
-def test_single_split_scans_are_spread_and_large_ones_left_alone(spark):
-    from mailflow.sources.archive import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one_split = spark.range(100).selectExpr("cast(id as string) AS source_path").coalesce(1)
-    spread = spread_small_scan(one_split)
-    assert spread.rdd.getNumPartitions() == cores
-    assert "hashpartitioning(source_path" in formatted_plan(spread)
-    many = spark.range(1000).selectExpr("cast(id as string) AS source_path").repartition(cores * 2)
-    assert spread_small_scan(many) is many
+def test_parsed_bodies_are_never_shuffled(spark, small_tables):
+    for job in (archive.direct_counts, archive.ingest_messages, archive.daily_counts):
+        exchanges = re.findall(r"\(\d+\) Exchange\n(?:.+\n)*", formatted_plan(job(spark, small_tables)))
+        assert exchanges and not any("content#" in e for e in exchanges)

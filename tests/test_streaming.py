@@ -195,6 +195,7 @@ def test_drop_folder_of_message_files(spark, scratch):
     parsed = live_first_deliveries(parse_feed(stream_message_files(spark, folder)))
     query = (
         parsed.writeStream.format("memory")
+        .outputMode("update")
         .queryName("drop_folder_messages")
         .option("checkpointLocation", f"{scratch}/ckpt")
         .trigger(availableNow=True)
