@@ -1,8 +1,9 @@
 """Command line: ``python -m mailflow <command>``.
 
 * ``list``: the job names;
-* ``run JOB --tables DIR [--out PATH] [--show N]``: run one job over the raw
-  tables in ``DIR`` and write it as parquet (or as a text report for jobs
+* ``run JOB --tables DIR [--ingested DIR] [--out PATH] [--show N]``: run one job
+  over the raw tables in ``DIR``, or over the messages that an earlier ``ingest``
+  of them stored, and write it as parquet (or as a text report for jobs
   with a ``line`` column), or print its first rows;
 * ``ingest --archive PATH --out DIR``: write the messages and rejects tables.
 """
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
+    run.add_argument("--ingested")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master")
@@ -57,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     job = jobs().get(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}; see 'python -m mailflow list'")
+    if args.ingested:
+        spark.conf.set(archive.INGESTED, args.ingested)
     result = job(spark, args.tables)
     if args.out and result.columns == ["line"]:
         result.write.mode("overwrite").text(args.out)

@@ -151,10 +151,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
-def archive_messages(archive: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """The typed messages table of an archive: one row per accepted current file."""
-    columns = [c for c in MESSAGE_COLUMNS if c != "source_path"] + list(extra) + ["reason"]
-    return accepted(current_archive_copies(archive, columns)).select(*MESSAGE_COLUMNS, *extra)
+def archive_messages(archive: DataFrame, columns: Sequence[str] = MESSAGE_COLUMNS) -> DataFrame:
+    """The typed messages of an archive: one row per accepted current file.
+
+    Only the fields named in ``columns`` are parsed and shuffled.
+    """
+    carried = [c for c in columns if c != "source_path"] + ["reason"]
+    return accepted(current_archive_copies(archive, carried)).select(*columns)
 
 
 def archive_rejects(archive: DataFrame) -> DataFrame:

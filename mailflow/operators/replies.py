@@ -12,7 +12,7 @@ pair counts, mean gap, replies that came first) do not list them:
 :func:`reply_stats` computes, for every reply delivery, the number of
 matching originals, how many come after it, the nearest gap and the sum of
 all gaps from running counts and sums over originals in time order, split
-into time buckets so a long thread is spread over many tasks.
+by rows so a long thread is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailflow.operators.running import running_aggregates, time_bucket
+from mailflow.operators.running import BUCKET, running_aggregates, with_buckets
 from mailflow.session import materialize
 
-DAY_MS = 86_400_000
 WINDOW_S = 150
 
 # The thread key as seen from the original's side: subject, original sender
@@ -112,7 +111,7 @@ def fastest_responses(pairs: DataFrame, gap_col: str = "delta_ms") -> DataFrame:
     )
 
 
-def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def reply_stats(delivery_rows: DataFrame) -> DataFrame:
     """Per reply delivery, what its pairs add up to, without forming the pairs.
 
     Takes the deliveries (originals and replies together) and returns one
@@ -126,9 +125,10 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
 
     Each delivery is keyed by its thread as seen from the original's side
     (a reply's sender and recipient swap places) and ordered by time.
-    Within each ``(key, time bucket)`` range windows count and sum the
-    originals before, at and after each reply; bucket totals, folded over
-    earlier and later buckets of the key, add the rest.  One pass over the
+    The rows are cut into even slices in that order, so a long thread spans
+    several.  Within each ``(key, slice)`` range windows count and sum the
+    originals before, at and after each reply; slice totals, folded over
+    earlier and later slices of the key, add the rest.  One pass over the
     deliveries feeds both sides, and no step holds a whole thread.
     """
     orig = F.col("is_original")
@@ -140,9 +140,9 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
         "is_original",
         "source_path",
         "local_date",
-        time_bucket(F.col("sent_ms"), bucket_ms).alias("_bucket"),
     )
-    part = [*THREAD_KEY, "_bucket"]
+    both = with_buckets(both, [*THREAD_KEY, "t"])
+    part = [*THREAD_KEY, BUCKET]
     ordered = Window.partitionBy(*part).orderBy("t")
     before = ordered.rangeBetween(Window.unboundedPreceding, -1)
     upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
@@ -168,9 +168,9 @@ def reply_stats(delivery_rows: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
         F.max(orig_t).alias("b_last"),
         F.min(orig_t).alias("b_first"),
     )
-    by_bucket = Window.partitionBy(*THREAD_KEY).orderBy("_bucket")
+    by_bucket = Window.partitionBy(*THREAD_KEY).orderBy(BUCKET)
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*THREAD_KEY).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*THREAD_KEY).orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
         *part,
         "b_count",
@@ -372,7 +372,7 @@ def reply_pair_summary(original_rows: DataFrame, stats: DataFrame, windowed_pair
     )
 
 
-def running_fastest_responses(pairs: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def running_fastest_responses(pairs: DataFrame) -> DataFrame:
     """Every pair with its subject's smallest gap so far, in reply send order.
 
     Order: reply ``sent_ms``, then ``source_path``, ``recipient`` and
@@ -384,7 +384,6 @@ def running_fastest_responses(pairs: DataFrame, bucket_ms: int = DAY_MS) -> Data
         pairs,
         keys=["subject"],
         order=[F.col("sent_ms"), F.col("source_path"), F.col("recipient"), F.col("original_path")],
-        bucket=time_bucket(F.col("sent_ms"), bucket_ms),
         aggregates=[("best", "min", best)],
     )
     return ran.select(

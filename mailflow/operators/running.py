@@ -2,19 +2,19 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 one sender who writes a tenth of the archive would be processed by a single
-core.  These helpers split each key into time buckets instead:
+core.  These helpers split each key by its rows instead:
 
-1. within each ``(key, bucket)`` a window computes the running value;
-2. each bucket's total comes from the same window output with no new
+1. the rows are range-partitioned by key and order, and the partition number
+   is their bucket, so a key with many rows spans many buckets whatever its
+   dates are;
+2. within each ``(key, bucket)`` a window computes the running value;
+3. each bucket's total comes from the same window output with no new
    shuffle, and a small window over bucket totals (one row per bucket)
    gives what all earlier buckets of the key contributed;
-3. a join on ``(key, bucket)`` adds that prefix to every row.
+4. a join on ``(key, bucket)`` adds that prefix to every row.
 
 The window output feeds both the rows and the bucket totals, so it is
 checkpointed once (see :func:`mailflow.session.materialize`).
-
-The bucket must grow with the first ordering column (a time bucket of the
-send time), so that "earlier bucket" implies "earlier in the order".
 """
 
 from __future__ import annotations
@@ -38,16 +38,19 @@ _KINDS = {
 }
 
 
-def time_bucket(sent_ms: Column, width_ms: int) -> Column:
-    """Bucket number of an epoch-millisecond time for buckets of ``width_ms``."""
-    return F.floor(sent_ms / F.lit(width_ms)).cast("long")
+def with_buckets(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number even slices of the rows in ``order``; rows that tie share a slice.
+
+    An earlier slice holds only rows that come earlier.  The numbers depend on
+    sampled bounds, so a result that reads them twice must be checkpointed.
+    """
+    return df.repartitionByRange(*order).withColumn(BUCKET, F.spark_partition_id())
 
 
 def running_aggregates(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
-    bucket: Column,
     aggregates: Sequence[tuple[str, str, Column]],
     include_current: bool = True,
 ) -> DataFrame:
@@ -62,7 +65,7 @@ def running_aggregates(
     """
     keys = list(keys)
     part = [*keys, BUCKET]
-    with_bucket = df.withColumn(BUCKET, bucket)
+    with_bucket = with_buckets(df, [*keys, *order])
     local_frame = (
         Window.partitionBy(*part)
         .orderBy(*order)

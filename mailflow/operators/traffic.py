@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailflow.operators.running import running_aggregates, time_bucket
+from mailflow.operators.running import running_aggregates
 
 DAY_FORMAT = "MM/dd/yyyy"
 
-HOUR_MS = 3_600_000
-DAY_MS = 86_400_000
-
 
 def day_text(local_date: Column) -> Column:
     """A date written as ``MM/dd/yyyy``, the report format of the day key."""
@@ -28,6 +25,15 @@ def sent_ms(created_at: Column) -> Column:
     return F.unix_millis(created_at)
 
 
+def marked_first(values: Column) -> Column:
+    """An array's values in order as ``(value, is_first)``, so that each distinct one can count once."""
+    ordered = F.sort_array(values)
+    return F.transform(
+        ordered,
+        lambda v, i: F.struct(v.alias("value"), (~v.eqNullSafe(F.get(ordered, i - 1))).alias("is_first")),
+    )
+
+
 def deliveries(messages: DataFrame) -> DataFrame:
     """One row per message and distinct recipient; messages with none give no row."""
     return messages.select(
@@ -196,7 +202,7 @@ def busiest_days(messages: DataFrame, k: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "local_date", "message_count")
 
 
-def running_daily_counts(messages: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
+def running_daily_counts(messages: DataFrame) -> DataFrame:
     """Each delivery with its recipient's count for that day so far, in send order."""
     rows = messages.select(
         F.explode("recipients").alias("recipient"),
@@ -208,13 +214,12 @@ def running_daily_counts(messages: DataFrame, bucket_ms: int = HOUR_MS) -> DataF
         rows,
         keys=["recipient", "day"],
         order=[F.col("created_at"), F.col("source_path")],
-        bucket=time_bucket(sent_ms(F.col("created_at")), bucket_ms),
         aggregates=[("running_count", "count", F.lit(1))],
     )
     return counted.select("recipient", "day", "source_path", "running_count")
 
 
-def running_direct_counts(messages: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def running_direct_counts(messages: DataFrame) -> DataFrame:
     """Each direct message with its recipient's direct count so far, in send order."""
     rows = direct_messages(messages).select(
         F.col("recipients")[0].alias("recipient"), "source_path", "created_at"
@@ -223,20 +228,18 @@ def running_direct_counts(messages: DataFrame, bucket_ms: int = DAY_MS) -> DataF
         rows,
         keys=["recipient"],
         order=[F.col("created_at"), F.col("source_path")],
-        bucket=time_bucket(sent_ms(F.col("created_at")), bucket_ms),
         aggregates=[("running_count", "count", F.lit(1))],
     )
     return counted.select("recipient", "source_path", "running_count")
 
 
-def running_broadcast_counts(messages: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def running_broadcast_counts(messages: DataFrame) -> DataFrame:
     """Each broadcast with its sender's broadcast count so far, in send order."""
     rows = broadcast_messages(messages).select("sender", "source_path", "created_at")
     counted = running_aggregates(
         rows,
         keys=["sender"],
         order=[F.col("created_at"), F.col("source_path")],
-        bucket=time_bucket(sent_ms(F.col("created_at")), bucket_ms),
         aggregates=[("running_count", "count", F.lit(1))],
     )
     return counted.select("sender", "source_path", "running_count")
@@ -254,16 +257,10 @@ def recipient_domain_counts(messages: DataFrame) -> DataFrame:
     out.  A message to several people of one domain counts once in
     ``message_count`` and once per person in ``deliveries``.
     """
-    addresses = messages.select(
-        "source_path", day_text(F.col("local_date")).alias("day"), F.explode("recipients").alias("recipient")
-    )
-    rows = addresses.select(
-        "source_path",
-        "day",
-        F.lower(F.regexp_extract(F.col("recipient"), DOMAIN_PATTERN, 1)).alias("domain"),
-    ).where(F.col("domain") != "")
-    per_message = rows.groupBy("domain", "day", "source_path").agg(F.count(F.lit(1)).alias("n"))
-    return per_message.groupBy("domain", "day").agg(
-        F.count(F.lit(1)).alias("message_count"),
-        F.sum("n").cast("long").alias("deliveries"),
+    domains = F.transform("recipients", lambda r: F.lower(F.regexp_extract(r, DOMAIN_PATTERN, 1)))
+    return (
+        messages.select(day_text(F.col("local_date")).alias("day"), F.inline(marked_first(domains)))
+        .where(F.col("value") != "")
+        .groupBy(F.col("value").alias("domain"), "day")
+        .agg(F.count_if("is_first").alias("message_count"), F.count(F.lit(1)).alias("deliveries"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailflow.functions import header_block
 from mailflow.operators import approx, ingest, replies, reports, traffic
+from mailflow.plans.ingest_job import read_messages
 from mailflow.plans.tables import archive
 from mailflow.session import materialize
 from mailflow.sources import archive as archive_source
@@ -41,9 +42,18 @@ def header_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ingestion ------------------------------------------------------------
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed messages table of the archive (see :func:`ingest_messages`)."""
-    return ingest.archive_messages(archive(spark, tables_dir))
+# A session setting that names the output folder of an earlier ingestion run
+# over the same archive. Jobs then read its messages table and parse nothing.
+INGESTED = "mailflow.ingested.dir"
+
+
+def messages(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The archive's messages with the named columns, or all (see :func:`ingest_messages`)."""
+    columns = columns or ingest.MESSAGE_COLUMNS
+    ingested = spark.conf.get(INGESTED, None)
+    if ingested:
+        return read_messages(spark, ingested).select(*columns)
+    return ingest.archive_messages(archive(spark, tables_dir), columns)
 
 
 def shared_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,13 +115,13 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recipient_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message, the To, Cc and Bcc lists and their union."""
-    rows = ingest.archive_messages(archive(spark, tables_dir), extra=list(ingest.LIST_COLUMNS))
-    return ingest.recipient_sets(rows)
+    columns = ["source_path", *ingest.LIST_COLUMNS, "recipients"]
+    return ingest.archive_messages(archive(spark, tables_dir), columns)
 
 
 def message_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per message, its number of distinct recipients and direct/broadcast label."""
-    return ingest.message_labels(messages(spark, tables_dir))
+    return ingest.message_labels(messages(spark, tables_dir, "source_path", "recipients", "label"))
 
 
 def deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,37 +144,37 @@ def reply_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages received per person per written day."""
-    return traffic.daily_counts(messages(spark, tables_dir))
+    return traffic.daily_counts(messages(spark, tables_dir, "recipients", "local_date"))
 
 
 def utc_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages received per person per UTC day."""
-    return traffic.utc_daily_counts(messages(spark, tables_dir))
+    return traffic.utc_daily_counts(messages(spark, tables_dir, "recipients", "created_at"))
 
 
 def direct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages received as the only recipient."""
-    return traffic.direct_counts(messages(spark, tables_dir))
+    return traffic.direct_counts(messages(spark, tables_dir, "recipients"))
 
 
 def broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multi-recipient messages sent per sender."""
-    return traffic.broadcast_counts(messages(spark, tables_dir))
+    return traffic.broadcast_counts(messages(spark, tables_dir, "sender", "recipients"))
 
 
 def daily_direct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct messages received per person per written day."""
-    return traffic.daily_direct_counts(messages(spark, tables_dir))
+    return traffic.daily_direct_counts(messages(spark, tables_dir, "recipients", "local_date"))
 
 
 def daily_broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broadcasts sent per person per written day."""
-    return traffic.daily_broadcast_counts(messages(spark, tables_dir))
+    return traffic.daily_broadcast_counts(messages(spark, tables_dir, "sender", "recipients", "local_date"))
 
 
 def daily_sent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages sent per person per written day, with or without recipients."""
-    return traffic.daily_sent_counts(messages(spark, tables_dir))
+    return traffic.daily_sent_counts(messages(spark, tables_dir, "sender", "local_date"))
 
 
 def recipient_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,17 +189,17 @@ def pair_message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recipient_domain_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and deliveries received per recipient domain and written day."""
-    return traffic.recipient_domain_counts(messages(spark, tables_dir))
+    return traffic.recipient_domain_counts(messages(spark, tables_dir, "recipients", "local_date"))
 
 
 def daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per written day: direct and broadcast messages sent and the deliveries they made."""
-    return traffic.daily_label_counts(messages(spark, tables_dir))
+    return traffic.daily_label_counts(messages(spark, tables_dir, "recipients", "local_date", "label"))
 
 
 def broadcast_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broadcast sender: broadcasts, their deliveries and the largest audience."""
-    return traffic.broadcast_sizes(messages(spark, tables_dir))
+    return traffic.broadcast_sizes(messages(spark, tables_dir, "sender", "recipients"))
 
 
 def top_daily_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,22 +219,22 @@ def top_broadcast_senders(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def busiest_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k written days with the most messages sent, ranked."""
-    return traffic.busiest_days(messages(spark, tables_dir), k)
+    return traffic.busiest_days(messages(spark, tables_dir, "local_date"), k)
 
 
 def running_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivery with its recipient's count for that day so far, in send order."""
-    return traffic.running_daily_counts(messages(spark, tables_dir))
+    return traffic.running_daily_counts(messages(spark, tables_dir, "source_path", "recipients", "local_date", "created_at"))
 
 
 def running_direct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each direct message with its recipient's direct count so far, in send order."""
-    return traffic.running_direct_counts(messages(spark, tables_dir))
+    return traffic.running_direct_counts(messages(spark, tables_dir, "source_path", "recipients", "created_at"))
 
 
 def running_broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each broadcast with its sender's broadcast count so far, in send order."""
-    return traffic.running_broadcast_counts(messages(spark, tables_dir))
+    return traffic.running_broadcast_counts(messages(spark, tables_dir, "source_path", "sender", "recipients", "created_at"))
 
 
 # --- reports --------------------------------------------------------------
@@ -342,7 +352,7 @@ def approx_distinct_correspondents(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_daily_active_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per written day: exact messages and an estimate of distinct people sending or receiving."""
-    return approx.approx_daily_active_people(messages(spark, tables_dir))
+    return approx.approx_daily_active_people(messages(spark, tables_dir, "sender", "recipients", "local_date"))
 
 
 def approx_reply_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

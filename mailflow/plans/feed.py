@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.operators import ingest, replies, traffic
-from mailflow.operators.running import running_aggregates, time_bucket
+from mailflow.operators.running import running_aggregates
 from mailflow.plans.tables import feed, table_path
 from mailflow.session import shared_dir
 from mailflow.streaming import jobs
@@ -31,7 +31,6 @@ from mailflow.streaming.feed import (
     parse_feed,
 )
 
-HOUR_MS = 3_600_000
 DELAY_S = 60
 
 STREAM_MESSAGE_COLUMNS = (*ingest.MESSAGE_COLUMNS, "arrived_at")
@@ -124,14 +123,13 @@ def with_watermarks(messages: DataFrame, delay_s: int = DELAY_S) -> DataFrame:
     """Add each message's watermark: the newest earlier send time minus ``delay_s``.
 
     "Earlier" is delivery order (``arrived_at``, then ``feed_seq``).  The
-    running maximum is computed per arrival hour and folded over earlier
-    hours, so no single task sees the whole feed.
+    running maximum is computed per slice of the feed and folded over earlier
+    slices, so no single task sees the whole feed.
     """
     ran = running_aggregates(
         messages,
         keys=[],
         order=[F.col("arrived_at"), F.col("feed_seq")],
-        bucket=time_bucket(F.unix_millis(F.col("arrived_at")), HOUR_MS),
         aggregates=[("newest_before", "max", F.col("created_at"))],
         include_current=False,
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mailflow.operators import replies, traffic
 from mailflow.plans import archive
+from mailflow.plans.ingest_job import run_ingest
 from tests.plans import formatted_plan
 
 
@@ -39,3 +40,23 @@ def test_parsed_bodies_are_never_shuffled(spark, small_tables):
     for job in (archive.direct_counts, archive.ingest_messages, archive.daily_counts):
         exchanges = re.findall(r"\(\d+\) Exchange\n(?:.+\n)*", formatted_plan(job(spark, small_tables)))
         assert exchanges and not any("content#" in e for e in exchanges)
+
+
+def test_counts_carry_only_their_own_columns(spark, small_tables):
+    plan = formatted_plan(archive.direct_counts(spark, small_tables))
+    exchanges = " ".join(re.findall(r"\(\d+\) Exchange\n(?:.+\n)*", plan))
+    parsed = " ".join(re.findall(r"max_by\(.*", plan))
+    assert exchanges and parsed
+    assert "recipients" in parsed and not any(c in parsed for c in ("subject", "sender", "local_date"))
+
+
+def test_jobs_read_an_earlier_ingestion(spark, odd_tables, scratch):
+    jobs = (archive.daily_counts, archive.thread_stats, archive.running_direct_counts, archive.recipient_domain_counts)
+    parsed = [sorted(job(spark, odd_tables).collect()) for job in jobs]
+    run_ingest(spark, f"{odd_tables}/mail_files.parquet", scratch)
+    spark.conf.set(archive.INGESTED, scratch)
+    try:
+        assert "content" not in formatted_plan(archive.daily_counts(spark, odd_tables))
+        assert [sorted(job(spark, odd_tables).collect()) for job in jobs] == parsed
+    finally:
+        spark.conf.unset(archive.INGESTED)

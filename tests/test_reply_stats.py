@@ -45,7 +45,7 @@ def test_stats_match_pairs(delivery_rows):
         F.min("delta_ms").alias("nearest_delta_ms"),
         F.sum("delta_ms").cast("decimal(38,0)").alias("total_delta_ms"),
     )
-    stats = replies.answered_stats(replies.reply_stats(delivery_rows, bucket_ms=3 * 86_400_000)).select(
+    stats = replies.answered_stats(replies.reply_stats(delivery_rows)).select(
         "source_path", "recipient", "original_count", "originals_after", "nearest_delta_ms", "total_delta_ms"
     )
     assert sorted(stats.collect()) == sorted(expected.collect())

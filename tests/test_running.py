@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mailflow.operators.running import running_aggregates, time_bucket
+from mailflow.operators.running import BUCKET, running_aggregates, with_buckets
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,6 @@ def test_matches_plain_window(rows, include_current):
         rows,
         keys=["key"],
         order=[F.col("t"), F.col("path")],
-        bucket=time_bucket(F.col("t"), 7_200_000),
         aggregates=[
             ("n", "count", F.lit(1)),
             ("lo", "min", F.col("v")),
@@ -57,8 +56,21 @@ def test_no_key(rows):
         rows,
         keys=[],
         order=[F.col("t"), F.col("path")],
-        bucket=time_bucket(F.col("t"), 3_600_000),
         aggregates=[("hi", "max", F.col("v"))],
         include_current=False,
     ).select("path", "hi")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_hot_key_at_one_second_is_split(spark):
+    rows = spark.range(4000).select(F.lit("hot").alias("key"), F.lit(0).alias("t"), "id")
+    # Merging small partitions would hide the split on so few rows.
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in with_buckets(rows, ["key", "t", "id"]).groupBy(BUCKET).count().collect()]
+        got = running_aggregates(rows, ["key"], [F.col("t"), F.col("id")], [("n", "count", F.lit(1))])
+        assert got.where("n != id + 1").count() == 0 and got.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert len(sizes) > 4 and max(sizes) < 2000
