@@ -24,6 +24,8 @@ from mailflow.operators.running import BUCKET, running_aggregates, with_buckets
 from mailflow.session import materialize
 
 WINDOW_S = 150
+HOUR_MS = 3_600_000
+DAY_MS = 86_400_000
 
 # The thread key as seen from the original's side: subject, original sender
 # (the reply's recipient) and original recipient (the reply's sender).
@@ -111,6 +113,20 @@ def fastest_responses(pairs: DataFrame, gap_col: str = "delta_ms") -> DataFrame:
     )
 
 
+def _by_thread(delivery_rows: DataFrame) -> DataFrame:
+    """Deliveries with a subject, keyed by their thread as seen from the original's side."""
+    orig = F.col("is_original")
+    return delivery_rows.where(F.col("subject") != "").select(
+        "subject",
+        F.when(orig, F.col("sender")).otherwise(F.col("recipient")).alias("party_a"),
+        F.when(orig, F.col("recipient")).otherwise(F.col("sender")).alias("party_b"),
+        F.col("sent_ms").alias("t"),
+        "is_original",
+        "source_path",
+        "local_date",
+    )
+
+
 def reply_stats(delivery_rows: DataFrame) -> DataFrame:
     """Per reply delivery, what its pairs add up to, without forming the pairs.
 
@@ -131,17 +147,7 @@ def reply_stats(delivery_rows: DataFrame) -> DataFrame:
     earlier and later slices of the key, add the rest.  One pass over the
     deliveries feeds both sides, and no step holds a whole thread.
     """
-    orig = F.col("is_original")
-    both = delivery_rows.where(F.col("subject") != "").select(
-        "subject",
-        F.when(orig, F.col("sender")).otherwise(F.col("recipient")).alias("party_a"),
-        F.when(orig, F.col("recipient")).otherwise(F.col("sender")).alias("party_b"),
-        F.col("sent_ms").alias("t"),
-        "is_original",
-        "source_path",
-        "local_date",
-    )
-    both = with_buckets(both, [*THREAD_KEY, "t"])
+    both = with_buckets(_by_thread(delivery_rows), [*THREAD_KEY, "t"])
     part = [*THREAD_KEY, BUCKET]
     ordered = Window.partitionBy(*part).orderBy("t")
     before = ordered.rangeBetween(Window.unboundedPreceding, -1)
@@ -307,6 +313,43 @@ def _reply_keys(reply_rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def thread_response_histogram(delivery_rows: DataFrame) -> DataFrame:
+    """Per subject, how many reply gaps last minutes, hours or days.
+
+    No pairs are listed.  The originals less than a width away from a reply
+    are those before the end of that span, less those before its start, so
+    each reply adds four marks to its thread and a running count of originals
+    gives their numbers.
+    """
+    rows = materialize(_by_thread(delivery_rows).select(*THREAD_KEY, "t", "is_original"))
+
+    def mark(shift: int, hour: int, day: int) -> Column:
+        return F.struct((F.col("t") + shift).alias("at"), F.lit(hour).alias("hour"), F.lit(day).alias("day"))
+
+    marks = [mark(HOUR_MS, 1, 0), mark(1 - HOUR_MS, -1, 0), mark(DAY_MS, 0, 1), mark(1 - DAY_MS, 0, -1)]
+    stops = F.when(F.col("is_original"), F.array(mark(0, 0, 0))).otherwise(F.array(*marks))
+    counted = running_aggregates(
+        rows.select(*THREAD_KEY, "is_original", F.inline(stops)),
+        keys=THREAD_KEY,
+        # A mark comes before the originals of its own time.
+        order=[F.col("at"), F.col("is_original")],
+        aggregates=[("earlier", "count", F.when(F.col("is_original"), 1))],
+    )
+    within = counted.groupBy("subject").agg(
+        F.sum(F.col("earlier") * F.col("hour")).alias("hour"), F.sum(F.col("earlier") * F.col("day")).alias("day")
+    )
+    sides = rows.groupBy(*THREAD_KEY).agg(
+        F.count_if("is_original").alias("originals"), F.count_if(~F.col("is_original")).alias("replies")
+    )
+    pairs = sides.groupBy("subject").agg(F.sum(F.col("originals") * F.col("replies")).alias("pairs")).where("pairs > 0")
+    return pairs.join(within, "subject").select(
+        "subject",
+        F.col("hour").alias("minutes"),
+        (F.col("day") - F.col("hour")).alias("hours"),
+        (F.col("pairs") - F.col("day")).alias("days"),
+    )
+
+
 def unanswered_originals(original_rows: DataFrame, reply_rows: DataFrame) -> DataFrame:
     """Original deliveries for which no matching reply delivery exists."""
     return original_rows.join(_reply_keys(reply_rows), ["subject", "sender", "recipient"], "left_anti").select(

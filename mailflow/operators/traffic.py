@@ -7,6 +7,8 @@ only one row per key and task is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,12 +27,15 @@ def sent_ms(created_at: Column) -> Column:
     return F.unix_millis(created_at)
 
 
-def marked_first(values: Column) -> Column:
-    """An array's values in order as ``(value, is_first)``, so that each distinct one can count once."""
+def marked_first(values: Column, key: Callable[[Column], Column] = lambda v: v) -> Column:
+    """An array's values in order as ``(value, is_first)``, so that each distinct ``key`` can count once.
+
+    ``key`` picks what to compare; the values must sort by it first.
+    """
     ordered = F.sort_array(values)
     return F.transform(
         ordered,
-        lambda v, i: F.struct(v.alias("value"), (~v.eqNullSafe(F.get(ordered, i - 1))).alias("is_first")),
+        lambda v, i: F.struct(v.alias("value"), (~key(v).eqNullSafe(key(F.get(ordered, i - 1)))).alias("is_first")),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.functions import header_block
-from mailflow.operators import approx, ingest, replies, reports, traffic
+from mailflow.operators import approx, categories, ingest, people, replies, reports, traffic
 from mailflow.plans.ingest_job import read_messages
 from mailflow.plans.tables import archive
 from mailflow.session import materialize
@@ -342,6 +342,57 @@ def reply_pair_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replies.reply_pair_summary(o, replies.reply_stats(rows), replies.reply_pairs_windowed(o, r))
 
 
+def thread_response_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject, how many reply gaps last minutes, hours or days."""
+    return replies.thread_response_histogram(deliveries(spark, tables_dir))
+
+
+def category_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message category: messages, original deliveries, answered ones and the mean time to an answer."""
+    shared = shared_messages(spark, tables_dir)
+    files = categories.category_files(archive(spark, tables_dir))
+    return categories.category_response_times(files, shared, traffic.deliveries(shared))
+
+
+def invalid_category_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of category files that cannot be read, with their file."""
+    return categories.invalid_category_lines(categories.category_files(archive(spark, tables_dir)))
+
+
+def unmatched_category_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category files that describe no accepted message."""
+    files = categories.category_files(archive(spark, tables_dir))
+    return categories.unmatched_category_files(files, messages(spark, tables_dir, "source_path"))
+
+
+# --- people ---------------------------------------------------------------
+
+
+def mailbox_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spelling of a sender or recipient with its mailbox."""
+    return people.mailbox_spellings(messages(spark, tables_dir, "sender", "recipients"))
+
+
+def mailbox_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per mailbox: spellings, messages sent and received, first and last time seen."""
+    return people.mailbox_activity(messages(spark, tables_dir, "sender", "recipients", "created_at"))
+
+
+def correspondent_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mailboxes scored by the mail they get from people who get much mail themselves."""
+    return people.correspondent_ranks(messages(spark, tables_dir, "sender", "recipients"))
+
+
+def conversation_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message with a subject and the conversation it belongs to."""
+    return people.conversation_messages(shared_messages(spark, tables_dir)).drop("people")
+
+
+def conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversations: messages of one subject that shared people tie together."""
+    return people.conversations(materialize(people.conversation_messages(shared_messages(spark, tables_dir))))
+
+
 # --- approximate ----------------------------------------------------------
 
 

@@ -502,3 +502,58 @@ SELECT domain, day, count(DISTINCT source_path) AS message_count, count(*) AS de
 FROM (SELECT source_path, day, lower(regexp_extract(recipient, '@([^@<>\s]+)>?\s*$', 1)) AS domain FROM deliveries)
 WHERE domain <> ''
 GROUP BY domain, day""")
+
+THREAD_RESPONSE_HISTOGRAM = _with("""
+SELECT subject, count(*) FILTER (WHERE delta_ms < 3600000) AS minutes,
+  count(*) FILTER (WHERE delta_ms >= 3600000 AND delta_ms < 86400000) AS hours,
+  count(*) FILTER (WHERE delta_ms >= 86400000) AS days
+FROM pairs GROUP BY subject""")
+
+_MAILBOX = "lower(" + _strip(r"""CASE WHEN regexp_matches({x}, '<[^<>]*>[^<]*$')
+  THEN string_split(string_split({x}, '<')[-1], '>')[1] ELSE {x} END""") + ")"
+
+MAILBOX_ACTIVITY = _with(f"""
+SELECT mailbox, count(DISTINCT v) AS spellings,
+  count(DISTINCT source_path) FILTER (WHERE sends) AS sent,
+  count(DISTINCT source_path) FILTER (WHERE NOT sends) AS received,
+  min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM (SELECT *, {_MAILBOX.format(x="v")} AS mailbox FROM (
+  SELECT source_path, created_at, sender AS v, true AS sends FROM labelled
+  UNION ALL SELECT source_path, created_at, recipient, false FROM deliveries))
+GROUP BY mailbox""")
+
+CATEGORY_RESPONSE_TIMES = _with(r""",
+category_lines AS (
+  SELECT replace(source_path || '|', '.cats|', '.txt') AS source_path,
+    unnest(regexp_split_to_array(content, '\r\n|\r|\n')) AS line
+  FROM (SELECT *, row_number() OVER (PARTITION BY source_path ORDER BY landed_at DESC) AS k
+        FROM mail_files WHERE ends_with(source_path, '.cats')) WHERE k = 1
+),
+described AS (
+  SELECT DISTINCT source_path, CAST(split_part(line, ',', 1) AS INT) AS category_group,
+    CAST(split_part(line, ',', 2) AS INT) AS category
+  FROM category_lines JOIN labelled USING (source_path)
+  WHERE regexp_full_match(line, '[0-9]{1,9},[0-9]{1,9},[0-9]{1,9}')
+),
+answers AS (
+  SELECT o.source_path, o.recipient, min(p.delta_ms) AS gap
+  FROM originals o LEFT JOIN pairs p
+    ON p.original_path = o.source_path AND p.sender = o.recipient
+  GROUP BY ALL
+)
+SELECT category_group, category, count(DISTINCT d.source_path) AS messages, count(a.recipient) AS original_deliveries,
+  count(a.gap) AS answered, avg(a.gap) AS mean_answer_ms
+FROM described d LEFT JOIN answers a USING (source_path) GROUP BY ALL""".lstrip())
+
+STREAM_WATERMARK_DROPS = _with_feed(
+    """
+SELECT w.batch_date, count(*) AS messages, count(*) FILTER (WHERE created_at < in_force) AS dropped,
+  count(*) FILTER (WHERE created_at < watermark) AS late, in_force AS watermark
+FROM (SELECT *, CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS batch_date FROM watermarked) w
+JOIN (SELECT batch_date, max(newest) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        - INTERVAL 60 SECOND AS in_force
+      FROM (SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS batch_date, max(created_at) AS newest
+            FROM labelled GROUP BY 1)) b ON b.batch_date = w.batch_date
+GROUP BY w.batch_date, in_force""",
+    ON_TIME,
+)

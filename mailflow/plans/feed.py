@@ -16,13 +16,13 @@ every delivery is its own micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailflow.operators import ingest, replies, traffic
 from mailflow.operators.running import running_aggregates
 from mailflow.plans.tables import feed, table_path
-from mailflow.session import shared_dir
+from mailflow.session import materialize, shared_dir
 from mailflow.streaming import jobs
 from mailflow.streaming.feed import (
     MESSAGES_TABLE_SCHEMA,
@@ -145,6 +145,32 @@ def late_messages(spark: SparkSession, tables_dir: str, delay_s: int = DELAY_S)
     )
 
 
+def stream_watermark_drops(spark: SparkSession, tables_dir: str, delay_s: int = DELAY_S) -> DataFrame:
+    """Per arrival day, the messages lost to lateness if each day is one micro-batch, and if each message is.
+
+    A batch's watermark is the newest send time of all earlier batches minus
+    ``delay_s``.  ``dropped`` counts the messages behind it, ``late`` those of
+    :func:`late_messages`.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
+    marked = with_watermarks(feed_messages(spark, tables_dir), delay_s)
+    marked = materialize(marked.select(day.alias("batch_date"), "created_at", (F.col("created_at") < F.col("watermark")).alias("late")))
+    batches = marked.groupBy("batch_date").agg(F.max("created_at").alias("newest"))
+    # One row per day.
+    earlier = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
+    in_force = F.timestamp_millis(F.unix_millis(F.max("newest").over(earlier)) - F.lit(1000 * delay_s))
+    return (
+        marked.join(batches.select("batch_date", in_force.alias("watermark")), "batch_date")
+        .groupBy("batch_date", "watermark")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count_if(F.col("created_at") < F.col("watermark")).alias("dropped"),
+            F.count_if("late").alias("late"),
+        )
+        .select("batch_date", "messages", "dropped", "late", "watermark")
+    )
+
+
 def _on_time_sides(spark: SparkSession, tables_dir: str, delay_s: int) -> tuple[DataFrame, DataFrame]:
     marked = with_watermarks(feed_messages(spark, tables_dir), delay_s)
     on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
