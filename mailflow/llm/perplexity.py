@@ -1,11 +1,15 @@
 """Text quality by the perplexity of a Kneser-Ney model of trusted text.
 
-One interpolated modified Kneser-Ney model per language is trained on the
-documents labelled as good. Its n-grams are of characters, reduced to
-``CLASSES`` classes, so a model is a table of fixed size whatever the corpus.
-Counts are summed over all trusted text. A document is kept if its perplexity
-lies between two quantiles of its language's trusted documents: noise lies
-above them, endless repetition below.
+One interpolated modified Kneser-Ney model of word n-grams per language is
+trained on documents labelled as good. It is a table that grows with that
+text, so neither the driver nor any task holds it: counts, contexts and
+probabilities are joined by n-gram.
+
+The logarithm of an interpolated probability is a sum over the orders: each
+context adds the logarithm of its share for lower orders, and each n-gram seen
+in trusted text adds what it gains over them. So every n-gram has one weight,
+unseen ones weigh nothing, and a document's score is the sum of the weights of
+its n-grams: one join and one sum.
 """
 
 from __future__ import annotations
@@ -20,148 +24,172 @@ from pyspark.sql import functions as F
 from mailflow.llm.tables import read_table, slices
 from mailflow.session import materialize
 
-ORDER = 4
-LOW_QUANTILE, HIGH_QUANTILE = 0.001, 0.999
-MARGIN = 1.05
-"""Factor by which a perplexity may lie outside the quantiles."""
+ORDER = 2
+HIGH_QUANTILE = 0.999
+CALIBRATION = 5
+"""One in so many trusted documents sets the bound of its language and is not trained on."""
 
+MARKS = ".,;:!?()\""
+"""Marks that are words of their own; any other stays part of its word."""
+START, END = "<s>", "</s>"
+NO_ID = -(2**63)
+"""Stands for a null id inside tasks, where a null would turn all ids into floating-point numbers."""
 
-def _classes() -> np.ndarray:
-    """Class of each byte: a-z apart, capitals, digits, white space, sentence marks, other marks, and the rest in eight."""
-    table = np.zeros(256, np.int32)
-    table[list(b"\t\n\r ")] = 1
-    table[33:127] = 2
-    table[list(b".,;:?'\"()-")] = 3
-    table[ord("0") : ord("9") + 1] = 4
-    table[ord("A") : ord("Z") + 1] = 5
-    table[ord("a") : ord("z") + 1] = np.arange(6, 32)
-    table[0x80:] = 32 + np.arange(128) % 8
-    return table
 
+def words_of(text: str) -> list[str]:
+    text = text.lower()
+    for mark in MARKS:
+        text = text.replace(mark, f" {mark} ")
+    return text.split()
 
-CLASS_OF_BYTE = _classes()
-CLASSES = 40
 
+def ngrams(texts: list[str], salt: str, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which text each symbol belongs to, and for each order from 0 the key of the n-gram that ends there.
 
-def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """N-gram codes of all texts in a row, and where each text's begin and end; texts do not touch."""
-    gap = b"\0" * (ORDER - 1)
-    symbols = CLASS_OF_BYTE[np.frombuffer(gap + gap.join(texts), np.uint8)]
-    codes = np.zeros(len(symbols) - ORDER + 1, np.int32)
-    for i in range(ORDER):
-        codes *= CLASSES
-        codes += symbols[i : i + len(codes)]
-    sizes = np.array([len(text) for text in texts], np.int64)
-    ends = np.cumsum(sizes + ORDER - 1) - (ORDER - 1)
-    return codes, ends - sizes, ends
+    A text is ``order - 1`` (at least one) start symbols, its words in lower
+    case and an end symbol. Keys are 64-bit hashes that depend on ``salt``; those of n-grams
+    that begin before the text are meaningless, and so are all for start symbols but the last.
+    """
+    lead = [START] * max(1, order - 1)
+    words = [lead + words_of(text) + [END] for text in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+    codes, distinct = pd.factorize(np.array([word for text in words for word in text], dtype=object))
+    single = pd.util.hash_array(distinct, categorize=False)[codes]
+    base = pd.util.hash_array(np.array([salt], dtype=object), categorize=False)[0]
+    keys = [np.full(len(single), base)]
+    for _ in range(order):
+        mixed = (np.roll(keys[-1], 1) ^ single) * np.uint64(0x9E3779B97F4A7C15)
+        keys.append(mixed ^ (mixed >> np.uint64(29)))
+    return owner, keys
+
+
+def count_ngrams(trusted: DataFrame, order: int) -> DataFrame:
+    """``lang, size, gram, context, suffix, n`` of the n-grams of ``trusted`` (``lang, text``), of all sizes up to ``order``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches, "text"):
+            for lang, rows in batch.groupby("lang"):
+                owner, keys = ngrams(list(rows["text"]), lang, order)
+                lead = max(1, order - 1)
+                at = np.flatnonzero(np.arange(len(owner)) - np.searchsorted(owner, owner) >= lead)
+                for size in range(1, order + 1):
+                    _, first, n = np.unique(keys[size][at], return_index=True, return_counts=True)
+                    place = at[first]
+                    columns = {"gram": keys[size][place], "context": keys[size - 1][place - 1], "suffix": keys[size - 1][place]}
+                    yield pd.DataFrame({"lang": lang, "size": size} | {k: v.view(np.int64) for k, v in columns.items()} | {"n": n})
+
+    rows = trusted.mapInPandas(count, "lang string, size int, gram long, context long, suffix long, n long")
+    return rows.groupBy("lang", "size", "gram", "context", "suffix").agg(F.sum("n").alias("n"))
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log2 probability of the last class given those before it, for every n-gram.
+def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
+    """``gram, weight``: the natural logarithms that n-grams and contexts add to the score of a text.
 
-    ``counts`` has one axis per place of the n-gram. Lower orders count in how
-    many different contexts an n-gram occurs; each order's discounts for one,
-    two, and three or more occurrences follow from its own counts of counts.
+    Below the highest order an n-gram counts in how many different contexts it
+    occurs. The discounts for one, two, and three or more occurrences follow
+    from the counts of counts of each language and order.
+    """
+    level = lambda size: counts.where(F.col("size") == size)
+    # The order below single words gives every word known to the language the same chance, and one more to unknown words.
+    lower = level(1).groupBy("lang", F.col("suffix").alias("gram")).agg((1 / (F.count("*") + 1)).alias("chance"))
+    weights = lower.select("gram", F.log("chance").alias("weight"))
+    for size in range(1, order + 1):
+        grams = level(size)
+        if size < order:
+            extended = level(size + 1).groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("n"))
+            grams = grams.drop("n").join(extended, "gram")
+        # One row per language.
+        tally = grams.groupBy("lang").agg(*(F.greatest(F.count_if(F.col("n") == i), F.lit(1)).alias(f"n{i}") for i in (1, 2, 3, 4)))
+        y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+        cut = lambda i: F.greatest(F.lit(0.1), F.least(F.lit(i - 0.1), i - (i + 1) * y * F.col(f"n{i + 1}") / F.col(f"n{i}")))
+        discounts = tally.select("lang", *(cut(i).alias(f"d{i}") for i in (1, 2, 3)))
+        taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+        grams = grams.join(F.broadcast(discounts), "lang").select("lang", "gram", "context", "suffix", "n", taken.alias("taken"))
+        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("share"))
+        below = lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("below"))
+        joined = grams.join(contexts, "context").join(below, "suffix").withColumn("below", F.col("share") * F.col("below"))
+        lower = joined.select("lang", "gram", "below", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("below")).alias("chance"))
+        if size < order:
+            lower = materialize(lower)
+        weights = weights.unionByName(lower.select("gram", F.log(F.col("chance") / F.col("below")).alias("weight"))).unionByName(
+            contexts.select(F.col("context").alias("gram"), F.log("share").alias("weight"))
+        )
+    return weights.groupBy("gram").agg(F.sum("weight").alias("weight"))
+
+
+def perplexities(docs: DataFrame, weights: DataFrame, languages: list[str], order: int) -> DataFrame:
+    """``doc_id, lang, perplexity, words`` of documents (``doc_id, lang, text``); the perplexity is per word.
+
+    Rows with equal ids and languages are taken together, as one text; of several
+    languages the one that fits best counts.
+    Documents without a language, or in one without a model, take the model
+    that suits them best, which ``lang`` names. Texts without words have no
+    perplexity.
     """
-    levels = [counts]
-    while levels[0].ndim > 1:
-        levels.insert(0, np.count_nonzero(levels[0], axis=0))
-    chance = np.full(CLASSES, 1 / CLASSES)
-    for level in levels:
-        n1, n2, n3, n4 = (max(1, int(np.count_nonzero(level == n))) for n in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discounts = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]).clip(0, [0, 1, 2, 3])
-        taken = discounts[np.minimum(level, 3)]
-        total = level.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        backoff = np.where(total > 0, np.maximum(taken.sum(axis=-1, keepdims=True), 1e-3) / seen, 1.0)
-        chance = (level - taken) / seen + backoff * chance
-    return np.log2(chance).astype(np.float32)
-
-
-def train_models(trusted: DataFrame) -> dict[str, np.ndarray]:
-    """A flat table of log2 probabilities per language of ``trusted`` (``lang, text``)."""
-    size = CLASSES**ORDER
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, np.ndarray] = {}
-        for batch in slices(batches, "text", 2_000_000):
-            for lang, rows in batch.groupby("lang"):
-                codes, starts, ends = grams(list(rows["text"]))
-                inside = np.zeros(len(codes) + 1, np.int8)
-                inside[starts] += 1
-                inside[ends] -= 1
-                own = codes[np.cumsum(inside[:-1], dtype=np.int8) > 0]
-                totals[lang] = totals.get(lang, 0) + np.bincount(own, minlength=size).astype(np.int32)
-        for lang, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "gram": seen.astype(np.int32), "n": total[seen].astype(np.int64)})
-
-    def model(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros(size, np.int64)
-        counts[rows["gram"]] = rows["n"]
-        return pd.DataFrame({"lang": [rows["lang"].iloc[0]], "model": [kneser_ney(counts.reshape((CLASSES,) * ORDER)).tobytes()]})
-
-    counts = trusted.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # A language has at most CLASSES ** ORDER n-grams, and its model 4 bytes for each.
-    models = counts.groupBy("lang").applyInPandas(model, "lang string, model binary")
-    return {row.lang: np.frombuffer(row.model, np.float32) for row in models.toLocalIterator()}
-
-
-def perplexities(docs: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
-    """``doc_id, model, perplexity`` of every row: the language whose model was used, and the perplexity per byte.
-
-    Documents without a language, or in one without trusted text, take the
-    model that suits them best. Null and empty texts have no perplexity.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        for batch in slices(batches, "text", 2_000_000):
-            result = pd.DataFrame({"doc_id": batch["doc_id"], "model": None, "perplexity": np.nan})
-            filled = batch[batch["text"].str.len().fillna(0) > 0]
-            for lang, group in filled.groupby(filled["lang"].where(filled["lang"].isin(list(known)), ""), dropna=False):
-                codes, starts, ends = grams(list(group["text"]))
-                names = [lang] if lang in known else sorted(known)
-                scores = []
-                for name in names:
-                    sums = np.concatenate([[0.0], np.cumsum(known[name][codes], dtype=np.float64)])
-                    scores.append(2 ** -((sums[ends] - sums[starts]) / (ends - starts)))
-                if names:
-                    best = np.argmin(scores, axis=0)
-                    result.loc[group.index, "model"] = np.array(names, dtype=object)[best]
-                    result.loc[group.index, "perplexity"] = np.min(scores, axis=0)
-            yield result
-
-    source = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("binary").alias("text"))
-    scored = source.mapInPandas(rows, "doc_id long, model string, perplexity double")
-    return scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None).cast("double")))
-
-
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity, low, high, keep`` of every row of ``docs``.
+        for batch in slices(batches, "text"):
+            for model, rows in batch.groupby("model"):
+                owner, keys = ngrams(list(rows["text"].fillna("")), languages[model] if languages else "", order)
+                left = np.searchsorted(owner, np.arange(len(rows) + 1))
+                lead = max(1, order - 1)
+                # The end counts as a word, but not alone.
+                words = np.diff(left) - lead
+                words[words == 1] = 0
+                doc_ids = rows["doc_id"].array
+                yield pd.DataFrame({"doc_id": doc_ids, "model": model, "gram": keys[0][left[:-1]].view(np.int64), "n": words, "words": words})
+                inside = np.arange(len(owner)) - left[owner]
+                for size in range(1, order + 1):
+                    # The last start symbol is a context, but no word of the text.
+                    at = np.flatnonzero(inside >= (lead - 1 if size < order else lead))
+                    of_text = keys[size][at] ^ (owner[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+                    _, first, n = np.unique(of_text, return_index=True, return_counts=True)
+                    place = at[np.sort(first)]
+                    n = n[np.argsort(first)]
+                    grams = keys[size][place].view(np.int64)
+                    yield pd.DataFrame({"doc_id": doc_ids.take(owner[place]), "model": model, "gram": grams, "n": n, "words": 0})
+
+    own = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    every = F.array(*map(F.lit, range(max(1, len(languages)))))
+    asked = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.explode(F.when(own >= 0, F.array(own)).otherwise(every)).alias("model"), "text")
+    grams = asked.mapInPandas(count, "doc_id long, model int, gram long, n int, words int")
+    scores = grams.join(weights, "gram", "left").groupBy("doc_id", "model").agg(
+        F.sum(F.col("n") * F.col("weight")).alias("score"), F.sum("words").alias("words")
+    )
+    perplexity = F.when(F.col("words") > 0, F.exp(-F.col("score") / F.col("words")))
+    best = scores.groupBy("doc_id").agg(F.min_by("model", perplexity).alias("model"), F.min(perplexity).alias("perplexity"), F.max("words").alias("words"))
+    names = F.array(*map(F.lit, languages)).cast("array<string>")
+    return best.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.get(names, "model").alias("lang"), "perplexity", "words")
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER) -> DataFrame:
+    """``doc_id, lang, perplexity, words, high, keep``, a row for each id of ``docs``.
 
     Trusted are documents that ``labels`` (``doc_id, quality, toxic``) marks
-    as good and not toxic. ``low`` and ``high`` bound the perplexity of kept
-    documents. Null and empty texts are not kept. Without trusted text nothing
-    can be judged and every text is kept. Repeated rows get equal results.
+    as good and not toxic. ``high`` is the largest perplexity of kept
+    documents: a quantile of trusted documents that the model has not seen.
+    Texts without words (null and empty ones too) are not kept. Where no
+    trusted text tells a bound, every text with words is kept.
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long")).distinct()
-    readable = docs.where("text is not null and lang is not null")
-    text = readable.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("binary").alias("text"))
-    models = train_models(text.join(good.hint("shuffle_hash"), "doc_id", "left_semi").select("lang", "text"))
-    scored = materialize(perplexities(docs, models))
-    quantile = lambda share: F.percentile_approx("perplexity", share, 10_000)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    trusted = texts.where("text is not null and lang is not null").join(good.hint("shuffle_hash"), "doc_id", "left_semi")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % CALIBRATION == 0
+    counts = materialize(count_ngrams(trusted.where(~held_out).select("lang", "text"), order))
     # One row per language.
-    bounds = scored.join(good, "doc_id", "left_semi").groupBy("model").agg(
-        (quantile(LOW_QUANTILE) / MARGIN).alias("low"), (quantile(HIGH_QUANTILE) * MARGIN).alias("high")
+    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+    scored = materialize(perplexities(texts, kneser_ney(counts, order), languages, order))
+    bounds = (
+        scored.where(held_out)
+        .join(good, "doc_id", "left_semi")
+        .groupBy("lang")
+        .agg(F.percentile_approx("perplexity", HIGH_QUANTILE, 10_000).alias("high"))
     )
-    inside = F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.col("low").isNull() & F.lit(not models))
-    return scored.join(F.broadcast(bounds), "model", "left").select("doc_id", F.col("model").alias("lang"), "perplexity", "low", "high", inside.alias("keep"))
+    keep = (F.col("words") > 0) & F.coalesce(F.col("perplexity") <= F.col("high"), F.lit(True))
+    return scored.join(F.broadcast(bounds), "lang", "left").select("doc_id", "lang", "perplexity", "words", "high", keep.alias("keep"))
 
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents that pass the quality test, with their perplexity and its bounds."""
+    """The documents that pass the quality test, with their perplexity and its bound."""
     judged = judge_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return judged.where("keep").drop("keep")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -190,16 +191,54 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     draw = random.Random(2)
     words = "the river runs under a stone bridge and people walk along its green bank every evening".split()
     rows = [(i, " ".join(draw.choices(words, k=80)), "en") for i in range(150)]
-    noise = [(500, "%%$ q#x " * 60, "en"), (501, "THE RIVER RUNS " * 40, "en"), (502, None, "en"), (503, "", None), (504, rows[0][1], None)]
-    docs = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string")
+    noise = [(500, "%%$ q#x " * 60, "en"), (501, "stone|river|" * 40, "en"), (502, None, "en"), (503, "", None), (504, rows[0][1], None), (None, "%$", "xx")]
+    docs = spark.createDataFrame(rows + noise + rows[:3], "doc_id long, text string, lang string").withColumn("gram", F.lit("x"))
     labels = spark.createDataFrame([(i, 1, 0) for i in range(100)] + [(500, 0, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
-    kept = {r.doc_id for r in perplexity.judge_quality(docs, labels).where("keep").collect()}
-    assert len(kept & set(range(150))) >= 148 and 504 in kept and not kept & {500, 501, 502, 503}
-
-
-def test_kneser_ney_probabilities_add_up():
-    counts = np.random.default_rng(1).poisson(0.01, (perplexity.CLASSES,) * 3)
-    assert np.allclose((2.0 ** perplexity.kneser_ney(counts)).sum(axis=-1), 1, atol=1e-3)
+    judged = perplexity.judge_quality(docs, labels).collect()
+    kept = {r.doc_id for r in judged if r.keep}
+    assert len(judged) == 156
+    assert len(kept & set(range(150))) >= 145 and 504 in kept and not kept & {500, 501, 502, 503, None}
+    untaught = perplexity.judge_quality(docs, labels.limit(0)).where("keep").select("doc_id").collect()
+    assert {r.doc_id for r in untaught} == {r[0] for r in rows + noise} - {502, 503}
+
+
+def chance(corpus, order, gram):
+    """Interpolated modified Kneser-Ney probability of the last word of ``gram``, straight from its definition."""
+    if not gram:
+        return 1 / (len({text[i] for text in corpus for i in range(max(1, order - 1), len(text))}) + 1)
+    size, lead = len(gram), max(1, order - 1)
+    found = lambda n: [tuple(text[i - n + 1 : i + 1]) for text in corpus for i in range(lead, len(text))]
+    count = Counter(found(size)) if size == order else Counter(longer[1:] for longer in set(found(size + 1)))
+    n = [max(1, sum(c == i for c in count.values())) for i in range(5)]
+    y = n[1] / (n[1] + 2 * n[2])
+    cut = [0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.1), i - 0.1) for i in (1, 2, 3)]
+    below = chance(corpus, order, gram[1:])
+    same = [c for g, c in count.items() if g[:-1] == gram[:-1]]
+    if not same:
+        return below
+    c = count[gram]
+    return (c - cut[min(c, 3)]) / sum(same) + sum(cut[min(x, 3)] for x in same) / sum(same) * below
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_perplexity_matches_the_definition(spark, order):
+    draw = random.Random(order)
+    prose = lambda n, words: " ".join(draw.choices(words, k=n))
+    trusted = [prose(draw.randrange(1, 30), "a b c d e f".split()) for _ in range(25)]
+    texts = [prose(draw.randrange(1, 12), "a b c d x".split()) for _ in range(12)] + ["", " ", None]
+    counts = perplexity.count_ngrams(spark.createDataFrame([("en", t) for t in trusted], "lang string, text string"), order)
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    found = {r.doc_id: r.perplexity for r in perplexity.perplexities(docs, perplexity.kneser_ney(counts, order), ["en"], order).collect()}
+    lead = max(1, order - 1)
+    framed = lambda text: ["<s>"] * lead + text.split() + ["</s>"]
+    corpus = [framed(t) for t in trusted]
+    for i, text in enumerate(texts):
+        if not (text or "").strip():
+            assert found[i] is None
+            continue
+        words = framed(text)
+        logs = [np.log(chance(corpus, order, tuple(words[at - order + 1 : at + 1]))) for at in range(lead, len(words))]
+        assert found[i] == pytest.approx(np.exp(-np.mean(logs)))
 
 
 def test_empty_tables_give_empty_results(spark, docs):
