@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm.tables import read_table, slices
-from mailflow.session import materialize
+from mailflow.llm.tables import read_table, slices, stored
 
 ORDER = 2
 HIGH_QUANTILE = 0.999
@@ -110,7 +109,7 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
         joined = grams.join(contexts, "context").join(below, "suffix").withColumn("below", F.col("share") * F.col("below"))
         lower = joined.select("lang", "gram", "below", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("below")).alias("chance"))
         if size < order:
-            lower = materialize(lower)
+            lower = stored(lower, "chances")
         weights = weights.unionByName(lower.select("gram", F.log(F.col("chance") / F.col("below")).alias("weight"))).unionByName(
             contexts.select(F.col("context").alias("gram"), F.log("share").alias("weight"))
         )
@@ -175,10 +174,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
     trusted = texts.where("text is not null and lang is not null").join(good.hint("shuffle_hash"), "doc_id", "left_semi")
     held_out = F.crc32(F.col("doc_id").cast("string")) % CALIBRATION == 0
-    counts = materialize(count_ngrams(trusted.where(~held_out).select("lang", "text"), order))
+    counts = stored(count_ngrams(trusted.where(~held_out).select("lang", "text"), order), "ngrams")
     # One row per language.
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
-    scored = materialize(perplexities(texts, kneser_ney(counts, order), languages, order))
+    scored = stored(perplexities(texts, kneser_ney(counts, order), languages, order), "perplexities")
     bounds = (
         scored.where(held_out)
         .join(good, "doc_id", "left_semi")

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from mailflow.session import shared_dir
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -15,6 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table to the shared folder and read back: its lineage ends there, and its columns are compressed."""
+    folder = shared_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def slices(batches: Iterable[pd.DataFrame], column: str, most: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The same rows in pieces of about ``most`` characters of ``column``.
 
