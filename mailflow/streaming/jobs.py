@@ -143,6 +143,10 @@ def current_counts(spark: SparkSession, updates_table: str, kind: str) -> DataFr
     return spark.read.parquet(updates_table).groupBy(*keys).agg(F.max("message_count").alias("message_count"))
 
 
+LINE_BLOCK = 10_000
+"""Report lines that are expanded from one row at a time."""
+
+
 def count_update_lines(spark: SparkSession, updates_tables: dict[str, str]) -> DataFrame:
     """The live report: one printed line per count increment, per count job.
 
@@ -163,9 +167,11 @@ def count_update_lines(spark: SparkSession, updates_tables: dict[str, str]) -> D
         log = spark.read.parquet(path)
         previous = F.coalesce(F.lag("message_count").over(Window.partitionBy(*keys).orderBy("batch_id")), F.lit(0))
         ranges = log.select(*keys, "batch_id", "message_count", previous.alias("previous"))
-        steps = ranges.select(
-            *keys, "batch_id", F.explode(F.sequence(F.col("previous") + 1, F.col("message_count"))).alias("n")
-        )
+        # In two steps, so that a very busy key never becomes one long array.
+        starts = F.sequence(F.col("previous") + 1, F.col("message_count"), F.lit(LINE_BLOCK).cast("long"))
+        blocks = ranges.where("message_count > previous").select("*", F.explode(starts).alias("first"))
+        last = F.least(F.col("first") + LINE_BLOCK - 1, F.col("message_count"))
+        steps = blocks.select(*keys, "batch_id", F.explode(F.sequence("first", last)).alias("n"))
         parts.append(
             steps.select(F.lit(kind).alias("job"), "batch_id", F.format_string(pattern, *keys, "n").alias("line"))
         )

@@ -241,3 +241,12 @@ def test_live_reply_pairs_restart_without_repeats(spark, scratch):
     pairs = spark.read.parquet(f"{scratch}/pairs")
     got = sorted((p.source_path, p.original_path) for p in pairs.collect())
     assert got == [("r1010", "o1000"), ("r1040", "o1000"), ("r9050", "o9000")]
+
+
+def test_report_lines_of_a_busy_key_have_no_gap(spark, scratch):
+    log = [("busy", 0, 1), ("busy", 1, 10_001), ("busy", 2, 25_000), ("rare", 1, 1)]
+    spark.createDataFrame(log, "recipient string, batch_id long, message_count long").write.parquet(f"{scratch}/log")
+    lines = jobs.count_update_lines(spark, {"direct": f"{scratch}/log"})
+    assert lines.groupBy("batch_id").count().orderBy("batch_id").collect() == [(0, 1), (1, 10_001), (2, 14_999)]
+    expected = {f"==Direct Emails Count== : DirectEmail(busy,{n})" for n in range(1, 25_001)}
+    assert {row.line for row in lines.collect()} == expected | {"==Direct Emails Count== : DirectEmail(rare,1)"}
