@@ -1,8 +1,10 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Text is reduced to a template: numbers, names and units become typed
-placeholders. Windows of template words are hash-joined between benchmark and
-documents. A document holds a benchmark item if one stretch of it repeats most
+placeholders. Whether a capitalised word is a name cannot be told for sure, so
+each text has several readings. Windows of template words are hash-joined
+between benchmark and documents, and each reading is compared with its like. A
+document holds a benchmark item if one stretch of it repeats most
 of the item's windows in place, and if each value in the item's slots is
 replaced by one value throughout.
 """
@@ -15,7 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.llm.tables import read_table, slices
@@ -27,6 +29,9 @@ FILTER_BITS = 22
 """The benchmark's windows are sketched in 2^22 bits (512 KB) at any benchmark size."""
 NUMBER, NAME, UNIT = 1, 2, 3
 """Template codes of the placeholders; the codes of plain words are larger."""
+DIGITS, CAPITAL, FUNCTION, MEASURE = 1 << 33, 1 << 34, 1 << 35, 1 << 36
+"""Flags above a word's 33-bit code: a number, written like a name, a function word, a unit."""
+READINGS = 2
 # Units of measurement and money as they stand after a number.
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr ms hz khz mhz ghz w kw mw v kv a pa kpa bar j kj cal kcal "
@@ -34,64 +39,76 @@ UNITS = frozenset(
     "foot feet gram grams kilogram kilograms liter liters litre litres second seconds minute minutes hour hours day days week "
     "weeks month months year years percent".split()
 )
+# Words that often start a sentence and are no names.
+FUNCTION_WORDS = frozenset(
+    "a an the this that these those i you he she it we they my your his her its our their who whom whose what which when where why how "
+    "if then else so but and or nor yet as at by for from in into of off on onto out over to under up upon with within without about above "
+    "after against along among around before behind below between beyond during since through until while because although though unless "
+    "whether is are was were be been do does did has have had can could shall should would must not no all any both each either every few "
+    "many more most much neither none one other some such there here also however only once".split()
+)
 WORD = re.compile(r"[^\W_]+(?:[.,]\d+)*|[.!?:]|\n")
 CACHED_WORDS = 500_000
 
 
 class TemplateWords(dict):
-    """Template code of each word as it is written; one that starts like a name gives the negative code."""
+    """Code of each word as it is written: a hash of its lower case with the flags of what it may be; 0 ends a sentence."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > CACHED_WORDS:
             self.clear()
-        if word[0].isdigit():
-            code = NUMBER
-        elif word in ".!?:\n":
+        lower = word.lower()
+        if word in ".!?:\n":
             code = 0
         else:
-            code = crc32(word.lower().encode()) | 1 << 32
-            code = -code if word[0].isupper() and not word.isupper() else code
+            code = crc32(lower.encode()) | 1 << 32
+            code |= DIGITS * word[0].isdigit() | CAPITAL * (word[0].isupper() and not word.isupper())
+            code |= FUNCTION * (lower in FUNCTION_WORDS) | MEASURE * (lower in UNITS)
         self[word] = code
         return code
 
 
 def template(text: str, codes: TemplateWords) -> tuple[np.ndarray, list[str]]:
-    """Template codes of a text's words and the words themselves, sentence marks left out.
+    """Template codes ``[reading, word]`` of a text and the words themselves, sentence marks left out.
 
-    A capitalised word is a name unless it starts a sentence or is all in
-    capitals; a word after a number is a unit if it is one of ``UNITS``.
+    A word after a number is a unit if it is one of ``UNITS``. Words all in
+    capitals are no names. In the first reading a capitalised word is a name
+    unless it starts a sentence; in the second, unless it is a function word.
     """
     words = WORD.findall(text)
     found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    starts = np.ones(len(found), bool)
-    starts[1:] = found[:-1] == 0
-    names = (found < 0) & ~starts
-    after = np.flatnonzero(found[:-1] == NUMBER) + 1
-    found = np.abs(found)
-    found[names] = NAME
-    for place in after.tolist():
-        if words[place].lower() in UNITS:
-            found[place] = UNIT
     kept = found != 0
-    return found[kept], [word for word, keep in zip(words, kept.tolist(), strict=True) if keep]
+    inside = np.zeros(len(found), bool)
+    inside[1:] = kept[:-1]
+    number, capital, unit = found & DIGITS != 0, found & CAPITAL != 0, found & MEASURE != 0
+    unit[:1] = False
+    unit[1:] &= number[:-1]
+    read = np.tile(found & (DIGITS - 1), (READINGS, 1))
+    read[:2, number] = NUMBER
+    read[0, capital & inside] = NAME
+    read[1, capital & (found & FUNCTION == 0)] = NAME
+    read[:2, unit] = UNIT
+    return read[:, kept], [word for word, keep in zip(words, kept.tolist(), strict=True) if keep]
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` neighbouring codes; one for a shorter text."""
-    width = min(width, len(codes))
+    """A 64-bit hash of every ``width`` neighbouring codes of each reading; one for a shorter text."""
+    size = codes.shape[1]
+    width = min(width, size)
     if width == 0:
-        return np.zeros(0, np.int64)
-    total = np.zeros(len(codes) - width + 1, np.uint64)
+        return np.zeros((len(codes), 0), np.int64)
+    total = np.zeros((len(codes), size - width + 1), np.uint64)
     for i in range(width):
-        total = (total ^ codes[i : len(codes) - width + 1 + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total = (total ^ codes[:, i : size - width + 1 + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total.view(np.int64)
 
 
 def _windows(table: DataFrame, key: str, width: int, only: np.ndarray | None) -> DataFrame:
-    """``key, window, place, slots`` of every window; with ``only``, of those whose bit is set there.
+    """``key, window, place, readings, slots`` of every window; with ``only``, of those whose bit is set there.
 
-    ``slots`` holds the window's words at placeholders, each after its type and place.
+    ``readings`` has a bit for each reading that gives this window; ``slots``
+    holds the window's words at placeholders.
     """
     shared = None if only is None else table.sparkSession.sparkContext.broadcast(only)
 
@@ -102,21 +119,43 @@ def _windows(table: DataFrame, key: str, width: int, only: np.ndarray | None) ->
             for owner, text in zip(batch["owner"], batch["text"], strict=True):
                 found, words = template(text, codes)
                 hashes = window_hashes(found, width)
-                places = np.arange(len(hashes))
+                wanted = np.ones(hashes.shape, bool)
                 if shared is not None:
                     bits = hashes & ((1 << FILTER_BITS) - 1)
-                    places = np.flatnonzero(shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
-                for place in places.tolist():
-                    slots = [f"{i}:{words[place + i].lower()}" for i, c in enumerate(found[place : place + width].tolist()) if c <= UNIT]
-                    out.append((owner, int(hashes[place]), place, slots))
-            yield pd.DataFrame(out, columns=["owner", "window", "place", "slots"])
+                    wanted = (shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+                for place in np.flatnonzero(wanted.any(axis=0)).tolist():
+                    readings: dict[int, int] = {}
+                    for i, window in enumerate(hashes[:, place].tolist()):
+                        if wanted[i, place]:
+                            readings[window] = readings.get(window, 0) | 1 << i
+                    for window, mask in readings.items():
+                        read = found[mask.bit_length() - 1, place : place + width].tolist()
+                        slots = [words[place + i].lower() for i, code in enumerate(read) if code <= UNIT]
+                        out.append((owner, window, place, mask, slots))
+            yield pd.DataFrame(out, columns=["owner", "window", "place", "readings", "slots"])
 
     source = table.where(F.col("text").isNotNull() & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("owner"), F.col("text").cast("string"))
-    return source.mapInPandas(rows, "owner long, window long, place long, slots array<string>").withColumnRenamed("owner", key)
+    return source.mapInPandas(rows, "owner long, window long, place long, readings int, slots array<string>").withColumnRenamed("owner", key)
+
+
+def _replaced_throughout(hits: list[Row]) -> bool:
+    """Whether each value in the item's slots has one value in the document."""
+    values: dict[str, str] = {}
+    return all(values.setdefault(old, new) == new for hit in hits for old, new in zip(hit.item_slots, hit.slots, strict=True))
 
 
-def _value(slot: Column) -> Column:
-    return F.substring_index(slot, ":", -1)
+def repeated_windows(hits: list[Row], least: float) -> tuple[int, int] | None:
+    """How many of an item's windows one stretch of a document repeats, and where the item starts there.
+
+    None if no reading repeats ``least`` windows with consistent values.
+    """
+    found = []
+    for reading in range(READINGS):
+        read = [hit for hit in hits if hit.readings >> reading & 1]
+        repeated = len({hit.item_place for hit in read})
+        if repeated >= least and _replaced_throughout(read):
+            found.append((repeated, min(hit.place - hit.item_place for hit in read)))
+    return max(found, default=None)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -136,28 +175,24 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_W
     np.bitwise_or.at(sketch, chosen >> 3, (1 << (chosen & 7)).astype(np.uint8))
 
     found = _windows(docs, "doc_id", width, sketch)
-    theirs = items.select("window", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    theirs = items.select("window", "item_id", F.col("place").alias("item_place"), F.col("readings").alias("item_readings"), F.col("slots").alias("item_slots"))
     # Hits of one item lie in line if document place less item place stays within half a window of a common shift.
     shift = F.floor((F.col("place") - F.col("item_place")) / width)
-    hits = found.join(theirs, "window").withColumn("shift", F.explode(F.array(shift, shift + 1)))
-    pairs = F.when(F.size("item_slots") > 0, F.arrays_zip("item_slots", "slots"))
+    hits = found.join(theirs, "window").withColumn("readings", F.col("readings").bitwiseAND(F.col("item_readings"))).where("readings != 0")
     lined_up = (
-        hits.withColumn("pairs", pairs)
+        hits.withColumn("shift", F.explode(F.array(shift, shift + 1)))
         .groupBy("doc_id", "item_id", "shift")
-        .agg(
-            F.count_distinct("item_place").alias("repeated"),
-            F.min(F.col("place") - F.col("item_place")).alias("start"),
-            F.flatten(F.collect_set("pairs")).alias("pairs"),  # bounded by the item's slots and the shifts in a window
-        )
+        .agg(F.collect_set(F.struct("item_place", "place", "readings", "item_slots", "slots")).alias("hits"))  # bounded by the item's windows and the shifts
     )
-    values = F.array_distinct(F.transform("pairs", lambda p: F.struct(_value(p["item_slots"]).alias("item"), _value(p["slots"]).alias("doc"))))
-    consistent = F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["item"])))
-    share = F.col("repeated") / F.col("windows")
+    least = F.col("windows") * similarity - 1e-9
+    judge = F.udf(repeated_windows, "repeated long, start long")
     return (
         lined_up.join(sizes, "item_id")
-        .where((share >= similarity) & consistent)
+        .where(F.size(F.array_distinct("hits.item_place")) >= least)
+        .select("doc_id", "item_id", "windows", judge("hits", least).alias("found"))
+        .where("found is not null")
         .groupBy("doc_id", "item_id")
-        .agg(F.max(share).alias("similarity"), F.min("start").alias("place"))
+        .agg(F.max(F.col("found.repeated") / F.col("windows")).alias("similarity"), F.min("found.start").alias("place"))
     )
 
 

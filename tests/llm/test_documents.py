@@ -187,6 +187,22 @@ def test_leaks_with_other_values_but_not_with_inconsistent_ones(spark):
     assert decontaminate.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, question, texts):
+    """Places in ``texts`` where the question is found."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.benchmark_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    return {r.doc_id: r.place for r in found.collect()}
+
+
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    # Invented questions and copies of them with other names.
+    question = "Weng earns 12 dollars an hour for babysitting. Weng babysat 50 minutes yesterday. Weng spent 4 dollars on lunch. How much did Weng keep?"
+    only_starts = "Weng earns 12 dollars an hour for babysitting. Weng babysat 50 minutes yesterday. Weng spent 4 dollars on lunch. How much is left?"
+    texts = ["Well. " + question.replace("Weng", "Maria"), question.replace("Weng", "Maria", 2), "Maria earns money. How much is it?"]
+    assert leaks(spark, question, texts) == {0: 1}
+    assert leaks(spark, only_starts, [only_starts.replace("Weng", "Maria")]) == {0: 0}
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     draw = random.Random(2)
     words = "the river runs under a stone bridge and people walk along its green bank every evening".split()
