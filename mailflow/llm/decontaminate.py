@@ -12,7 +12,7 @@ replaced by one value throughout.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -138,24 +138,49 @@ def _windows(table: DataFrame, key: str, width: int, only: np.ndarray | None) ->
     return source.mapInPandas(rows, "owner long, window long, place long, readings int, slots array<string>").withColumnRenamed("owner", key)
 
 
-def _replaced_throughout(hits: list[Row]) -> bool:
+def _replaced_throughout(hits: Iterable[Row]) -> bool:
     """Whether each value in the item's slots has one value in the document."""
     values: dict[str, str] = {}
     return all(values.setdefault(old, new) == new for hit in hits for old, new in zip(hit.item_slots, hit.slots, strict=True))
 
 
+def _alignments(hits: list[Row]) -> Iterator[dict[int, Row]]:
+    """Ways to give each window of an item one place in the document: item place to hit.
+
+    In a run of numbers neighbouring windows look alike, so a window may also
+    hit beside its own place. The first way takes the hit in the longest
+    unbroken stretch, which spans words that were inserted; the others keep to
+    one exact shift.
+    """
+    shifts: dict[int, dict[int, Row]] = {}
+    for hit in hits:
+        shifts.setdefault(hit.place - hit.item_place, {})[hit.item_place] = hit
+    longest: dict[int, tuple[int, int, int]] = {}
+    for shift, line in shifts.items():
+        for place in line:
+            if place - 1 in line:
+                continue
+            end = place
+            while end in line:
+                end += 1
+            for i in range(place, end):
+                longest[i] = max(longest.get(i, (0, 0, 0)), (end - place, len(line), -shift))
+    yield {place: shifts[-shift][place] for place, (_, _, shift) in longest.items()}
+    yield from shifts.values()
+
+
 def repeated_windows(hits: list[Row], least: float) -> tuple[int, int] | None:
     """How many of an item's windows one stretch of a document repeats, and where the item starts there.
 
     None if no reading repeats ``least`` windows with consistent values.
     """
-    found = []
+    best = None
     for reading in range(READINGS):
-        read = [hit for hit in hits if hit.readings >> reading & 1]
-        repeated = len({hit.item_place for hit in read})
-        if repeated >= least and _replaced_throughout(read):
-            found.append((repeated, min(hit.place - hit.item_place for hit in read)))
-    return max(found, default=None)
+        for line in _alignments([hit for hit in hits if hit.readings >> reading & 1]):
+            if len(line) >= max(least, best[0] + 1 if best else 1) and _replaced_throughout(line.values()):
+                first = line[min(line)]
+                best = len(line), first.place - first.item_place
+    return best
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, similarity: float = SIMILARITY) -> DataFrame:

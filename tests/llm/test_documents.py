@@ -203,6 +203,14 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
     assert leaks(spark, only_starts, [only_starts.replace("Weng", "Maria")]) == {0: 0}
 
 
+def test_leaks_with_runs_of_numbers(spark):
+    question = "Find the mean of 4, 8, 15, 16, 23, 42 and say how it differs from the median of the same six values when all are doubled."
+    other = question.replace("15", "17").replace("42", "40")
+    longer = question.replace("mean of", "mean value of")
+    assert leaks(spark, question, ["So: " + question, other, longer, "Take 1, 2, 3, 4, 5, 6, 7, 8 and 9."]) == {0: 1, 1: 0, 2: 1}
+    assert leaks(spark, "Find the mean of 4, 8, 15, 16, 23, 42.", ["Find the mean of 5, 8, 15, 16, 23, 42."]) == {0: 0}
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     draw = random.Random(2)
     words = "the river runs under a stone bridge and people walk along its green bank every evening".split()
