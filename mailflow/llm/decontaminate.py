@@ -2,7 +2,7 @@
 
 Text is reduced to a template: numbers, names and units become typed
 placeholders. Whether a capitalised word is a name cannot be told for sure, so
-each text has several readings. Windows of template words are hash-joined
+each text has several readings, one of them its plain words. Windows of template words are hash-joined
 between benchmark and documents, and each reading is compared with its like. A
 document holds a benchmark item if one stretch of it repeats most
 of the item's windows in place, and if each value in the item's slots is
@@ -31,7 +31,7 @@ NUMBER, NAME, UNIT = 1, 2, 3
 """Template codes of the placeholders; the codes of plain words are larger."""
 DIGITS, CAPITAL, FUNCTION, MEASURE = 1 << 33, 1 << 34, 1 << 35, 1 << 36
 """Flags above a word's 33-bit code: a number, written like a name, a function word, a unit."""
-READINGS = 2
+READINGS = 3
 # Units of measurement and money as they stand after a number.
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr ms hz khz mhz ghz w kw mw v kv a pa kpa bar j kj cal kcal "
@@ -74,6 +74,7 @@ def template(text: str, codes: TemplateWords) -> tuple[np.ndarray, list[str]]:
     A word after a number is a unit if it is one of ``UNITS``. Words all in
     capitals are no names. In the first reading a capitalised word is a name
     unless it starts a sentence; in the second, unless it is a function word.
+    The third has no placeholders and finds copies in any letter case.
     """
     words = WORD.findall(text)
     found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
@@ -210,7 +211,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_W
         .agg(F.collect_set(F.struct("item_place", "place", "readings", "item_slots", "slots")).alias("hits"))  # bounded by the item's windows and the shifts
     )
     least = F.col("windows") * similarity - 1e-9
-    judge = F.udf(repeated_windows, "repeated long, start long")
+    judge = F.udf(repeated_windows, "repeated long, start long", useArrow=False)
     return (
         lined_up.join(sizes, "item_id")
         .where(F.size(F.array_distinct("hits.item_place")) >= least)

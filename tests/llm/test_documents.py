@@ -211,6 +211,12 @@ def test_leaks_with_runs_of_numbers(spark):
     assert leaks(spark, "Find the mean of 4, 8, 15, 16, 23, 42.", ["Find the mean of 5, 8, 15, 16, 23, 42."]) == {0: 0}
 
 
+def test_leaks_in_any_letter_case(spark):
+    # An invented question.
+    question = "If Anna and Ben walk 12 km with Carla in 3 hours, how far do Anna and Ben walk with Carla in 5 hours?"
+    assert set(leaks(spark, question, [question.lower(), question.upper(), question.title(), "if anna and ben walk"])) == {0, 1, 2}
+
+
 def test_quality_keeps_prose_and_drops_noise(spark):
     draw = random.Random(2)
     words = "the river runs under a stone bridge and people walk along its green bank every evening".split()
