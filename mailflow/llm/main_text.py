@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -40,24 +41,63 @@ CUT_TAGS = frozenset(
 CUT_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
 # Words in a class or id that name another role than main text.
 CUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|header|masthead|menu|nav\w*|newsletter|notice|"
-    r"pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|header|masthead|menu|nav\w*|newsletter|notice|"
+    r"pager|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
+# Beside such a word these tell what the page has, as in has-sidebar or comments-open, not what the element is.
+STATE_BEFORE = frozenset("has have with without no hide".split())
+STATE_AFTER = frozenset("open closed enabled disabled".split())
+NEVER_NAMED = frozenset("html body main article".split())
+"""Elements that hold the text, whatever their class says about the page."""
 CLOSED_BY = {"p": frozenset("p div article section h1 h2 h3 h4 h5 h6 ul ol table pre blockquote header footer nav aside form".split()), "li": frozenset(["li"])}
 
 
+@lru_cache(maxsize=100_000)
+def names_other_role(names: str, in_main: bool) -> bool:
+    """Whether a class or id names another role than main text. A header inside the main part holds its title."""
+    for name in names.lower().split():
+        words = [word for word in re.split("[_-]+", name) if word]
+        for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+            if CUT_NAMES.fullmatch(word) and before not in STATE_BEFORE and after not in STATE_AFTER and not (in_main and word == "header"):
+                return True
+    return False
+
+
 class Branch:
-    """One element: its style path, whether it is cut by name, and its part of the page's text pieces."""
+    """One element: its style path, whether it is cut, also by its class or id, and its part of the page's text pieces."""
 
-    __slots__ = ("children", "cut", "end", "main", "path", "start", "tag")
+    __slots__ = ("children", "cut", "end", "main", "named", "parent", "path", "start", "tag")
 
     def __init__(self, tag: str, names: str, parent: Branch | None, start: int):
         above = parent.path if parent else ""
         self.tag, self.start, self.end, self.children = tag, start, start, []
         self.path = f"{above}/{tag}.{names}" if names else f"{above}/{tag}"
         self.main = tag in ("article", "main") or bool(parent and parent.main)
-        self.cut = bool(parent and parent.cut)
+        self.parent, self.cut, self.named = parent, False, False
+
+
+def _settle_cuts(pieces: list[str], found: list[Branch]) -> None:
+    """Cut named branches and what lies in cut ones, but no branch for its name if it holds the page's main part.
+
+    That part is ``main``, or else the longest article if it is longer than
+    all text that would stay without it.
+    """
+    holders = [branch for branch in found if branch.tag == "main"]
+    articles = [branch for branch in found if branch.tag == "article"]
+    if not holders and articles:
+        sizes = [len(piece.strip()) for piece in pieces]
+        longest = max(articles, key=lambda branch: sum(sizes[branch.start : branch.end]))
+        size = sum(sizes[longest.start : longest.end])
+        for branch in found:
+            if branch.cut or branch.named:
+                sizes[branch.start : branch.end] = [0] * (branch.end - branch.start)
+        holders = [longest] if size > sum(sizes) else []
+    for branch in holders:
+        while branch.parent:
+            branch = branch.parent
+            branch.named = False
+    for branch in found[1:]:
+        branch.cut |= branch.named or branch.parent.cut
 
 
 def page_branches(html: str) -> tuple[list[str], list[Branch]]:
@@ -91,7 +131,8 @@ def page_branches(html: str) -> tuple[list[str], list[Branch]]:
         branch = Branch(tag, names, stack[-1], len(pieces))
         # A header inside the article holds its title.
         own_header = tag == "header" and not branch.main
-        branch.cut |= tag in CUT_TAGS or own_header or named.get("role", "").lower() in CUT_ROLES or bool(names and CUT_NAMES.search(names))
+        branch.cut = tag in CUT_TAGS or own_header or named.get("role", "").lower() in CUT_ROLES
+        branch.named = bool(names) and tag not in NEVER_NAMED and names_other_role(names, branch.main)
         stack[-1].children.append(tag)
         found.append(branch)
         if tag in RAW_END:
@@ -101,6 +142,7 @@ def page_branches(html: str) -> tuple[list[str], list[Branch]]:
             stack.append(branch)
     for branch in stack:
         branch.end = len(pieces)
+    _settle_cuts(pieces, found)
     return pieces, found
 
 

@@ -35,6 +35,16 @@ def test_main_text_of_odd_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_names_of_layout_do_not_cut_the_article():
+    text = lambda html: main_text.main_text(html, frozenset())
+    assert text("<body class='has-sidebar'><p>Story</p><div class='main-sidebar'>Links</div></body>") == "Story"
+    assert text("<body class='sidebar'><main class='content with-sidebar'>Story</main></body>") == "Story"
+    assert text("<div class='layout no-sidebar'><p>Story</p></div><div class='site-footer'>Us</div>") == "Story"
+    assert text("<div class='sidebar-right'><article class='post comments-open'>Story</article><div id='comments'><article>Me</article></div></div>") == "Story"
+    assert text("<article><header class='entry-header'><h1>Title</h1></header>Story<div class='share-links'>Share</div></article>") == "Title Story"
+    assert text("<p>A story of some length</p><div class='related'><article>Next</article></div>") == "A story of some length"
+
+
 def test_template_branches_are_learned_per_host(spark):
     strip = "<div class='strip'><span>Welcome to our site</span></div>"
     body = lambda i: f"<div class='story'><p>Story number {i} tells of {i * i} things.</p></div>"
