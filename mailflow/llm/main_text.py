@@ -63,6 +63,12 @@ def names_other_role(names: str, in_main: bool) -> bool:
     return False
 
 
+@lru_cache(maxsize=100_000)
+def style_names(tag: str, names: str) -> str:
+    """Classes and ids that an element shares with its like on other pages: none with digits, such as post-17, and none of the whole page."""
+    return "" if tag in ("html", "body") else " ".join(name for name in names.split() if not any(map(str.isdigit, name)))
+
+
 class Branch:
     """One element: its style path, whether it is cut, also by its class or id, and its part of the page's text pieces."""
 
@@ -128,7 +134,7 @@ def page_branches(html: str) -> tuple[list[str], list[Branch]]:
             stack.pop().end = len(pieces)
         named = {m[1].lower(): next(v for v in m.groups()[1:] if v is not None) for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
         names = f"{named.get('class', '')} {named.get('id', '')}".strip()
-        branch = Branch(tag, names, stack[-1], len(pieces))
+        branch = Branch(tag, style_names(tag, names), stack[-1], len(pieces))
         # A header inside the article holds its title.
         own_header = tag == "header" and not branch.main
         branch.cut = tag in CUT_TAGS or own_header or named.get("role", "").lower() in CUT_ROLES

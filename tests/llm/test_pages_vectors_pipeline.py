@@ -55,6 +55,15 @@ def test_template_branches_are_learned_per_host(spark):
     assert found[105].endswith("Story number 1 tells of 1 things.")  # copies of one page are no template
 
 
+def test_template_branches_are_learned_below_names_of_one_page(spark):
+    strip = "<div class='strip' id='top'><span>Welcome to our site</span></div>"
+    story = lambda i: f"<div class='story' id='story'><p>Story number {i} tells of {i * i} things.</p></div>"
+    page = lambda i: f"<body class='postid-{i} about-{'abcdefghijkl'[i]}'><div class='wrap post-{i}' id='post-{i}'>{strip}{story(i)}</div></body>"
+    rows = [(i, f"http://d.example/{i}", page(i)) for i in range(12)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story number {i} tells of {i * i} things." for i in range(12)}
+
+
 def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((900, 16)) + 3 * draw.standard_normal((9, 16))[np.arange(900) % 9]
