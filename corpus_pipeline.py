@@ -27,9 +27,9 @@ def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it. A missing ``lang`` takes the predicted one."""
+    """Drop documents without text or without a letter in it. A missing ``lang`` takes the predicted one, ``und`` if no language could be learned."""
     named = identify_languages(docs, learn_languages(docs), carry=("text", "lang", "source", "n_chars"))
-    known = named.where(F.col("lang_pred") != UNKNOWN)
+    known = named.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}"))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 

@@ -96,6 +96,13 @@ def test_pipeline_keeps_clean_documents(spark, odd_tables):
         assert len(ids) == len(set(ids)) and len(ids) > 0.85 * docs.count(), name
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "A plain text.", None), (2, "\u0416\u0443\u043a", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "'web' source", "length(text) n_chars")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(1, "und"), (2, "und")}
+
+
 def test_pipeline_packs_every_remaining_document(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.select("doc_id").distinct().count() > 150
