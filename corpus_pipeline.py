@@ -34,8 +34,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id. Rows with equal ids stay or go together."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Of near-duplicate documents, keep the one with the smallest id, and one row of it if it was loaded several times."""
+    kept = _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    return kept.withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"]).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -103,6 +103,14 @@ def test_unlabelled_documents_stay(spark):
     assert {(r.doc_id, r.lang) for r in kept} == {(1, "und"), (2, "und")}
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    text = "The river runs under a stone bridge and people walk along its green bank every evening."
+    rows = [(1, text), (2, text), (3, "Something else stands here, about ships and the sea."), (3, "Another text of the same number, on bread and salt.")]
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string").selectExpr("*", "'en' lang", "'web' source", "length(text) n_chars")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([rows[0], *rows[2:]])
+
+
 def test_pipeline_packs_every_remaining_document(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.select("doc_id").distinct().count() > 150
