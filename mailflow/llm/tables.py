@@ -6,12 +6,26 @@ import os
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailflow.session import shared_dir
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+NO_ID = -(2**63)
+"""Stands for a null id inside tasks, where a null would turn all ids of a batch into rounded decimals."""
+
+
+def task_id(name: str) -> Column:
+    """An id column as a batch function should get it: a long, with ``NO_ID`` for null."""
+    return F.coalesce(F.col(name).cast("long"), F.lit(NO_ID)).alias(name)
+
+
+def table_id(name: str) -> Column:
+    """An id column that went through ``task_id``, with its nulls back."""
+    return F.nullif(F.col(name), F.lit(NO_ID)).alias(name)
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
