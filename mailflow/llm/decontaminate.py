@@ -93,23 +93,22 @@ def template(text: str, codes: TemplateWords) -> tuple[np.ndarray, list[str]]:
 
 
 def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of every ``width`` neighbouring codes of each reading; one for a shorter text."""
-    size = codes.shape[1]
-    width = min(width, size)
-    if width == 0:
-        return np.zeros((len(codes), 0), np.int64)
-    total = np.zeros((len(codes), size - width + 1), np.uint64)
+    """A 64-bit hash of every ``width`` neighbouring codes of each reading; none for a shorter text."""
+    places = max(0, codes.shape[1] - width + 1)
+    total = np.full((len(codes), places), width, np.uint64)
     for i in range(width):
-        total = (total ^ codes[:, i : size - width + 1 + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total = (total ^ codes[:, i : places + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
     return total.view(np.int64)
 
 
-def _windows(table: DataFrame, key: str, width: int, only: np.ndarray | None) -> DataFrame:
-    """``key, window, place, readings, slots`` of every window; with ``only``, of those whose bit is set there.
+def _windows(table: DataFrame, key: str, widths: list[int], only: np.ndarray | None) -> DataFrame:
+    """``key, window, width, place, readings, slots`` of every window; with ``only``, of those whose bit is set there.
 
-    ``readings`` has a bit for each reading that gives this window; ``slots``
-    holds the window's words at placeholders.
+    Without ``only``, a text is cut into windows of the greatest width that it
+    fills; with it, into windows of all ``widths``. ``readings`` has a bit for
+    each reading that gives this window; ``slots`` holds the window's words at
+    placeholders.
     """
     shared = None if only is None else table.sparkSession.sparkContext.broadcast(only)
 
@@ -119,24 +118,28 @@ def _windows(table: DataFrame, key: str, width: int, only: np.ndarray | None) ->
             out = []
             for owner, text in zip(batch["owner"], batch["text"], strict=True):
                 found, words = template(text, codes)
-                hashes = window_hashes(found, width)
-                wanted = np.ones(hashes.shape, bool)
-                if shared is not None:
-                    bits = hashes & ((1 << FILTER_BITS) - 1)
-                    wanted = (shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
-                for place in np.flatnonzero(wanted.any(axis=0)).tolist():
-                    readings: dict[int, int] = {}
-                    for i, window in enumerate(hashes[:, place].tolist()):
-                        if wanted[i, place]:
-                            readings[window] = readings.get(window, 0) | 1 << i
-                    for window, mask in readings.items():
-                        read = found[mask.bit_length() - 1, place : place + width].tolist()
-                        slots = [words[place + i].lower() for i, code in enumerate(read) if code <= UNIT]
-                        out.append((owner, window, place, mask, slots))
-            yield pd.DataFrame(out, columns=["owner", "window", "place", "readings", "slots"])
+                for width in widths if shared is not None else [w for w in widths if w <= len(words)][-1:]:
+                    hashes = window_hashes(found, width)
+                    wanted = np.ones(hashes.shape, bool)
+                    if shared is not None:
+                        bits = hashes & ((1 << FILTER_BITS) - 1)
+                        wanted = (shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+                    for place in np.flatnonzero(wanted.any(axis=0)).tolist():
+                        readings: dict[int, int] = {}
+                        for i, window in enumerate(hashes[:, place].tolist()):
+                            # A short window that is nearly all placeholders would match any text.
+                            plain = width == widths[-1] or i == READINGS - 1 or (found[i, place : place + width] > UNIT).sum() >= 2
+                            if wanted[i, place] and plain:
+                                readings[window] = readings.get(window, 0) | 1 << i
+                        for window, mask in readings.items():
+                            read = found[mask.bit_length() - 1, place : place + width].tolist()
+                            slots = [words[place + i].lower() for i, code in enumerate(read) if code <= UNIT]
+                            out.append((owner, window, width, place, mask, slots))
+            yield pd.DataFrame(out, columns=["owner", "window", "width", "place", "readings", "slots"])
 
     source = table.where(F.col("text").isNotNull() & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("owner"), F.col("text").cast("string"))
-    return source.mapInPandas(rows, "owner long, window long, place long, readings int, slots array<string>").withColumnRenamed("owner", key)
+    found = source.mapInPandas(rows, "owner long, window long, width int, place long, readings int, slots array<string>")
+    return found.withColumnRenamed("owner", key)
 
 
 def _replaced_throughout(hits: Iterable[Row]) -> bool:
@@ -190,17 +193,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_W
     ``similarity`` is the share of the item's windows that the document
     repeats at one shift, give or take a few inserted words; ``place`` is the
     template word where the item starts. Null and empty texts hold and match
-    nothing. An item shorter than a window is one window. Repeated rows count
+    nothing. An item of fewer words than a window is one window of its own
+    length, and is found wherever a document has it. Repeated rows count
     once. Without benchmark rows nothing is found.
     """
-    items = _windows(benchmark, "item_id", width, None).distinct()
+    items = _windows(benchmark, "item_id", list(range(1, width + 1)), None).distinct()
+    widths = sorted({width} | {row.width for row in items.select("width").distinct().collect()})  # at most ``width`` numbers
     sizes = items.groupBy("item_id").agg(F.count_distinct("place").alias("windows"))
     bits = F.col("window").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)).cast("int")
     sketch = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     chosen = items.select(bits.alias("bit")).distinct().toPandas()["bit"].to_numpy(np.int64)  # at most 2^22 numbers
     np.bitwise_or.at(sketch, chosen >> 3, (1 << (chosen & 7)).astype(np.uint8))
 
-    found = _windows(docs, "doc_id", width, sketch)
+    found = _windows(docs, "doc_id", widths, sketch).drop("width")
     theirs = items.select("window", "item_id", F.col("place").alias("item_place"), F.col("readings").alias("item_readings"), F.col("slots").alias("item_slots"))
     # Hits of one item lie in line if document place less item place stays within half a window of a common shift.
     shift = F.floor((F.col("place") - F.col("item_place")) / width)

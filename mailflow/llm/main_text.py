@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm.tables import read_table, slices
+from mailflow.llm.tables import read_table, slices, table_id, task_id
 
 LEAST_IMPORTANCE = 0.3
 """Branches whose layout and content entropy, each from 0 to 1, stay below this are cut."""
@@ -202,7 +202,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     judged with the others of its kind. Repeated rows get equal results.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    source = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
+    source = pages.select(task_id("page_id"), F.col("url").cast("string"), F.col("html").cast("string"), host.alias("host"))
     template = unimportant_branches(source.select("host", "html"))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,7 +215,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parts = template.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = source.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int"))
     found = salted.join(parts.hint("shuffle_hash"), ["host", "salt"], "left").select("page_id", "url", "html", "branches")
-    return found.mapInPandas(rows, "page_id long, url string, text string").withColumn("n_chars", F.char_length("text").cast("long"))
+    return found.mapInPandas(rows, "page_id long, url string, text string").withColumn("page_id", table_id("page_id")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

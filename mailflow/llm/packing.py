@@ -11,7 +11,7 @@ are the context sizes, all powers of two, and nothing is padded.
 from __future__ import annotations
 
 import base64
-import os
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
@@ -22,13 +22,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm.tables import read_table, slices, tokenizer_file
+from mailflow.llm.tables import read_table, slices, table_id, task_id, tokenizer_file
 
 CONTEXT_SIZES = (256, 512, 1024, 2048)
 STEP_TOKENS = 65_536
 """Tokens of one step group; its sequences all have one context size."""
 END_OF_DOCUMENT = 1
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TEXT_END = "<|endoftext|>"
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]{5000,}")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -36,11 +38,31 @@ PIECE_SCHEMA = (
 )
 
 
-def load_encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE from a rank file's content, without special tokens."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+class Encoder:
+    """Byte-level BPE from a rank file's content. The end-of-text marker is one token wherever it stands."""
+
+    def __init__(self, ranks: bytes):
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        marker = {TEXT_END: merges.pop(TEXT_END.encode(), len(merges))}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=marker)
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=merges, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The token ids of ``text``.
+
+        Splitting a very long run of white space would take one nested call
+        for each character, so such runs are encoded on their own: all of it
+        at the end of a text, else all but the last character, which belongs
+        to the next word.
+        """
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            last = run.end() == len(text) or text.startswith(TEXT_END, run.end())
+            end = run.end() - (not last)
+            ids += self.words.encode(text[done : run.start()], allowed_special="all") + self.whole.encode(text[run.start() : end])
+            done = end
+        return ids + self.words.encode(text[done:], allowed_special="all")
 
 
 class Packer:
@@ -56,7 +78,7 @@ class Packer:
         self.open_steps: dict[int, tuple[int, int]] = {}
         self.rows: list[tuple] = []
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+    def add(self, doc_id: int, ids: np.ndarray) -> None:
         """Route one document: whole largest windows at once, the rest to its context size."""
         largest, start = self.sizes[-1], 0
         while len(ids) - start >= largest:
@@ -127,8 +149,7 @@ class Packer:
     def packed(self) -> pd.DataFrame:
         names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
         rows, self.rows = self.rows, []
-        frame = pd.DataFrame(rows, columns=names)
-        return frame.astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=names)
 
 
 def pack_documents(docs: DataFrame, rank_file: str, sizes: tuple[int, ...] = CONTEXT_SIZES) -> DataFrame:
@@ -147,19 +168,20 @@ def pack_documents(docs: DataFrame, rank_file: str, sizes: tuple[int, ...] = CON
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoder = load_encoder(ranks.value)
+        encoder = Encoder(ranks.value)
         packer = Packer(TaskContext.get().partitionId(), sizes)
         for batch in slices(batches, "text", 4_000_000):
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"].array, strict=True):
-                ids = encoder.encode_ordinary(text) if isinstance(text, str) else []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                ids = encoder.encode(text) if isinstance(text, str) else []
                 ids.append(END_OF_DOCUMENT)
-                packer.add(None if pd.isna(doc_id) else int(doc_id), np.array(ids, dtype="<u4"))
+                packer.add(int(doc_id), np.array(ids, dtype="<u4"))
             packer.pack(keep=64 * packer.sizes[-1])
             yield packer.packed()
         packer.finish()
         yield packer.packed()
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(rows, PIECE_SCHEMA)
+    packed = docs.select(task_id("doc_id"), F.col("text").cast("string")).mapInPandas(rows, PIECE_SCHEMA)
+    return packed.withColumn("doc_id", table_id("doc_id"))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

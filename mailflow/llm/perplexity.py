@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm.tables import read_table, slices, stored
+from mailflow.llm.tables import read_table, slices, stored, table_id, task_id
 
 ORDER = 2
 HIGH_QUANTILE = 0.999
@@ -31,8 +31,6 @@ CALIBRATION = 5
 MARKS = ".,;:!?()\""
 """Marks that are words of their own; any other stays part of its word."""
 START, END = "<s>", "</s>"
-NO_ID = -(2**63)
-"""Stands for a null id inside tasks, where a null would turn all ids into floating-point numbers."""
 
 
 def words_of(text: str) -> list[str]:
@@ -150,7 +148,7 @@ def perplexities(docs: DataFrame, weights: DataFrame, languages: list[str], orde
 
     own = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
     every = F.array(*map(F.lit, range(max(1, len(languages)))))
-    asked = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.explode(F.when(own >= 0, F.array(own)).otherwise(every)).alias("model"), "text")
+    asked = docs.select(task_id("doc_id"), F.explode(F.when(own >= 0, F.array(own)).otherwise(every)).alias("model"), "text")
     grams = asked.mapInPandas(count, "doc_id long, model int, gram long, n int, words int")
     scores = grams.join(weights, "gram", "left").groupBy("doc_id", "model").agg(
         F.sum(F.col("n") * F.col("weight")).alias("score"), F.sum("words").alias("words")
@@ -158,7 +156,7 @@ def perplexities(docs: DataFrame, weights: DataFrame, languages: list[str], orde
     perplexity = F.when(F.col("words") > 0, F.exp(-F.col("score") / F.col("words")))
     best = scores.groupBy("doc_id").agg(F.min_by("model", perplexity).alias("model"), F.min(perplexity).alias("perplexity"), F.max("words").alias("words"))
     names = F.array(*map(F.lit, languages)).cast("array<string>")
-    return best.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.get(names, "model").alias("lang"), "perplexity", "words")
+    return best.select(table_id("doc_id"), F.get(names, "model").alias("lang"), "perplexity", "words")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, order: int = ORDER) -> DataFrame:

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm.tables import read_table
+from mailflow.llm.tables import read_table, table_id, task_id
 
 LENGTH = 100
 SAMPLE_LENGTH = 48
@@ -252,7 +252,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool
     """
     carried = {name: f"carry{i}" for i, name in enumerate(carry)}
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *[F.col(n).alias(c) for n, c in carried.items()])
+    texts = docs.select(task_id("doc_id"), F.col("text").cast("binary").alias("text"), *[F.col(n).alias(c) for n, c in carried.items()])
     packed = F.shiftleft("start", 18) + F.shiftleft("strings", 2) + F.col("kind")
     found = repeated_runs(sample_runs(source, length)).select("doc_id", packed.alias("run"), "sample")
     # Both lists are in the same order, and bounded by the document's length.
@@ -276,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     schema += "".join(f", {c} {docs.schema[n].dataType.simpleString()}" for n, c in carried.items())
     result = joined.join(later.hint("shuffle_hash"), "doc_id", "left").mapInPandas(cut, schema)
-    return result.withColumnsRenamed({c: n for n, c in carried.items()})
+    return result.withColumn("doc_id", table_id("doc_id")).withColumnsRenamed({c: n for n, c in carried.items()})
 
 
 def _cut(text: bytes, runs: np.ndarray | None, starts: np.ndarray | None, length: int, whole_characters: bool) -> tuple:

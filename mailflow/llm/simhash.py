@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm.tables import read_table
+from mailflow.llm.tables import read_table, table_id, task_id
 from mailflow.operators.components import connected_components
 from mailflow.session import materialize
 
@@ -62,8 +62,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = [text_fingerprint(text, shingle_words) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, dtype=np.int64)})
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return source.mapInPandas(rows, "doc_id long, fingerprint long")
+    source = docs.select(task_id("doc_id"), F.col("text").cast("binary").alias("text"))
+    return source.mapInPandas(rows, "doc_id long, fingerprint long").select(table_id("doc_id"), "fingerprint")
 
 
 def bit_groups(prints: DataFrame, parts: int, together: np.ndarray) -> list[list[int]]:

@@ -71,12 +71,6 @@ def _letter_cells(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(words)), lengths), np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
 
 
-def _letter_counts(words: np.ndarray, alphabet: np.ndarray) -> np.ndarray:
-    rows, codes = _letter_cells(words)
-    cells = rows * len(alphabet) + np.searchsorted(alphabet, codes)
-    return np.bincount(cells, minlength=len(words) * len(alphabet)).reshape(len(words), -1).astype(np.float64)
-
-
 def block_rows(words: DataFrame, classes: list[str]) -> DataFrame:
     """Every word once at home in its block, and as a guest in the blocks that one edit leads to.
 
@@ -121,85 +115,105 @@ def split_crowded(rows: DataFrame, most: int = CROWDED) -> DataFrame:
     return spread.select("block", "piece", (F.col("guest") | (F.col("own") != F.col("piece"))).alias("guest"), "word", "n")
 
 
-def one_edit(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Whether words at equal places, which must differ, are one inserted, deleted or replaced letter apart."""
-    if len(left) == 0:
-        return np.zeros(0, dtype=bool)
-    width = max(len(w) for side in (left, right) for w in side)
-    sizes = [np.fromiter((len(w) for w in side), np.int64, len(side)) for side in (left, right)]
-    shared = np.zeros(len(left), dtype=np.int64)
-    for turn in (1, -1):  # equal letters from the front, then from the back; padding differs on the two sides
-        grids = []
-        for side, pad in ((left, "\0"), (right, "\1")):
-            text = "".join(w[::turn].ljust(width, pad) for w in side)
-            grids.append(np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(side), width))
-        shared += np.minimum.accumulate(grids[0] == grids[1], axis=1).sum(axis=1)
-    longer = np.maximum(*sizes)
-    return (np.abs(sizes[0] - sizes[1]) <= 1) & (shared >= longer - 1)
-
-
-def _near_pairs(some: np.ndarray, others: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the words of ``some`` and ``others`` that are one edit apart; each pair once if both are the ``same``."""
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    if len(some) and len(others):
-        alphabet = np.unique(np.concatenate([_letter_cells(some)[1], _letter_cells(others)[1]]))
-        b = _letter_counts(others, alphabet)
-        norms = (b * b).sum(axis=1)
-        step = max(1, CELLS_AT_ONCE // len(others))
-        for start in range(0, len(some), step):
-            a = _letter_counts(some[start : start + step], alphabet)
-            far = norms - 2 * (a @ b.T) + (a * a).sum(axis=1)[:, None]
-            i, j = np.nonzero(far <= 2)
-            i += start
-            if same:
-                i, j = i[i < j], j[i < j]
-            for at in range(0, len(i), 200_000):
-                x, y = i[at : at + 200_000], j[at : at + 200_000]
-                near = one_edit(some[x], others[y])
-                left.append(x[near])
-                right.append(y[near])
-    return np.concatenate(left), np.concatenate(right)
-
-
-def _summed(words: np.ndarray, n: np.ndarray, near: np.ndarray, near_n: np.ndarray) -> pd.DataFrame:
-    """One row per word: how many near words, and the most used of them (the smallest of several)."""
-    pairs = pd.DataFrame({"word": words, "n": n, "near_n": near_n, "near": near})
-    pairs = pairs.sort_values(["word", "near_n", "near"], ascending=[True, False, True])
-    first = pairs.drop_duplicates("word")
-    return first.assign(n_near=pairs.groupby("word", sort=False).size().to_numpy())[["word", "n", "n_near", "near_n", "near"]]
-
-
-def near_words(rows: DataFrame) -> DataFrame:
+class Words:
+    """Words of one block: their letters from the front and from the back, and their letter counts.
+
+    Letters are Latin-1 bytes. The words are in code-point order, and each has
+    ``width`` letters or one less.
+    """
+
+    def __init__(self, words: np.ndarray, n: np.ndarray, width: int, columns: np.ndarray):
+        self.words, self.n = words, n
+        padded = "".join([w.ljust(width, "\0") for w in words]).encode("latin-1")
+        self.front = np.frombuffer(padded, np.uint8).reshape(-1, width)
+        self.back = self.front[:, ::-1].copy()
+        shorter = self.front[:, -1] == 0
+        self.back[shorter] = np.roll(self.back[shorter], -1, axis=1)
+        letters = columns.max() + 1
+        cells = np.arange(len(words))[:, None] * letters + columns[self.front]
+        counts = np.bincount(cells.ravel(), minlength=len(words) * letters).reshape(-1, letters)[:, 1:].astype(np.float64)
+        norms, ones = (counts * counts).sum(axis=1, keepdims=True), np.ones((len(words), 1))
+        # The product of one side's ``far`` and another's ``near`` is their squared distance.
+        self.far, self.near = np.hstack([-2 * counts, norms, ones]), np.hstack([counts, ones, norms])
+
+
+def one_edit(some: Words, others: Words, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether the different words at places ``i`` and ``j`` are one letter inserted, deleted or replaced apart.
+
+    The longer of them is as long as the block's width, so all but one of its
+    letters must agree from the front or from the back.
+    """
+    shared = np.zeros(len(i), dtype=np.int64)
+    for a, b in ((some.front, others.front), (some.back, others.back)):
+        shared += np.logical_and.accumulate(a[i] == b[j], axis=1).sum(axis=1)
+    return shared >= some.front.shape[1] - 1
+
+
+def near_pairs(some: Words, others: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``some`` and ``others`` of words one edit apart; each pair once if both are the same words."""
+    left, right = [], []
+    step = max(1, CELLS_AT_ONCE // len(others.words))
+    for start in range(0, len(some.words), step):
+        i, j = np.nonzero(some.far[start : start + step] @ others.near.T <= 2)
+        i += start
+        if some is others:
+            i, j = i[i < j], j[i < j]
+        for at in range(0, len(i), 100_000):
+            x, y = i[at : at + 100_000], j[at : at + 100_000]
+            near = one_edit(some, others, x, y)
+            left.append(x[near])
+            right.append(y[near])
+    empty = [np.zeros(0, np.int64)]
+    return np.concatenate(left or empty), np.concatenate(right or empty)
+
+
+def _summed(some: Words, others: Words, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One row per word of ``some``: how many near words, and the most used of them (the smallest of several)."""
+    order = np.lexsort((j, -others.n[j], i))
+    i, j = i[order], j[order]
+    first = np.flatnonzero(np.diff(i, prepend=-1))
+    x, y = i[first], j[first]
+    counts = np.diff(np.append(first, len(i)))
+    return some.words[x], some.n[x], counts, others.n[y], others.words[y]
+
+
+def near_words(rows: DataFrame, classes: list[str]) -> DataFrame:
     """Per word and block with a near word: the number of near words and the most used one.
 
     The rows of a block arrive together, words at home first. Only those are
     held, and later rows are compared with them as they come.
     """
+    columns = np.zeros(256, dtype=np.int64)
+    alphabet = "".join(classes)
+    columns[[ord(letter) for letter in alphabet]] = np.arange(1, len(alphabet) + 1)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, held, held_n = None, np.zeros(0, object), np.zeros(0, np.int64)
+        block: tuple[bytes, int] | None = None
+        width, held = 0, []
         for batch in slices(batches, "word"):
             if len(batch) == 0:
                 continue
-            keys = list(zip(batch["block"], batch["piece"], strict=True))
-            guest = batch["guest"].to_numpy(bool)
-            words, n = batch["word"].to_numpy(object), batch["n"].to_numpy(np.int64)
-            cuts = [i for i in range(1, len(keys)) if keys[i] != keys[i - 1] or guest[i] != guest[i - 1]]
+            blocks, pieces, guest, words, n = (batch[c].to_numpy() for c in ("block", "piece", "guest", "word", "n"))
+            cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (pieces[1:] != pieces[:-1]) | (guest[1:] != guest[:-1])) + 1
             found = []
-            for start, end in zip([0, *cuts], [*cuts, len(keys)], strict=True):
-                if keys[start] != block:
-                    block, held, held_n = keys[start], np.zeros(0, object), np.zeros(0, np.int64)
-                new, new_n = words[start:end], n[start:end]
-                sides = [(held, held_n, False)] if guest[start] else [(held, held_n, False), (new, new_n, True)]
-                for others, others_n, same in sides:
-                    i, j = _near_pairs(new, others, same)
-                    found.append((new[i], new_n[i], others[j], others_n[j]))
-                    found.append((others[j], others_n[j], new[i], new_n[i]))
+            for start, end in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+                if (blocks[start], pieces[start]) != block:
+                    block, held = (blocks[start], pieces[start]), []
+                    width = int(np.frombuffer(blocks[start], ">i4").sum())
+                if guest[start] and not held:
+                    continue
+                new = Words(words[start:end], n[start:end], width, columns)
                 if not guest[start]:
-                    held, held_n = np.concatenate([held, new]), np.concatenate([held_n, new_n])
-            yield _summed(*(np.concatenate(part) for part in zip(*found, strict=True)))
-
-    together = rows.repartition("block", "piece").sortWithinPartitions("block", "piece", "guest")
+                    held.append(new)
+                for others in held:
+                    i, j = near_pairs(new, others)
+                    if len(i):
+                        found += [_summed(new, others, i, j), _summed(others, new, j, i)]
+            if found:
+                columns_found = (np.concatenate(part) for part in zip(*found, strict=True))
+                yield pd.DataFrame(dict(zip(("word", "n", "n_near", "near_n", "near"), columns_found, strict=True)))
+
+    together = rows.repartition("block", "piece").sortWithinPartitions("block", "piece", "guest", "word")
     return together.mapInPandas(compare, NEAR_SCHEMA)
 
 
@@ -232,10 +246,11 @@ def spelling_variants(docs: DataFrame, least_letters: int = LEAST_LETTERS, least
     and an empty table gives an empty result.
     """
     words = materialize(word_counts(docs, least_letters, least_uses))
-    rows = split_crowded(materialize(block_rows(words, letter_classes(words))))
+    classes = letter_classes(words)
+    rows = split_crowded(materialize(block_rows(words, classes)))
     alone = words.select("word", "n", F.lit(0).cast("long").alias("n_near"), F.lit(None).cast("long").alias("near_n"), F.lit(None).cast("string").alias("near"))
     best = F.min(F.when(F.col("near").isNotNull(), F.struct((-F.col("near_n")).alias("less"), "near")))
-    summed = near_words(rows).unionByName(alone).groupBy("word").agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), best.alias("best"))
+    summed = near_words(rows, classes).unionByName(alone).groupBy("word").agg(F.max("n").alias("n"), F.sum("n_near").alias("n_near"), best.alias("best"))
     kept = -F.col("best.less") >= 2 * F.col("n")
     forms = materialize(summed.select("word", F.when(kept, F.col("best.near")).alias("form"), "n", "n_near", F.when(kept, -F.col("best.less")).alias("form_n")))
     return forms.join(follow_forms(forms), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -280,3 +280,30 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert language.identify_languages(none, language.learn_languages(none)).count() == 0
     assert licenses.license_notices(none).count() == 0
     assert perplexity.judge_quality(none, none).count() == 0
+
+
+def test_short_benchmark_items_are_found_inside_longer_texts(spark):
+    docs = spark.createDataFrame(
+        [(1, "Ask them this: what is 12 + 7? Then go on."), (2, "Ask them this: what is 3 + 9? Then go on."), (3, "What is it?"), (4, "Paris"), (5, "We met in Berlin.")],
+        "doc_id long, text string",
+    )
+    items = spark.createDataFrame([(1, "What is 12 + 7?"), (2, "Berlin")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (5, 2)}
+
+
+def test_large_ids_stay_whole_beside_a_null_id(spark):
+    large = 2**60 + 1
+    docs = spark.createDataFrame([(large, "one text"), (None, "another text"), (large + 1, None)], "doc_id long, text string").coalesce(1)
+    expected = {large, None, large + 1}
+    assert {r.doc_id for r in repeats.remove_repeats(docs).collect()} == expected
+    assert {r.doc_id for r in simhash.near_duplicate_groups(docs).collect()} == expected
+    assert {r.doc_id for r in packing.pack_documents(docs, tokenizer_file(packing.RANK_FILE)).collect()} == expected
+
+
+def test_encoder_takes_long_white_space_and_text_end_markers():
+    with open(tokenizer_file(packing.RANK_FILE), "rb") as file:
+        encoder = packing.Encoder(file.read())
+    plain = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for text in (" " * 1_000_000 + "a", "a" + "\n" * 9_000 + "b", "x" + " " * 9_000, " " * 9_000 + "<|endoftext|> b", "a<|endoftext|>  b<|endof"):
+        assert encoder.encode(text) == plain.encode(text, add_special_tokens=False).ids
