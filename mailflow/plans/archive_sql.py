@@ -557,3 +557,14 @@ JOIN (SELECT batch_date, max(newest) OVER (ORDER BY batch_date ROWS BETWEEN UNBO
 GROUP BY w.batch_date, in_force""",
     ON_TIME,
 )
+
+STREAM_OVERDUE_REPLIES = _with_feed("""
+SELECT o.source_path, o.sender, o.recipients[1] AS recipient, o.subject, o.landed_at AS arrived_at,
+  o.landed_at + INTERVAL 24 HOUR AS due_at
+FROM labelled o
+WHERE o.is_original AND len(o.recipients) = 1 AND o.subject <> ''
+  AND o.landed_at + INTERVAL 24 HOUR < (SELECT max(arrived_at) FROM mail_feed)
+  AND NOT EXISTS (
+    SELECT 1 FROM labelled r
+    WHERE NOT r.is_original AND r.subject = o.subject AND r.sender = o.recipients[1] AND list_contains(r.recipients, o.sender)
+      AND r.landed_at BETWEEN o.landed_at - INTERVAL 24 HOUR AND o.landed_at + INTERVAL 24 HOUR)""")

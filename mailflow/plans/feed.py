@@ -1,29 +1,21 @@
 """Jobs over the live feed (``mail_feed``).
 
-The ``stream_*`` jobs whose result does not depend on how deliveries are
-grouped into micro-batches run the live Structured Streaming queries of
-:mod:`mailflow.streaming.jobs` over the feed as a bounded run (``availableNow``)
-and return the tables those queries wrote.  Their working folders lie below
-the session's shared checkpoint folder.
-
-Lateness is defined per delivery: a message is late when its send time is
-more than ``delay_s`` behind the newest send time among the accepted
-messages delivered before it.  :func:`late_messages`, :func:`stream_reply_pairs`
-and :func:`stream_fastest_responses` replay the feed under that rule with
-batch operators, which gives the final result of the live reply stream when
-every delivery is its own micro-batch.
+Each job runs the live Structured Streaming queries of
+:mod:`mailflow.streaming` over the feed as a bounded run (``availableNow``)
+and returns the tables those queries wrote. Their working folders lie below
+the session's shared checkpoint folder. No result but that of
+:func:`ingestion_time_reply_pairs` depends on how deliveries are grouped into
+micro-batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from mailflow.operators import ingest, replies, traffic
-from mailflow.operators.running import running_aggregates
+from mailflow.operators import ingest, replies
 from mailflow.plans.tables import feed, table_path
-from mailflow.session import materialize, shared_dir
-from mailflow.streaming import jobs
+from mailflow.session import shared_dir
+from mailflow.streaming import jobs, lateness, overdue
 from mailflow.streaming.feed import (
     MESSAGES_TABLE_SCHEMA,
     REJECTS_TABLE_SCHEMA,
@@ -32,6 +24,7 @@ from mailflow.streaming.feed import (
 )
 
 DELAY_S = 60
+WAIT_H = 24
 
 STREAM_MESSAGE_COLUMNS = (*ingest.MESSAGE_COLUMNS, "arrived_at")
 
@@ -46,6 +39,7 @@ def _ingest_run(spark: SparkSession, tables_dir: str, purpose: str) -> str:
         f"{run}/rejects",
         f"{run}/checkpoints/ingest",
         available_now=True,
+        clock_table=f"{run}/clock",
     )
     query.awaitTermination()
     return run
@@ -75,18 +69,9 @@ def _live_counts(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...]) -
     return run, updates
 
 
-_COUNT_SCHEMAS = {
-    "daily": "recipient string, day string, message_count bigint, batch_id bigint",
-    "direct": "recipient string, message_count bigint, batch_id bigint",
-    "broadcast": "sender string, message_count bigint, batch_id bigint",
-}
-
-
 def _stream_counts(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    _, updates = _live_counts(spark, tables_dir, (kind,))
-    log = spark.read.schema(_COUNT_SCHEMAS[kind]).parquet(updates[kind])
-    keys = list(jobs.COUNT_KEYS[kind])
-    return log.groupBy(*keys).agg(F.max("message_count").alias("message_count"))
+    run, _ = _live_counts(spark, tables_dir, (kind,))
+    return jobs.current_counts(spark, f"{run}/checkpoints/{kind}")
 
 
 def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +95,7 @@ def stream_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.count_update_lines(spark, updates)
 
 
-# --- per-delivery replay ----------------------------------------------------
+# --- lateness, replies and alerts ---------------------------------------------
 
 
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,105 +104,79 @@ def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.accepted(firsts).select(*ingest.MESSAGE_COLUMNS, "arrived_at", "feed_seq")
 
 
-def with_watermarks(messages: DataFrame, delay_s: int = DELAY_S) -> DataFrame:
-    """Add each message's watermark: the newest earlier send time minus ``delay_s``.
-
-    "Earlier" is delivery order (``arrived_at``, then ``feed_seq``).  The
-    running maximum is computed per slice of the feed and folded over earlier
-    slices, so no single task sees the whole feed.
-    """
-    ran = running_aggregates(
-        messages,
-        keys=[],
-        order=[F.col("arrived_at"), F.col("feed_seq")],
-        aggregates=[("newest_before", "max", F.col("created_at"))],
-        include_current=False,
-    )
-    watermark = F.timestamp_millis(F.unix_millis(F.col("newest_before")) - F.lit(1000 * delay_s))
-    return ran.withColumn("watermark", watermark).drop("newest_before")
+def _lateness_run(spark: SparkSession, tables_dir: str, purpose: str, delay_s: int) -> str:
+    """Run the live ingest and lateness queries over the whole feed once; return their working folder."""
+    run = _ingest_run(spark, tables_dir, purpose)
+    lateness.start_lateness(
+        spark, f"{run}/messages", f"{run}/marked", f"{run}/report", f"{run}/checkpoints/lateness", delay_s, available_now=True
+    ).awaitTermination()
+    return run
 
 
 def late_messages(spark: SparkSession, tables_dir: str, delay_s: int = DELAY_S) -> DataFrame:
     """Feed messages sent before the watermark in force when they arrived."""
-    marked = with_watermarks(feed_messages(spark, tables_dir), delay_s)
-    return marked.where(F.col("created_at") < F.col("watermark")).select(
-        "source_path", "feed_seq", "created_at", "watermark"
-    )
+    run = _lateness_run(spark, tables_dir, "late-messages", delay_s)
+    return lateness.read_marked(spark, f"{run}/marked").where("is_late").select("source_path", "feed_seq", "created_at", "watermark")
 
 
 def stream_watermark_drops(spark: SparkSession, tables_dir: str, delay_s: int = DELAY_S) -> DataFrame:
-    """Per arrival day, the messages lost to lateness if each day is one micro-batch, and if each message is.
-
-    A batch's watermark is the newest send time of all earlier batches minus
-    ``delay_s``.  ``dropped`` counts the messages behind it, ``late`` those of
-    :func:`late_messages`.
-    """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / 86400).cast("int"))
-    marked = with_watermarks(feed_messages(spark, tables_dir), delay_s)
-    marked = materialize(marked.select(day.alias("batch_date"), "created_at", (F.col("created_at") < F.col("watermark")).alias("late")))
-    batches = marked.groupBy("batch_date").agg(F.max("created_at").alias("newest"))
-    # One row per day.
-    earlier = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
-    in_force = F.timestamp_millis(F.unix_millis(F.max("newest").over(earlier)) - F.lit(1000 * delay_s))
-    return (
-        marked.join(batches.select("batch_date", in_force.alias("watermark")), "batch_date")
-        .groupBy("batch_date", "watermark")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("created_at") < F.col("watermark")).alias("dropped"),
-            F.count_if("late").alias("late"),
-        )
-        .select("batch_date", "messages", "dropped", "late", "watermark")
-    )
+    """Per arrival day, the messages lost to lateness if each day is one micro-batch, and if each message is."""
+    run = _lateness_run(spark, tables_dir, "watermark-drops", delay_s)
+    return lateness.lateness_report(spark, f"{run}/report")
 
 
-def _on_time_sides(spark: SparkSession, tables_dir: str, delay_s: int) -> tuple[DataFrame, DataFrame]:
-    marked = with_watermarks(feed_messages(spark, tables_dir), delay_s)
-    on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
-    rows = traffic.deliveries(on_time.select(*ingest.MESSAGE_COLUMNS))
-    return replies.originals(rows), replies.replies(rows)
+def _pairs_run(spark: SparkSession, tables_dir: str, purpose: str, window_s: int, delay_s: int) -> str:
+    run = _lateness_run(spark, tables_dir, purpose, delay_s)
+    jobs.start_reply_pairs(
+        spark, f"{run}/marked", f"{run}/pairs", f"{run}/checkpoints/pairs", window_s, delay_s, available_now=True, on_time_only=True
+    ).awaitTermination()
+    return run
 
 
 def stream_reply_pairs(
     spark: SparkSession, tables_dir: str, window_s: int = replies.WINDOW_S, delay_s: int = DELAY_S
 ) -> DataFrame:
     """Reply pairs within send-time windows among feed messages that were not late."""
-    o, r = _on_time_sides(spark, tables_dir, delay_s)
-    return replies.reply_pairs_windowed(o, r, window_s)
+    run = _pairs_run(spark, tables_dir, "reply-pairs", window_s, delay_s)
+    return spark.read.schema(jobs.PAIRS_TABLE_SCHEMA).parquet(f"{run}/pairs").drop("batch_id")
 
 
 def stream_fastest_responses(
     spark: SparkSession, tables_dir: str, window_s: int = replies.WINDOW_S, delay_s: int = DELAY_S
 ) -> DataFrame:
     """Fastest reply per subject over the pairs of :func:`stream_reply_pairs`."""
-    return replies.fastest_responses(stream_reply_pairs(spark, tables_dir, window_s, delay_s))
+    run = _pairs_run(spark, tables_dir, "fastest-responses", window_s, delay_s)
+    jobs.start_fastest_responses(
+        spark, f"{run}/pairs", f"{run}/fastest", f"{run}/checkpoints/fastest", available_now=True
+    ).awaitTermination()
+    return jobs.current_fastest(spark, f"{run}/fastest")
+
+
+def stream_overdue_replies(spark: SparkSession, tables_dir: str, wait_h: int = WAIT_H) -> DataFrame:
+    """Direct mail that went ``wait_h`` hours without an answer."""
+    run = _ingest_run(spark, tables_dir, "overdue-replies")
+    overdue.start_overdue_alerts(
+        spark, f"{run}/messages", f"{run}/clock", f"{run}/alerts", f"{run}/checkpoints/alerts", wait_h * 3600, available_now=True
+    ).awaitTermination()
+    return overdue.read_alerts(spark, f"{run}/alerts")
 
 
 def ingestion_time_reply_pairs(spark: SparkSession, tables_dir: str, window_s: int = replies.WINDOW_S) -> DataFrame:
     """Reply matching on ingestion-time windows, run live over the feed.
 
-    Each message is stamped with the time its micro-batch entered the job;
-    originals and replies pair only inside one tumbling window of that
-    clock, so the result depends on when and how fast the feed is read.
+    Ingest stamps each message with the time of its micro-batch; originals and
+    replies pair only inside one tumbling window of that clock, so the result
+    depends on when and how fast the feed is read.
     """
     run = _ingest_run(spark, tables_dir, "ingestion-time-pairs")
-    messages = jobs.with_ingestion_time(jobs.read_messages_stream(spark, f"{run}/messages"))
-    pairs = jobs.live_reply_pairs(messages, window_s=window_s, delay_s=window_s, time_col="ingested_at")
-    table = f"{run}/pairs"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    query = (
-        pairs.writeStream.option("checkpointLocation", f"{run}/checkpoints/pairs")
-        .trigger(availableNow=True)
-        .outputMode("append")
-        .foreachBatch(write)
-        .start()
-    )
-    query.awaitTermination()
-    schema = (
-        "sender string, recipient string, subject string, sent_ms bigint, source_path string, "
-        "original_path string, delta_ms bigint, window_start timestamp, batch_id bigint"
-    )
-    return spark.read.schema(schema).parquet(table).drop("batch_id")
+    jobs.start_reply_pairs(
+        spark,
+        f"{run}/messages",
+        f"{run}/pairs",
+        f"{run}/checkpoints/pairs",
+        window_s=window_s,
+        delay_s=window_s,
+        available_now=True,
+        time_col="ingested_at",
+    ).awaitTermination()
+    return spark.read.schema(jobs.PAIRS_TABLE_SCHEMA).parquet(f"{run}/pairs").drop("batch_id")

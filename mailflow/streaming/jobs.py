@@ -19,18 +19,22 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from mailflow.operators import ingest, replies, traffic
 from mailflow.sources.feed import stream_feed
+from mailflow.storage import publish_once
 from mailflow.streaming.feed import (
     MESSAGES_TABLE_SCHEMA,
-    live_first_deliveries,
+    live_deliveries,
     parse_feed,
 )
 
-COUNT_KINDS = ("daily", "direct", "broadcast")
+PAIRS_TABLE_SCHEMA = (
+    "sender string, recipient string, subject string, sent_ms bigint, source_path string, "
+    "original_path string, delta_ms bigint, window_start timestamp, batch_id bigint"
+)
 
-COUNT_KEYS = {"daily": ("recipient", "day"), "direct": ("recipient",), "broadcast": ("sender",)}
+COUNT_KINDS = ("daily", "direct", "broadcast")
 
 
-def _start(
+def start_query(
     stream: DataFrame,
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
@@ -44,21 +48,17 @@ def _start(
     return writer.foreachBatch(sink).start()
 
 
-def _batch_folder(table: str, batch_id: int) -> str:
+def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 
 
-def _write_once(batch: DataFrame, table: str, batch_id: int) -> None:
-    """Write a micro-batch to its folder unless an earlier attempt finished it.
+def publish_to(table: str) -> Callable[[DataFrame, int], None]:
+    """A sink that adds every micro-batch to ``table`` once, also if the query repeats a batch after a stop."""
 
-    A replayed batch holds the same rows. Leaving its files as they are keeps
-    a stream that reads the table from taking them for new ones.
-    """
-    folder = _batch_folder(table, batch_id)
-    context = batch.sparkSession.sparkContext
-    done = context._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    if not done.getFileSystem(context._jsc.hadoopConfiguration()).exists(done):
-        batch.write.mode("overwrite").parquet(folder)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish_once(batch, batch_folder(table, batch_id))
+
+    return write
 
 
 # --- ingest -----------------------------------------------------------------
@@ -73,30 +73,43 @@ def start_ingest(
     available_now: bool = False,
     processing_time: str = "10 seconds",
     max_files_per_trigger: int | None = None,
+    clock_table: str | None = None,
 ) -> StreamingQuery:
     """Parse feed files as they land into a messages table and a rejects table.
 
-    Only the first delivery of a path counts.  Each micro-batch is written to
-    its own ``batch_id=<n>`` folder of both tables; a replayed batch (after a
-    failure) leaves finished folders alone, so the tables, and streams that
-    read them, hold every accepted or rejected first delivery exactly once.
+    Only the first delivery of a path counts.  Each micro-batch is published
+    once as its own ``batch_id=<n>`` folder of both tables, so the tables, and
+    streams that read them, hold every accepted or rejected first delivery
+    exactly once, wherever the query was stopped.
+
+    Messages carry ``ingested_at``, the time of their micro-batch.  With
+    ``clock_table``, the newest arrival of each micro-batch, repeated and
+    rejected files included, is published there after its messages.
     """
-    firsts = live_first_deliveries(parse_feed(stream_feed(spark, feed_path, max_files_per_trigger)))
+    deliveries = live_deliveries(parse_feed(stream_feed(spark, feed_path, max_files_per_trigger)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.sortWithinPartitions("arrived_at", "feed_seq").persist()
-        messages = ingest.accepted(batch).select(*ingest.MESSAGE_COLUMNS, "arrived_at", "feed_seq")
-        _write_once(messages, messages_table, batch_id)
-        rejects = ingest.rejected(batch).select("source_path", "reason", "arrived_at", "feed_seq")
-        _write_once(rejects, rejects_table, batch_id)
+        firsts = batch.where("is_new")
+        messages = ingest.accepted(firsts).select(*ingest.MESSAGE_COLUMNS, "arrived_at", "feed_seq", "ingested_at")
+        publish_once(messages, batch_folder(messages_table, batch_id))
+        rejects = ingest.rejected(firsts).select("source_path", "reason", "arrived_at", "feed_seq")
+        publish_once(rejects, batch_folder(rejects_table, batch_id))
+        if clock_table:
+            publish_once(batch.agg(F.max("latest_arrival").alias("arrived_at")), batch_folder(clock_table, batch_id))
         batch.unpersist()
 
-    return _start(firsts, write, checkpoint, available_now, processing_time, output_mode="update")
+    return start_query(deliveries, write, checkpoint, available_now, processing_time, output_mode="update")
 
 
-def read_messages_stream(spark: SparkSession, messages_table: str) -> DataFrame:
-    """The messages table of :func:`start_ingest`, read as a stream."""
-    return spark.readStream.schema(MESSAGES_TABLE_SCHEMA).parquet(messages_table)
+def read_messages_stream(
+    spark: SparkSession, messages_table: str, max_files_per_trigger: int | None = None, more_columns: str | None = None
+) -> DataFrame:
+    """The messages table of :func:`start_ingest`, or one with ``more_columns``, read as a stream."""
+    reader = spark.readStream.schema(MESSAGES_TABLE_SCHEMA if more_columns is None else f"{MESSAGES_TABLE_SCHEMA}, {more_columns}")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(messages_table)
 
 
 # --- counts -----------------------------------------------------------------
@@ -125,22 +138,22 @@ def start_counts(
     """Keep one count job current as messages arrive.
 
     Counts are kept per key in state that never expires, and nothing is
-    dropped as late.  Every micro-batch appends the keys it changed, with
-    their new counts, to ``updates_table`` (one folder per batch, rewritten
-    on replay); :func:`current_counts` reads the latest count per key.
+    dropped as late.  :func:`current_counts` reads that state as a table.
+    Every micro-batch also appends the keys it changed, with their new counts,
+    to ``updates_table``, from which :func:`count_update_lines` prints.
     """
     counts = live_counts(read_messages_stream(spark, messages_table), kind)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(updates_table, batch_id))
+    return start_query(counts, publish_to(updates_table), checkpoint, available_now, processing_time, output_mode="update")
 
-    return _start(counts, write, checkpoint, available_now, processing_time, output_mode="update")
 
+def current_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The current count of every key, read from the state of a :func:`start_counts` query.
 
-def current_counts(spark: SparkSession, updates_table: str, kind: str) -> DataFrame:
-    """The latest count per key from an update log (counts only grow)."""
-    keys = list(COUNT_KEYS[kind])
-    return spark.read.parquet(updates_table).groupBy(*keys).agg(F.max("message_count").alias("message_count"))
+    One row per key, however long the query has run. It shows the last
+    finished micro-batch and can be read while the query runs.
+    """
+    return spark.read.format("statestore").load(checkpoint).select("key.*", F.col("value.count").alias("message_count"))
 
 
 LINE_BLOCK = 10_000
@@ -184,15 +197,6 @@ def count_update_lines(spark: SparkSession, updates_tables: dict[str, str]) -> D
 # --- clocks -----------------------------------------------------------------
 
 
-def with_ingestion_time(messages: DataFrame) -> DataFrame:
-    """Stamp each row with the time its micro-batch entered the job (``ingested_at``).
-
-    ``current_timestamp()`` is fixed once per micro-batch, so all rows of one
-    batch share a stamp.
-    """
-    return messages.withColumn("ingested_at", F.current_timestamp())
-
-
 def with_event_time(messages: DataFrame, delay_s: int, time_col: str = "created_at") -> DataFrame:
     """Declare ``time_col`` the event time, tolerating rows up to ``delay_s`` late.
 
@@ -260,17 +264,20 @@ def start_reply_pairs(
     available_now: bool = False,
     processing_time: str = "10 seconds",
     max_files_per_trigger: int | None = None,
+    time_col: str = "created_at",
+    on_time_only: bool = False,
 ) -> StreamingQuery:
-    """Match replies live and append each closed window's pairs to ``pairs_table``."""
-    reader = spark.readStream.schema(MESSAGES_TABLE_SCHEMA)
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pairs = live_reply_pairs(reader.parquet(messages_table), window_s, delay_s)
+    """Match replies live within windows of ``time_col`` and append the pairs to ``pairs_table``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(pairs_table, batch_id))
+    With ``on_time_only``, the messages are those of
+    :func:`mailflow.streaming.lateness.start_lateness`, and late ones are left
+    out. What is left is never behind Spark's own watermark, so the pairs don't
+    depend on the size of micro-batches.
+    """
+    messages = read_messages_stream(spark, messages_table, max_files_per_trigger, "is_late boolean" if on_time_only else None)
+    pairs = live_reply_pairs(messages.where("not is_late") if on_time_only else messages, window_s, delay_s, time_col)
 
-    return _start(pairs, write, checkpoint, available_now, processing_time)
+    return start_query(pairs, publish_to(pairs_table), checkpoint, available_now, processing_time)
 
 
 FASTEST_SCHEMA = "subject string, delta_ms bigint, sender string, recipient string, sent_ms bigint"
@@ -321,16 +328,10 @@ def start_fastest_responses(
     processing_time: str = "10 seconds",
 ) -> StreamingQuery:
     """Keep every subject's fastest reply over a stream of reply pairs."""
-    pairs = spark.readStream.schema(
-        "sender string, recipient string, subject string, sent_ms bigint, source_path string, "
-        "original_path string, delta_ms bigint, window_start timestamp, batch_id bigint"
-    ).parquet(pairs_table)
+    pairs = spark.readStream.schema(PAIRS_TABLE_SCHEMA).parquet(pairs_table)
     best = live_fastest_responses(pairs)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(updates_table, batch_id))
-
-    return _start(best, write, checkpoint, available_now, processing_time)
+    return start_query(best, publish_to(updates_table), checkpoint, available_now, processing_time)
 
 
 def current_fastest(spark: SparkSession, updates_table: str) -> DataFrame:

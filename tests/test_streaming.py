@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from mailflow.operators import ingest, replies, traffic
-from mailflow.plans.feed import with_watermarks
-from mailflow.streaming import jobs
+from mailflow.streaming import jobs, lateness, overdue
 from mailflow.streaming.feed import first_deliveries, parse_feed
+from mailflow.streaming.lateness import with_watermarks
 from tests.messages import render
 
 UTC = dt.timezone.utc
@@ -77,24 +77,46 @@ def test_live_ingest_keeps_first_deliveries_across_restarts(spark, scratch):
     assert sorted(batch.collect()) == sorted(messages.select("source_path", "arrived_at").collect())
 
 
-def test_live_counts_survive_restart(spark, scratch):
+def _forget_last_commit(checkpoint):
+    """Leave a checkpoint as a query leaves it that stops after writing its last batch but before committing it."""
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_live_ingest_restarts_after_a_stop_before_the_commit(spark, scratch):
     drop, out = f"{scratch}/drop", f"{scratch}/out"
-    _write_files(drop, FEED_BATCHES, FEED_SCHEMA)
+    _write_files(drop, FEED_BATCHES[:2], FEED_SCHEMA)
     _start_ingest(spark, drop, out).awaitTermination()
-    messages_dir = f"{out}/messages"
-    files = sorted(
-        os.path.join(root, name) for root, _, names in os.walk(messages_dir) for name in names if name.endswith(".parquet")
-    )
-    assert files
-    for _ in range(2):
-        jobs.start_counts(
-            spark, messages_dir, "daily", f"{out}/daily", f"{out}/ckpt-daily", available_now=True
-        ).awaitTermination()
-    live = jobs.current_counts(spark, f"{out}/daily", "daily")
-    batch = traffic.daily_counts(spark.read.parquet(messages_dir))
-    assert sorted(live.collect()) == sorted(batch.collect())
+    _forget_last_commit(f"{out}/ckpt")
+    before = {name for name in os.listdir(f"{out}/messages/batch_id=1") if name.endswith(".parquet")}
+    _write_files(drop, FEED_BATCHES[2:], FEED_SCHEMA, stamp=1_000_000_100)
+    _start_ingest(spark, drop, out).awaitTermination()
+    assert before == {name for name in os.listdir(f"{out}/messages/batch_id=1") if name.endswith(".parquet")}
+    got = sorted((r.source_path, r.arrived_at.replace(tzinfo=None)) for r in spark.read.parquet(f"{out}/messages").collect())
+    assert got == [("1/a.txt", local(0)), ("1/b.txt", local(2)), ("1/d.txt", local(5))]
+    assert spark.read.parquet(f"{out}/rejects").count() == 1
+
+
+def test_live_counts_survive_restart(spark, scratch):
+    drop, out = f"{scratch}/drop", f"{scratch}/out"
+
+    def run():
+        _start_ingest(spark, drop, out).awaitTermination()
+        jobs.start_counts(spark, f"{out}/messages", "daily", f"{out}/daily", f"{out}/ckpt-daily", available_now=True).awaitTermination()
+
+    _write_files(drop, FEED_BATCHES[:2], FEED_SCHEMA)
+    run()
+    _forget_last_commit(f"{out}/ckpt-daily")
+    more = [_delivery(7, 6, "1/e.txt", subject="Alpha"), _delivery(8, 7, "1/f.txt", to="x@example.com")]
+    _write_files(drop, [*FEED_BATCHES[2:], more], FEED_SCHEMA, stamp=1_000_000_100)
+    run()
+    run()
+    current = sorted(jobs.current_counts(spark, f"{out}/ckpt-daily").collect())
+    assert current == sorted(traffic.daily_counts(spark.read.parquet(f"{out}/messages")).collect())
+    assert max(row.message_count for row in current) == 3
     lines = jobs.count_update_lines(spark, {"daily": f"{out}/daily"}).collect()
-    assert all(line.line.startswith("== Count ==((") for line in lines)
+    assert len(lines) == sum(row.message_count for row in current)
 
 
 MESSAGE_SCHEMA = pa.schema(
@@ -109,6 +131,7 @@ MESSAGE_SCHEMA = pa.schema(
         ("label", pa.string()),
         ("arrived_at", pa.timestamp("us", tz="UTC")),
         ("feed_seq", pa.int64()),
+        ("ingested_at", pa.timestamp("us", tz="UTC")),
     ]
 )
 
@@ -128,6 +151,7 @@ def _message(path, seconds, original, sender="a@x.test", recipient="b@x.test", a
         "label": "direct",
         "arrived_at": dt.datetime.fromtimestamp(20_000 + arrival, UTC),
         "feed_seq": arrival,
+        "ingested_at": dt.datetime.fromtimestamp(50_000 + 100 * arrival, UTC),
     }
 
 
@@ -168,7 +192,7 @@ def test_live_reply_pairs_follow_the_watermark(spark, scratch):
     messages = spark.createDataFrame(
         [tuple(r.values()) for r in rows],
         "source_path string, created_at timestamp, local_date date, sender string, recipients array<string>, "
-        "subject string, is_original boolean, label string, arrived_at timestamp, feed_seq long",
+        "subject string, is_original boolean, label string, arrived_at timestamp, feed_seq long, ingested_at timestamp",
     )
     marked = with_watermarks(messages, 60)
     on_time = marked.where(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark")))
@@ -207,15 +231,91 @@ def test_drop_folder_of_message_files(spark, scratch):
     assert [r.subject for r in rows if r.reason is None] == ["alpha"]
 
 
-def test_ingestion_time_pairs_are_feed_pairs(spark, small_tables):
-    from mailflow.plans import feed
+def test_lateness_does_not_depend_on_batches(spark, scratch):
+    for i, rows in enumerate(SEQUENCE):
+        _write_files(f"{scratch}/messages/batch_id={i}", [rows], MESSAGE_SCHEMA, stamp=1_000_000_000 + i * 10)
+    results = []
+    for files in (None, 1, 2):
+        out = f"{scratch}/out-{files}"
+
+        def start(out=out, files=files):
+            lateness.start_lateness(
+                spark, f"{scratch}/messages", f"{out}/marked", f"{out}/report", f"{out}/ckpt", 60, available_now=True, max_files_per_trigger=files
+            ).awaitTermination()
+            jobs.start_reply_pairs(
+                spark, f"{out}/marked", f"{out}/pairs", f"{out}/ckpt-pairs", 150, 60, True, max_files_per_trigger=files, on_time_only=True
+            ).awaitTermination()
+
+        start()
+        _forget_last_commit(f"{out}/ckpt")
+        start()
+        marked = lateness.read_marked(spark, f"{out}/marked").select("source_path", "watermark", "is_late")
+        pairs = spark.read.parquet(f"{out}/pairs").select("source_path", "original_path", "delta_ms")
+        results.append((sorted(marked.collect(), key=str), lateness.lateness_report(spark, f"{out}/report").collect(), sorted(pairs.collect())))
+    assert results[0] == results[1] == results[2]
+    assert [row.source_path for row in results[0][0] if row.is_late] == ["r1001"]
+    assert [row.source_path for row in results[0][2]] == ["r1010", "r1040", "r9050"]
+
+
+HOUR = 3600
+
+
+# Waiting for two hours: o1 gets an answer in time, o2 one second too late, o3 had its answer before, o4 is
+# answered by someone else, and o5 is not due when the mail ends.
+WATCHED = [
+    [_message("o1", 0, True, arrival=0), _message("r3", 0, False, "e@x.test", "f@x.test", arrival=10)],
+    [_message("o2", 0, True, "c@x.test", "d@x.test", arrival=20), _message("r1", 0, False, arrival=2 * HOUR)],
+    [_message("o3", 0, True, "e@x.test", "f@x.test", arrival=10 + 2 * HOUR), _message("r2", 0, False, "c@x.test", "d@x.test", arrival=21 + 2 * HOUR)],
+    [_message("o4", 0, True, "g@x.test", "h@x.test", arrival=3 * HOUR), _message("r4", 0, False, "g@x.test", "i@x.test", arrival=3 * HOUR + 1)],
+    [_message("o5", 0, True, "g@x.test", "j@x.test", arrival=3 * HOUR + 2)],
+]
+
+
+def test_overdue_alerts_come_once(spark, scratch):
+    clock = pa.schema([("arrived_at", pa.timestamp("us", tz="UTC"))])
+
+    def land(batches, newest):
+        """Publish messages, then the newest arrival of all mail, as the ingest does."""
+        number = len(os.listdir(f"{scratch}/clock")) if os.path.isdir(f"{scratch}/clock") else 0
+        for i, rows in enumerate(batches):
+            _write_files(f"{scratch}/messages/batch_id={number * 10 + i}", [rows], MESSAGE_SCHEMA)
+        tick = [{"arrived_at": dt.datetime.fromtimestamp(20_000 + newest, UTC)}]
+        _write_files(f"{scratch}/clock/batch_id={number}", [tick], clock)
 
-    live = feed.ingestion_time_reply_pairs(spark, small_tables)
-    messages = feed.feed_messages(spark, small_tables)
-    deliveries = traffic.deliveries(messages)
-    every_pair = replies.reply_pairs(replies.originals(deliveries), replies.replies(deliveries))
-    cols = ["sender", "recipient", "subject", "sent_ms", "source_path", "original_path", "delta_ms"]
-    assert live.select(*cols).subtract(every_pair.select(*cols)).count() == 0
+    def alerts():
+        overdue.start_overdue_alerts(
+            spark, f"{scratch}/messages", f"{scratch}/clock", f"{scratch}/alerts", f"{scratch}/ckpt", 2 * HOUR, available_now=True
+        ).awaitTermination()
+        return sorted(row.source_path for row in overdue.read_alerts(spark, f"{scratch}/alerts").collect())
+
+    land(WATCHED[:2], 10 + 2 * HOUR)
+    assert alerts() == []
+    land(WATCHED[2:3], 21 + 2 * HOUR)
+    assert alerts() == ["o2"]
+    land(WATCHED[3:], 5 * HOUR)
+    _forget_last_commit(f"{scratch}/ckpt")
+    assert alerts() == ["o2"]  # exactly two hours later o4 is not yet due
+    land([], 5 * HOUR + 1)
+    assert alerts() == ["o2", "o4"]
+    assert alerts() == ["o2", "o4"]
+
+
+def test_ingestion_time_windows_split_pairs(spark, scratch):
+    # Messages of arrival n were ingested at 50,000 + 100 n seconds: o and r1 share a window of 150 s, r2 came later.
+    rows = [_message("o", 1000, True, arrival=1), _message("r1", 1040, False, arrival=2), _message("r2", 1050, False, arrival=9)]
+    _write_files(f"{scratch}/messages/batch_id=0", [rows], MESSAGE_SCHEMA)
+    jobs.start_reply_pairs(
+        spark, f"{scratch}/messages", f"{scratch}/pairs", f"{scratch}/ckpt", 150, 150, available_now=True, time_col="ingested_at"
+    ).awaitTermination()
+    assert [(p.source_path, p.original_path) for p in spark.read.parquet(f"{scratch}/pairs").collect()] == [("r1", "o")]
+
+
+def test_ingest_stamps_messages_with_their_batch(spark, scratch):
+    drop, out = f"{scratch}/drop", f"{scratch}/out"
+    _write_files(drop, FEED_BATCHES, FEED_SCHEMA)
+    _start_ingest(spark, drop, out).awaitTermination()
+    stamps = {row.source_path: row.ingested_at for row in spark.read.parquet(f"{out}/messages").collect()}
+    assert stamps["1/a.txt"] < stamps["1/b.txt"] < stamps["1/d.txt"]
 
 
 def test_live_reply_pairs_restart_without_repeats(spark, scratch):
