@@ -5,7 +5,9 @@
   over the raw tables in ``DIR``, or over the messages that an earlier ``ingest``
   of them stored, and write it as parquet (or as a text report for jobs
   with a ``line`` column), or print its first rows;
-* ``ingest --archive PATH --out DIR``: write the messages and rejects tables.
+* ``ingest --archive PATH [--tree] --out DIR``: write the messages and rejects tables
+  of an archive table, or with ``--tree`` of a directory of message files;
+* ``refresh --archive PATH --store DIR``: apply the dates that have landed since the last time.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ import sys
 
 from mailflow.plans import archive, feed, header_values
 from mailflow.plans.ingest_job import run_ingest
+from mailflow.plans.refresh_job import refresh_store
 from mailflow.session import build_session
+from mailflow.sources import read_archive
 
 
 def jobs() -> dict:
@@ -46,7 +50,12 @@ def main(argv: list[str] | None = None) -> int:
     ing = sub.add_parser("ingest")
     ing.add_argument("--archive", required=True)
     ing.add_argument("--out", required=True)
+    ing.add_argument("--tree", action="store_true")
     ing.add_argument("--master")
+    refresh = sub.add_parser("refresh")
+    refresh.add_argument("--archive", required=True)
+    refresh.add_argument("--store", required=True)
+    refresh.add_argument("--master")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,7 +63,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(master=args.master)
     if args.command == "ingest":
-        print(run_ingest(spark, args.archive, args.out))
+        print(run_ingest(spark, args.archive, args.out, args.tree))
+        return 0
+    if args.command == "refresh":
+        refresh_store(spark, read_archive(spark, args.archive), args.store).orderBy("landed_date").show(1000)
         return 0
     job = jobs().get(args.job)
     if job is None:

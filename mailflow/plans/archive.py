@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from mailflow.functions import header_block
 from mailflow.operators import approx, categories, ingest, people, replies, reports, traffic
 from mailflow.plans.ingest_job import read_messages
+from mailflow.plans.refresh_job import refresh_store
 from mailflow.plans.tables import archive
-from mailflow.session import materialize
+from mailflow.session import materialize, shared_dir
 from mailflow.sources import archive as archive_source
 
 # --- scan -----------------------------------------------------------------
@@ -414,3 +415,11 @@ def approx_reply_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_top_recipients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k heaviest recipients by deliveries, ranked."""
     return approx.approx_top_recipients(deliveries(spark, tables_dir), k)
+
+
+# --- upkeep ---------------------------------------------------------------
+
+
+def archive_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landing date added, changed and removed in a store that is kept current day by day."""
+    return refresh_store(spark, archive(spark, tables_dir), shared_dir(spark, "archive-store"))

@@ -568,3 +568,28 @@ WHERE o.is_original AND len(o.recipients) = 1 AND o.subject <> ''
     SELECT 1 FROM labelled r
     WHERE NOT r.is_original AND r.subject = o.subject AND r.sender = o.recipients[1] AND list_contains(r.recipients, o.sender)
       AND r.landed_at BETWEEN o.landed_at - INTERVAL 24 HOUR AND o.landed_at + INTERVAL 24 HOUR)""")
+
+# The current copy of every scanned file after each landing date; the date leads the path.
+_FILES_BY_DATE = f"""
+dates AS (SELECT DISTINCT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date FROM mail_files),
+current_files AS (
+  SELECT landed_date || ' ' || source_path AS source_path, landed_at, CAST(NULL AS BIGINT) AS feed_seq, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY landed_date, source_path ORDER BY landed_at DESC) AS copy_rank
+    FROM mail_files JOIN dates ON CAST(landed_at AT TIME ZONE 'UTC' AS DATE) <= landed_date
+    WHERE {_SCANNED}) WHERE copy_rank = 1
+)"""
+
+ARCHIVE_REFRESH = f"""WITH {pipeline(_FILES_BY_DATE)},
+ordered AS (SELECT landed_date, lag(landed_date) OVER (ORDER BY landed_date) AS before FROM dates),
+tables AS (
+  SELECT CAST(left(source_path, 10) AS DATE) AS landed_date, substr(source_path, 12) AS path,
+    struct_pack(created_at, local_date, sender, recipients, subject, is_original, label) AS message
+  FROM labelled)
+SELECT o.landed_date, count(*) FILTER (WHERE old.path IS NULL AND new.path IS NOT NULL) AS added,
+  count(*) FILTER (WHERE old.path IS NOT NULL AND new.path IS NOT NULL AND old.message IS DISTINCT FROM new.message) AS changed,
+  count(*) FILTER (WHERE old.path IS NOT NULL AND new.path IS NULL) AS removed, count(new.path) AS messages
+FROM ordered o
+LEFT JOIN (SELECT DISTINCT path FROM tables) p ON true
+LEFT JOIN tables new ON new.landed_date = o.landed_date AND new.path = p.path
+LEFT JOIN tables old ON old.landed_date = o.before AND old.path = p.path
+GROUP BY o.landed_date"""

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mailflow.operators import ingest
-from mailflow.sources import read_archive
+from mailflow.sources import current_scan, read_archive, read_archive_tree
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,17 @@ class ReconciliationError(RuntimeError):
     """Accepted plus rejected files do not add up to the scanned files."""
 
 
-def run_ingest(spark: SparkSession, archive_path: str, out_dir: str) -> IngestReport:
-    """Ingest the archive table at ``archive_path`` into ``out_dir/messages`` and ``out_dir/rejects``.
+def run_ingest(spark: SparkSession, archive_path: str, out_dir: str, tree: bool = False) -> IngestReport:
+    """Ingest the archive at ``archive_path`` into ``out_dir/messages`` and ``out_dir/rejects``.
+
+    The archive is a table, or with ``tree`` a directory tree of files. The
+    written rows are compared with the files that the scan chooses, which are
+    listed apart from the parse.
 
     Messages are sorted by day within each output file, so the parquet
     statistics let readers skip row groups outside a date range.
     """
-    archive = read_archive(spark, archive_path)
+    archive = read_archive_tree(spark, archive_path) if tree else read_archive(spark, archive_path)
     columns = [c for c in ingest.MESSAGE_COLUMNS if c != "source_path"] + ["reason"]
     current = ingest.current_archive_copies(archive, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -49,11 +53,10 @@ def run_ingest(spark: SparkSession, archive_path: str, out_dir: str) -> IngestRe
             .parquet(messages_path)
         )
         ingest.rejected(current).select("source_path", "reason").write.mode("overwrite").parquet(rejects_path)
-        scanned = current.count()
     finally:
         current.unpersist()
     report = IngestReport(
-        scanned=scanned,
+        scanned=current_scan(archive).count(),
         accepted=spark.read.parquet(messages_path).count(),
         rejected=spark.read.parquet(rejects_path).count(),
     )

@@ -4,12 +4,12 @@ from mailflow.sources.archive import (
     ARCHIVE_SCHEMA,
     current_scan,
     read_archive,
-    read_archive_tree,
     redelivered_files,
     scan_reason,
     skipped_files,
 )
-from mailflow.sources.feed import FEED_SCHEMA, read_feed, stream_feed, stream_message_files
+from mailflow.sources.feed import FEED_SCHEMA, read_feed, stream_feed
+from mailflow.sources.folder import read_archive_tree, stream_message_files
 from mailflow.sources.header_values import HEADER_VALUES_SCHEMA, read_header_values
 
 __all__ = [

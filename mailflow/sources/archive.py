@@ -9,8 +9,6 @@ latest one.
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,27 +20,6 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
-def read_archive_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read a directory tree of message files into the archive layout.
-
-    Each file becomes one row whose ``source_path`` is its path relative to
-    ``root`` and whose ``landed_at`` is the file's modification time.  The
-    glob only reaches files one level below the root whose names contain
-    ``txt``; the depth filter of :func:`scan_reason` still applies to what is
-    read.  Spark skips empty files and names starting with ``_`` or ``.``.
-    """
-    root = root.rstrip("/")
-    root_path = urlparse(root).path if "://" in root else root
-    files = spark.read.text(f"{root}/*/*txt*", wholetext=True)
-    full_path = F.col("_metadata.file_path")
-    after_root = F.instr(full_path, F.lit(root_path + "/")) + len(root_path) + 1
-    return files.select(
-        full_path.substr(after_root, F.length(full_path)).alias("source_path"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-
-
 def scan_reason(source_path: Column) -> Column:
     """Why the scan leaves a path out, or null when the path is scanned.
 

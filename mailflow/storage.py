@@ -13,6 +13,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any store that Spark reads."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(name).isFile()
+
+
 def publish_once(rows: DataFrame, folder: str) -> bool:
     """Add ``rows`` to a table as ``folder``, unless an earlier attempt already did; say whether it was added.
 

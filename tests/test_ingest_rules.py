@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mailflow.operators import ingest
 from mailflow.sources import archive as archive_source
+from mailflow.sources.folder import read_archive_tree
 from tests.messages import archive_frame, render
 from tests.plans import formatted_plan
 
@@ -149,7 +150,7 @@ def test_tree_reader(spark, scratch):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", newline="") as handle:
             handle.write(text)
-    tree = archive_source.read_archive_tree(spark, scratch)
+    tree = read_archive_tree(spark, scratch)
     scanned = {r.source_path for r in archive_source.current_scan(tree).collect()}
     assert scanned == {"1/a.txt", "1/c.txt.bak"}
     messages = ingest.archive_messages(tree).where(F.col("source_path") == "1/a.txt").collect()

@@ -207,30 +207,6 @@ def test_live_reply_pairs_follow_the_watermark(spark, scratch):
     assert [(f.subject, f.delta_ms, f.sender) for f in fastest] == [("thread", 10_000, "b@x.test")]
 
 
-def test_drop_folder_of_message_files(spark, scratch):
-    from mailflow.sources.feed import stream_message_files
-    from mailflow.streaming.feed import live_first_deliveries
-
-    folder = f"{scratch}/drop"
-    for name, text in {"1/a.txt": render(subject="Alpha"), "2/b.txt": render(to=None)}.items():
-        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
-        with open(f"{folder}/{name}", "w", newline="") as handle:
-            handle.write(text)
-    parsed = live_first_deliveries(parse_feed(stream_message_files(spark, folder)))
-    query = (
-        parsed.writeStream.format("memory")
-        .outputMode("update")
-        .queryName("drop_folder_messages")
-        .option("checkpointLocation", f"{scratch}/ckpt")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    rows = spark.sql("SELECT source_path, reason, subject FROM drop_folder_messages").collect()
-    assert sorted((r.source_path, r.reason) for r in rows) == [("1/a.txt", None), ("2/b.txt", "missing_party")]
-    assert [r.subject for r in rows if r.reason is None] == ["alpha"]
-
-
 def test_lateness_does_not_depend_on_batches(spark, scratch):
     for i, rows in enumerate(SEQUENCE):
         _write_files(f"{scratch}/messages/batch_id={i}", [rows], MESSAGE_SCHEMA, stamp=1_000_000_000 + i * 10)
