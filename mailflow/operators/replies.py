@@ -441,3 +441,20 @@ def running_fastest_responses(pairs: DataFrame) -> DataFrame:
         F.col("best.recipient").alias("best_recipient"),
         F.col("best.sent_ms").alias("best_sent_ms"),
     )
+
+
+def fastest_improvements(stats: DataFrame) -> DataFrame:
+    """The replies that beat every earlier reply of their subject, in send order.
+
+    The smallest gap of a reply is the one to its nearest original, so the
+    history of a subject's fastest reply follows from :func:`reply_stats`
+    without its pairs.
+    """
+    ran = running_aggregates(
+        answered_stats(stats),
+        keys=["subject"],
+        order=[F.col("sent_ms"), F.col("source_path"), F.col("recipient")],
+        aggregates=[("best_before", "min", F.col("nearest_delta_ms"))],
+        include_current=False,
+    )
+    return ran.where(F.col("best_before").isNull() | (F.col("nearest_delta_ms") < F.col("best_before"))).drop("best_before")

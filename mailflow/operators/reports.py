@@ -34,30 +34,16 @@ def broadcast_count_lines(running_broadcast: DataFrame) -> DataFrame:
     )
 
 
-def response_lines(running_fastest: DataFrame) -> DataFrame:
-    """One line per reply pair: the subject's fastest reply so far and its gap.
+def response_lines(improvements: DataFrame) -> DataFrame:
+    """One line each time a subject's fastest reply improves.
 
     ``==Response Email== ResponseCalculator(SENDER,TO,SUBJECT,SENT_MS) ==Time
-    Delta== GAP``, where the reply shown is the one holding the running
-    minimum.  ``subject``, ``sent_ms``, ``source_path``, ``recipient`` and
-    ``original_path`` of the pair that triggered the update come along so
-    the report can be ordered.
+    Delta== GAP``.  ``subject``, ``sent_ms``, ``source_path`` and ``recipient``
+    come along so the report can be ordered.
     """
-    return running_fastest.select(
-        "subject",
-        "sent_ms",
-        "source_path",
-        "recipient",
-        "original_path",
-        F.format_string(
-            "==Response Email== ResponseCalculator(%s,%s,%s,%d) ==Time Delta== %d",
-            "best_sender",
-            "best_recipient",
-            "subject",
-            "best_sent_ms",
-            "running_min_ms",
-        ).alias("line"),
-    )
+    pattern = "==Response Email== ResponseCalculator(%s,%s,%s,%d) ==Time Delta== %d"
+    line = F.format_string(pattern, "sender", "recipient", "subject", "sent_ms", "nearest_delta_ms")
+    return improvements.select("subject", "sent_ms", "source_path", "recipient", line.alias("line"))
 
 
 def write_report(lines: DataFrame, path: str) -> None:

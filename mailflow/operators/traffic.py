@@ -269,3 +269,58 @@ def recipient_domain_counts(messages: DataFrame) -> DataFrame:
         .groupBy(F.col("value").alias("domain"), "day")
         .agg(F.count_if("is_first").alias("message_count"), F.count(F.lit(1)).alias("deliveries"))
     )
+
+
+USUAL_DAYS = 28
+
+
+def unusual_days(messages: DataFrame) -> DataFrame:
+    """Days on which someone received far more messages than on the 28 days before.
+
+    ``usual_count`` is the mean of those days, days without mail included, and
+    ``deviation`` their standard deviation, at least 1. A day is unusual above
+    the mean plus three deviations; a person's first 28 days are not judged.
+    The comparison is made in whole numbers, so it is exact.
+    """
+    daily = messages.select(F.explode("recipients").alias("recipient"), "local_date").groupBy("recipient", "local_date").agg(F.count(F.lit(1)).alias("n"))
+    day = F.unix_date("local_date")
+    person = Window.partitionBy("recipient")
+    before = person.orderBy(day).rangeBetween(-USUAL_DAYS, -1)
+    seen = daily.select(
+        "*",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("total"),
+        F.coalesce(F.sum(F.col("n") * F.col("n")).over(before), F.lit(0)).alias("squares"),
+        (day - F.min(day).over(person)).alias("age"),
+    )
+    spread = F.greatest(USUAL_DAYS * F.col("squares") - F.col("total") * F.col("total"), F.lit(USUAL_DAYS**2).cast("long"))
+    above = USUAL_DAYS * F.col("n") - F.col("total")
+    return seen.where((F.col("age") >= USUAL_DAYS) & (above > 0) & (above * above > 9 * spread)).select(
+        "recipient",
+        day_text(F.col("local_date")).alias("day"),
+        F.col("n").alias("message_count"),
+        (F.col("total") / USUAL_DAYS).alias("usual_count"),
+        (F.sqrt(spread.cast("double")) / USUAL_DAYS).alias("deviation"),
+    )
+
+
+SUMMARY_SIZE = 10_000
+"""Recipients kept in one day's summary. Leaving out the rest costs a recipient at most 1/10,000 of the day's mail."""
+
+
+def daily_summaries(messages: DataFrame, size: int = SUMMARY_SIZE) -> DataFrame:
+    """``local_date, recipient, message_count`` of each day's heaviest receivers of mail, at most ``size`` a day."""
+    daily = messages.select("local_date", F.explode("recipients").alias("recipient")).groupBy("local_date", "recipient").agg(F.count(F.lit(1)).alias("message_count"))
+    heaviest = Window.partitionBy("local_date").orderBy(F.desc("message_count"), "recipient")
+    return daily.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= size).drop("place")
+
+
+def top_of_summaries(summaries: DataFrame, period: Column, k: int) -> DataFrame:
+    """``period, rank, recipient, estimated_count``: the ``k`` heaviest receivers of each period of days.
+
+    Summaries of any days add up, so no message is read again. A count is
+    never too high, and too low by at most 1/10,000 of the period's mail.
+    """
+    summed = summaries.groupBy(period.alias("period"), "recipient").agg(F.sum("message_count").alias("estimated_count"))
+    heaviest = Window.partitionBy("period").orderBy(F.desc("estimated_count"), "recipient")
+    ranked = summed.withColumn("rank", F.row_number().over(heaviest)).where(F.col("rank") <= k)
+    return ranked.select("period", "rank", "recipient", "estimated_count")

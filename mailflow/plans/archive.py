@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.functions import header_block
-from mailflow.operators import approx, categories, ingest, people, replies, reports, traffic
+from mailflow.operators import approx, categories, ingest, people, replies, reports, traffic, trees
 from mailflow.plans.ingest_job import read_messages
 from mailflow.plans.refresh_job import refresh_store
 from mailflow.plans.tables import archive
@@ -257,8 +257,8 @@ def broadcast_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One report line per update of a subject's running fastest reply."""
-    return reports.response_lines(replies.running_fastest_responses(reply_pairs(spark, tables_dir)))
+    """One report line each time a subject's fastest reply improves."""
+    return reports.response_lines(replies.fastest_improvements(reply_stats(spark, tables_dir)))
 
 
 # --- replies --------------------------------------------------------------
@@ -417,6 +417,25 @@ def approx_top_recipients(spark: SparkSession, tables_dir: str, k: int = 20) ->
     return approx.approx_top_recipients(deliveries(spark, tables_dir), k)
 
 
+def monthly_top_recipients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k heaviest receivers of mail in each month, from stored summaries of its days."""
+    summaries = shared_dir(spark, "daily-summaries")
+    traffic.daily_summaries(messages(spark, tables_dir, "local_date", "recipients")).write.partitionBy("local_date").parquet(summaries)
+    stored = spark.read.schema("recipient string, message_count bigint, local_date date").parquet(summaries)
+    month = F.trunc("local_date", "month")
+    return traffic.top_of_summaries(stored, month, k).withColumnRenamed("period", "month")
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which someone received far more mail than usual."""
+    return traffic.unusual_days(messages(spark, tables_dir, "local_date", "recipients"))
+
+
+def reply_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, what it answers, which message began the exchange, and how deep it lies."""
+    return trees.reply_trees(shared_messages(spark, tables_dir))
+
+
 # --- upkeep ---------------------------------------------------------------
 
 

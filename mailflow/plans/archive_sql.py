@@ -593,3 +593,31 @@ LEFT JOIN (SELECT DISTINCT path FROM tables) p ON true
 LEFT JOIN tables new ON new.landed_date = o.landed_date AND new.path = p.path
 LEFT JOIN tables old ON old.landed_date = o.before AND old.path = p.path
 GROUP BY o.landed_date"""
+
+UNUSUAL_DAYS = _with("""
+, counts AS (SELECT recipient, local_date AS d, count(*) AS n FROM deliveries GROUP BY ALL),
+usual AS (
+  SELECT c.recipient, c.d, c.n, coalesce(sum(b.n), 0) AS s, coalesce(sum(b.n * b.n), 0) AS q
+  FROM counts c LEFT JOIN counts b ON b.recipient = c.recipient AND b.d BETWEEN c.d - 28 AND c.d - 1
+  WHERE c.d - (SELECT min(f.d) FROM counts f WHERE f.recipient = c.recipient) >= 28
+  GROUP BY ALL)
+SELECT recipient, strftime(d, '%m/%d/%Y') AS day, n AS message_count, CAST(s AS DOUBLE) / 28 AS usual_count,
+  greatest(1.0, sqrt(CAST(28 * q - s * s AS DOUBLE)) / 28) AS deviation
+FROM usual WHERE 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * greatest(784, 28 * q - s * s)""".lstrip())
+
+REPLY_TREES = _with("""
+, named AS (SELECT *, row_number() OVER (ORDER BY created_at, source_path) AS place FROM labelled WHERE subject <> ''),
+parents AS (
+  SELECT r.source_path, max(m.place) AS parent
+  FROM named r JOIN named m ON m.subject = r.subject AND m.place < r.place
+    AND list_contains(r.recipients, m.sender) AND list_contains(m.recipients, r.sender)
+  WHERE NOT r.is_original GROUP BY r.source_path),
+steps AS (
+  SELECT n.source_path, n.created_at, m.source_path AS parent_path, m.created_at AS parent_at
+  FROM named n LEFT JOIN parents p ON p.source_path = n.source_path LEFT JOIN named m ON m.place = p.parent),
+walked AS (
+  SELECT source_path, source_path AS root_path, 0 AS depth FROM steps WHERE parent_path IS NULL
+  UNION ALL
+  SELECT s.source_path, w.root_path, w.depth + 1 FROM steps s JOIN walked w ON w.source_path = s.parent_path)
+SELECT s.source_path, s.parent_path, w.root_path, w.depth, epoch_ms(s.created_at) - epoch_ms(s.parent_at) AS answer_ms
+FROM steps s JOIN walked w ON w.source_path = s.source_path""".lstrip()).replace("WITH ", "WITH RECURSIVE ", 1)

@@ -1,10 +1,12 @@
 """Sketch answers stay inside their error allowances."""
 
 import math
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from mailflow.operators import traffic
 from mailflow.plans import archive
 
 
@@ -69,3 +71,33 @@ def test_top_recipients(spark, tables):
         assert exact[r.recipient] >= kth - 0.002 * total
     returned = {r.recipient for r in top}
     assert all(x in returned for x, c in exact.items() if c > kth + 0.002 * total)
+
+
+def test_monthly_top_recipients(spark, tables):
+    counts = (
+        archive.messages(spark, tables)
+        .select(F.trunc("local_date", "month").alias("month"), F.explode("recipients").alias("recipient"))
+        .groupBy("month", "recipient")
+        .count()
+        .collect()
+    )
+    exact, found = defaultdict(dict), defaultdict(dict)
+    for month, recipient, n in counts:
+        exact[month][recipient] = n
+    for row in archive.monthly_top_recipients(spark, tables).collect():
+        found[row.month][row.recipient] = row.estimated_count
+    assert set(found) == set(exact)
+    for month, top in found.items():
+        total, kth = sum(exact[month].values()), sorted(exact[month].values(), reverse=True)[:20][-1]
+        assert len(top) == min(20, len(exact[month]))
+        assert all(abs(n - exact[month][recipient]) <= 0.001 * total for recipient, n in top.items())
+        assert all(exact[month][recipient] >= kth - 0.002 * total for recipient in top)
+
+
+def test_small_summaries_undercount_by_their_share(spark):
+    rows = [("2001-07-01", [f"p{i}" for i in range(n)]) for n in range(1, 60)] + [("2001-07-02", ["p0"])] * 5
+    messages = spark.createDataFrame(rows, "local_date string, recipients array<string>").withColumn("local_date", F.to_date("local_date"))
+    summaries = traffic.daily_summaries(messages, size=10)
+    assert summaries.groupBy("local_date").count().agg(F.max("count")).first()[0] == 10
+    top = traffic.top_of_summaries(summaries, F.lit("all"), 3).orderBy("rank").collect()
+    assert [(row.recipient, row.estimated_count) for row in top] == [("p0", 64), ("p1", 58), ("p2", 57)]

@@ -5,21 +5,18 @@ from collections import defaultdict
 from mailflow.plans import archive, feed
 
 
-def test_response_lines_follow_the_running_best(spark, odd_tables):
-    pairs = archive.reply_pairs(spark, odd_tables).collect()
-    by_subject = defaultdict(list)
-    for p in pairs:
-        by_subject[p.subject].append(p)
+def test_response_lines_follow_each_improvement(spark, odd_tables):
+    nearest = defaultdict(dict)
+    for p in archive.reply_pairs(spark, odd_tables).collect():
+        reply = (p.sent_ms, p.source_path, p.recipient, p.sender)
+        nearest[p.subject][reply] = min(p.delta_ms, nearest[p.subject].get(reply, p.delta_ms))
     expected = []
-    for subject, rows in by_subject.items():
+    for subject, gaps in nearest.items():
         best = None
-        for p in sorted(rows, key=lambda p: (p.sent_ms, p.source_path, p.recipient, p.original_path)):
-            candidate = (p.delta_ms, p.sent_ms, p.sender, p.recipient)
-            best = candidate if best is None or candidate < best else best
-            expected.append(
-                f"==Response Email== ResponseCalculator({best[2]},{best[3]},{subject},{best[1]}) "
-                f"==Time Delta== {best[0]}"
-            )
+        for (sent_ms, _, recipient, sender), gap in sorted(gaps.items()):
+            if best is None or gap < best:
+                best = gap
+                expected.append(f"==Response Email== ResponseCalculator({sender},{recipient},{subject},{sent_ms}) ==Time Delta== {gap}")
     got = [r.line for r in archive.response_lines(spark, odd_tables).collect()]
     assert sorted(got) == sorted(expected)
 
