@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from mailflow.llm.tables import read_table, slices
 
 UNKNOWN = "und"
-SAMPLE_DOCUMENTS = 64
-"""Labelled documents per language that the automata learn from."""
-SAMPLE_BYTES = 600
-"""Bytes used of each of them."""
+SAMPLE_DOCUMENTS = 32
+"""Labelled documents per language that the automata learn from, each with its whole text."""
+SHORT_TEXT = 1_500
+"""Bytes up to which a labelled text is preferred, as an automaton takes hundreds of times the size of its text."""
 BLOCK = 256
 """Symbols after which a parse starts afresh, so that blocks can be parsed side by side."""
 
@@ -128,19 +128,20 @@ def is_held_out(doc_id: Column) -> Column:
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Fit the automata on a bounded sample of labelled rows.
 
-    Per language, the documents with the smallest hash in each of
-    ``SAMPLE_DOCUMENTS`` buckets give ``SAMPLE_BYTES`` bytes each, so what
-    reaches the driver is bounded by the number of languages.
+    Per language, each of ``SAMPLE_DOCUMENTS`` buckets gives the document with
+    the smallest hash, one of up to ``SHORT_TEXT`` bytes if it has any. So the
+    rows that reach the driver are bounded by the number of languages.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(is_held_out(F.col("doc_id")), F.lit(True)))
     order = F.xxhash64("doc_id")
-    chosen = labelled.groupBy("lang", F.pmod(order, F.lit(SAMPLE_DOCUMENTS)).alias("bucket")).agg(F.min_by("doc_id", order).alias("id"))
+    preferred = F.struct(F.octet_length("text") > SHORT_TEXT, order)
+    chosen = labelled.groupBy("lang", F.pmod(order, F.lit(SAMPLE_DOCUMENTS)).alias("bucket")).agg(F.min_by("doc_id", preferred).alias("id"))
     ids = [row.id for row in chosen.select("id").collect()]
-    start = F.substring(F.col("text").cast("binary"), 1, SAMPLE_BYTES)
+    text = F.col("text").cast("binary")
     samples: dict[str, list[bytes]] = {}
     if ids:
-        for lang, _, text in sorted(labelled.where(F.col("doc_id").isin(ids)).select("lang", "doc_id", start).distinct().collect()):
-            samples.setdefault(lang, []).append(bytes(text))
+        for lang, _, whole in sorted(labelled.where(F.col("doc_id").isin(ids)).select("lang", "doc_id", text).distinct().collect()):
+            samples.setdefault(lang, []).append(bytes(whole))
     return LanguageModel({lang: b"\n".join(texts) for lang, texts in samples.items()})
 
 

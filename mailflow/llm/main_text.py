@@ -29,7 +29,10 @@ LEAST_PAGES = 5
 SALTS = 64
 """Parts into which the pages of one host are dealt when its template is joined to them."""
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.S)
+# A tag has a bounded number of characters outside quotes, so that a "<" in plain text is not followed to the end of the page.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]{0,200})((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?){0,4000}+)>|<[!?][^>]{0,4000}>|([^<]+|<)", re.S
+)
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,7 +52,9 @@ STATE_BEFORE = frozenset("has have with without no hide".split())
 STATE_AFTER = frozenset("open closed enabled disabled".split())
 NEVER_NAMED = frozenset("html body main article".split())
 """Elements that hold the text, whatever their class says about the page."""
-CLOSED_BY = {"p": frozenset("p div article section h1 h2 h3 h4 h5 h6 ul ol table pre blockquote header footer nav aside form".split()), "li": frozenset(["li"])}
+CLOSED_BY = {"p": frozenset("p div article section h1 h2 h3 h4 h5 h6 ul ol table pre blockquote header footer nav aside form".split())}
+CLOSED_BY |= {"li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option", "optgroup"])}
+CLOSED_BY |= {"tr": frozenset("tr tbody tfoot".split()), "td": frozenset("td th tr tbody tfoot".split()), "th": frozenset("td th tr tbody tfoot".split())}
 
 
 @lru_cache(maxsize=100_000)
@@ -130,7 +135,7 @@ def page_branches(html: str) -> tuple[list[str], list[Branch]]:
                     branch.end = len(pieces)
                 del stack[depth:]
             continue
-        if stack[-1].tag in CLOSED_BY and tag in CLOSED_BY[stack[-1].tag]:
+        while stack[-1].tag in CLOSED_BY and tag in CLOSED_BY[stack[-1].tag]:
             stack.pop().end = len(pieces)
         named = {m[1].lower(): next(v for v in m.groups()[1:] if v is not None) for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
         names = f"{named.get('class', '')} {named.get('id', '')}".strip()

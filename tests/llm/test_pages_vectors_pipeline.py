@@ -114,3 +114,12 @@ def test_rows_loaded_twice_stay_once(spark):
 def test_pipeline_packs_every_remaining_document(spark, data_root):
     packed = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert packed.select("doc_id").distinct().count() > 150
+
+
+def test_unclosed_tags_and_cells_cost_no_more_than_their_length():
+    text = lambda html: main_text.main_text(html, frozenset())
+    loop = "if i <n or j <m then "
+    assert text(loop * 5_000) == (loop * 5_000).strip()
+    _, branches = main_text.page_branches("<table>" + "<tr><td>1<td>2" * 20_000 + "</table>")
+    assert sum(len(branch.path) for branch in branches) < 20 * len(branches)
+    assert text("<a title='1 > 0' href=x>go</a><dl><dt>a<dd>b<dt>c</dl><p class=\"it's\">d") == "go a b c d"
