@@ -48,7 +48,7 @@ FUNCTION_WORDS = frozenset(
     "many more most much neither none one other some such there here also however only once".split()
 )
 WORD = re.compile(r"[^\W_]+(?:[.,]\d+)*|[.!?:]|\n")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 class TemplateWords(dict):
