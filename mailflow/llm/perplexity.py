@@ -9,7 +9,7 @@ The logarithm of an interpolated probability is a sum over the orders: each
 context adds the logarithm of its share for lower orders, and each n-gram seen
 in trusted text adds what it gains over them. So every n-gram has one weight,
 unseen ones weigh nothing, and a document's score is the sum of the weights of
-its n-grams: one join and one sum.
+its n-grams.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from mailflow.llm.tables import read_table, slices, stored, table_id, task_id
 
@@ -31,6 +35,8 @@ CALIBRATION = 5
 MARKS = ".,;:!?()\""
 """Marks that are words of their own; any other stays part of its word."""
 START, END = "<s>", "</s>"
+PIECE_CHARACTERS = 16_000_000
+"""Documents are scored in pieces of about this much text; larger ones ask for fewer n-grams twice, but need more memory."""
 
 
 def words_of(text: str) -> list[str]:
@@ -52,7 +58,8 @@ def ngrams(texts: list[str], salt: str, order: int) -> tuple[np.ndarray, list[np
     owner = np.repeat(np.arange(len(texts)), [len(w) for w in words])
     codes, distinct = pd.factorize(np.array([word for text in words for word in text], dtype=object))
     single = pd.util.hash_array(distinct, categorize=False)[codes]
-    base = pd.util.hash_array(np.array([salt], dtype=object), categorize=False)[0]
+    # The space keeps the salt apart from all words: "en" is a word too, and equal hashes would cancel out.
+    base = pd.util.hash_array(np.array([f" {salt}"], dtype=object), categorize=False)[0]
     keys = [np.full(len(single), base)]
     for _ in range(order):
         mixed = (np.roll(keys[-1], 1) ^ single) * np.uint64(0x9E3779B97F4A7C15)
@@ -84,7 +91,9 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
 
     Below the highest order an n-gram counts in how many different contexts it
     occurs. The discounts for one, two, and three or more occurrences follow
-    from the counts of counts of each language and order.
+    from the counts of counts of each language and order. Contexts and shorter
+    n-grams are stored, so Spark knows their size: while they are small, the
+    many n-grams of the highest order are joined without a shuffle.
     """
     level = lambda size: counts.where(F.col("size") == size)
     # The order below single words gives every word known to the language the same chance, and one more to unknown words.
@@ -102,19 +111,42 @@ def kneser_ney(counts: DataFrame, order: int) -> DataFrame:
         discounts = tally.select("lang", *(cut(i).alias(f"d{i}") for i in (1, 2, 3)))
         taken = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         grams = grams.join(F.broadcast(discounts), "lang").select("lang", "gram", "context", "suffix", "n", taken.alias("taken"))
-        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("share"))
+        contexts = stored(grams.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("share")), "contexts")
         below = lower.select(F.col("gram").alias("suffix"), F.col("chance").alias("below"))
         joined = grams.join(contexts, "context").join(below, "suffix").withColumn("below", F.col("share") * F.col("below"))
         lower = joined.select("lang", "gram", "below", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("below")).alias("chance"))
         if size < order:
             lower = stored(lower, "chances")
-        weights = weights.unionByName(lower.select("gram", F.log(F.col("chance") / F.col("below")).alias("weight"))).unionByName(
-            contexts.select(F.col("context").alias("gram"), F.log("share").alias("weight"))
-        )
-    return weights.groupBy("gram").agg(F.sum("weight").alias("weight"))
+        weights = weights.unionByName(contexts.select(F.col("context").alias("gram"), F.log("share").alias("weight")))
+        gains = lower.select("gram", F.log(F.col("chance") / F.col("below")).alias("weight"))
+        if size < order:
+            weights = weights.unionByName(gains)
+    # N-grams of the highest order are no contexts, so each has one weight already.
+    return weights.groupBy("gram").agg(F.sum("weight").alias("weight")).unionByName(gains)
+
+
+def in_pieces(docs: DataFrame, most: int) -> DataFrame:
+    """``docs`` with a ``piece`` number: neighbouring rows share one until their texts hold ``most`` bytes.
+
+    Pieces depend on the place of a row alone, so no id or text that is
+    repeated often can make one large.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            ends = size + np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            numbers = piece + ends // most
+            if len(ends):
+                piece, size = int(numbers[-1]), int(ends[-1] % most)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "piece"])
+
+    return docs.mapInArrow(number, StructType([*docs.schema.fields, StructField("piece", LongType())]))
 
 
-def perplexities(docs: DataFrame, weights: DataFrame, languages: list[str], order: int) -> DataFrame:
+def perplexities(
+    docs: DataFrame, weights: DataFrame, languages: list[str], order: int, piece_characters: int = PIECE_CHARACTERS
+) -> DataFrame:
     """``doc_id, lang, perplexity, words`` of documents (``doc_id, lang, text``); the perplexity is per word.
 
     Rows with equal ids and languages are taken together, as one text; of several
@@ -122,37 +154,60 @@ def perplexities(docs: DataFrame, weights: DataFrame, languages: list[str], orde
     Documents without a language, or in one without a model, take the model
     that suits them best, which ``lang`` names. Texts without words have no
     perplexity.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches, "text"):
-            for model, rows in batch.groupby("model"):
-                owner, keys = ngrams(list(rows["text"].fillna("")), languages[model] if languages else "", order)
-                left = np.searchsorted(owner, np.arange(len(rows) + 1))
-                lead = max(1, order - 1)
+    Documents travel in pieces. A piece asks for the weight of each of its
+    different n-grams once, however many of its documents hold it, and scores
+    its texts with the weights that come back.
+    """
+    lead = max(1, order - 1)
+    models = range(max(1, len(languages)))
+
+    def keys_of(rows: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame, np.ndarray, list[np.ndarray], np.ndarray]]:
+        """For some rows at a time and each model that they ask for: model, rows, owners, the keys that count, words of each row."""
+        for part in slices([rows], "text"):
+            for model in models:
+                asking = part[(part["model"] == model) | (part["model"] < 0)]
+                if len(asking) == 0:
+                    continue
+                owner, keys = ngrams(list(asking["text"].fillna("")), languages[model] if languages else "", order)
+                left = np.searchsorted(owner, np.arange(len(asking) + 1))
                 # The end counts as a word, but not alone.
                 words = np.diff(left) - lead
                 words[words == 1] = 0
-                doc_ids = rows["doc_id"].array
-                yield pd.DataFrame({"doc_id": doc_ids, "model": model, "gram": keys[0][left[:-1]].view(np.int64), "n": words, "words": words})
                 inside = np.arange(len(owner)) - left[owner]
-                for size in range(1, order + 1):
-                    # The last start symbol is a context, but no word of the text.
-                    at = np.flatnonzero(inside >= (lead - 1 if size < order else lead))
-                    of_text = keys[size][at] ^ (owner[at].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-                    _, first, n = np.unique(of_text, return_index=True, return_counts=True)
-                    place = at[np.sort(first)]
-                    n = n[np.argsort(first)]
-                    grams = keys[size][place].view(np.int64)
-                    yield pd.DataFrame({"doc_id": doc_ids.take(owner[place]), "model": model, "gram": grams, "n": n, "words": 0})
+                # The last start symbol is a context, but no word of the text.
+                at = [np.flatnonzero(inside >= (lead - 1 if size < order else lead)) for size in range(1, order + 1)]
+                yield model, asking, np.concatenate([owner[a] for a in at]), [keys[0][:1], *(k[a] for k, a in zip(keys[1:], at, strict=True))], words
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        grams = np.empty(0, np.uint64)
+        for _, _, _, keys, _ in keys_of(rows):
+            grams = np.union1d(grams, np.concatenate(keys))
+        return pd.DataFrame({"piece": rows["piece"].iloc[0], "gram": grams.view(np.int64)})
+
+    def score(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        found = found.sort_values("gram")
+        # A last entry, so that every place searched for exists; it weighs nothing.
+        known = np.append(found["gram"].to_numpy(np.int64), np.iinfo(np.int64).max)
+        weight = np.append(found["weight"].to_numpy(float), 0.0)
+        out = [pd.DataFrame({"doc_id": [], "model": [], "score": [], "words": []})]
+        for model, asking, owner, (base, *keys), words in keys_of(rows):
+            grams = np.concatenate(keys).view(np.int64)
+            place = np.searchsorted(known, grams)
+            total = np.bincount(owner, np.where(known[place] == grams, weight[place], 0.0), len(asking))
+            start = np.searchsorted(known, base.view(np.int64)[0])
+            # Without a model there is no score.
+            each_word = weight[start] if known[start] == base.view(np.int64)[0] else np.nan
+            out.append(pd.DataFrame({"doc_id": asking["doc_id"].array, "model": model, "score": total + words * each_word, "words": words}))
+        return pd.concat(out[1:] or out)
 
     own = F.array_position(F.array(*map(F.lit, languages)).cast("array<string>"), F.col("lang")).cast("int") - 1
-    every = F.array(*map(F.lit, range(max(1, len(languages)))))
-    asked = docs.select(task_id("doc_id"), F.explode(F.when(own >= 0, F.array(own)).otherwise(every)).alias("model"), "text")
-    grams = asked.mapInPandas(count, "doc_id long, model int, gram long, n int, words int")
-    scores = grams.join(weights, "gram", "left").groupBy("doc_id", "model").agg(
-        F.sum(F.col("n") * F.col("weight")).alias("score"), F.sum("words").alias("words")
-    )
+    asked = docs.select(task_id("doc_id"), F.coalesce(own, F.lit(-1)).alias("model"), "text")
+    pieces = in_pieces(asked, piece_characters).repartition("piece")
+    grams = pieces.groupBy("piece").applyInPandas(ask, "piece long, gram long")
+    found = grams.join(weights, "gram").select("piece", "gram", "weight")
+    rows = pieces.groupBy("piece").cogroup(found.groupBy("piece")).applyInPandas(score, "doc_id long, model int, score double, words long")
+    scores = rows.groupBy("doc_id", "model").agg(F.sum("score").alias("score"), F.sum("words").alias("words"))
     perplexity = F.when(F.col("words") > 0, F.exp(-F.col("score") / F.col("words")))
     best = scores.groupBy("doc_id").agg(F.min_by("model", perplexity).alias("model"), F.min(perplexity).alias("perplexity"), F.max("words").alias("words"))
     names = F.array(*map(F.lit, languages)).cast("array<string>")
