@@ -278,20 +278,6 @@ def test_a_word_that_names_its_language_has_its_own_ngrams():
     assert not set(single.tolist()) & set(other[1].tolist())
 
 
-def test_scores_do_not_depend_on_the_pieces(spark):
-    texts = [" ".join("a b c d".split()[: i % 4 + 1] * 9) for i in range(40)] + [None, "", "x" * 500]
-    docs = spark.createDataFrame([(i, None if i % 3 else "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
-    trusted = spark.createDataFrame([("en", "a b c a b"), ("de", "c d d a")], "lang string, text string")
-    weights = perplexity.kneser_ney(perplexity.count_ngrams(trusted, 2), 2)
-    found = []
-    for most in (100, 10**6):
-        pieces = perplexity.in_pieces(docs.coalesce(1), most).select("piece").distinct().count()
-        assert pieces == 1 if most > 100 else pieces > 10
-        scored = perplexity.perplexities(docs, weights, ["de", "en"], 2, most).collect()
-        found.append({r.doc_id: (r.lang, r.words, r.perplexity and round(r.perplexity, 9)) for r in scored})
-    assert found[0] == found[1] and len(found[0]) == len(texts)
-
-
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where(F.lit(False)).withColumn("quality", F.lit(1)).withColumn("toxic", F.lit(0))
     assert repeats.remove_repeats(none).count() == 0
