@@ -1,9 +1,9 @@
 """Approximate answers at a fraction of the cost of exact ones.
 
-Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``)
-and quantiles its Greenwald-Khanna sketch (``percentile_approx``); both are
-partial aggregates whose per-task state has a fixed size, so a hot key costs
-no more than a cold one.
+Distinct counts use Spark's HyperLogLog++ sketch (``approx_count_distinct``), a
+partial aggregate whose per-task state has a fixed size, so a hot key costs
+no more than a cold one. Quantiles of reply gaps thin out the originals of long
+threads instead of listing every pair.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailflow.operators.replies import THREAD_KEY, by_thread
+from mailflow.operators.running import running_aggregates
 from mailflow.operators.traffic import top_k
 
 # Relative standard deviations of the distinct-count sketches.  About 95% of
@@ -20,9 +22,9 @@ from mailflow.operators.traffic import top_k
 CORRESPONDENTS_RSD = 0.04
 DAILY_PEOPLE_RSD = 0.02
 
-# Accuracy of the quantile sketch: rank error at most n / 10000, well inside
-# an allowance of n / 100.
-QUANTILE_ACCURACY = 10_000
+# Runs of originals a reply is compared with: ranks are off by at most n / 200,
+# well inside an allowance of n / 100.
+ORIGINAL_RUNS = 800
 
 
 def approx_distinct_correspondents(delivery_rows: DataFrame, rsd: float = CORRESPONDENTS_RSD) -> DataFrame:
@@ -64,18 +66,39 @@ def approx_daily_active_people(messages: DataFrame, rsd: float = DAILY_PEOPLE_RS
     )
 
 
-def approx_reply_gap_quantiles(pairs: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per subject: exact pair count, approximate median and 90th percentile gap."""
-    quantiles = F.percentile_approx("delta_ms", [0.5, 0.9], accuracy)
+def approx_reply_gap_quantiles(delivery_rows: DataFrame, most_runs: int = ORIGINAL_RUNS) -> DataFrame:
+    """Per subject: exact pair count, approximate median and 90th percentile gap.
+
+    The originals of a thread are cut into at most ``most_runs`` runs of
+    neighbours in time. A reply meets each run once, with the gap to its first
+    original standing for all of them, so a long thread costs its replies times
+    the runs and not times its originals. Only the two runs in which a gap's
+    bounds fall can be counted wrongly: ranks are off by at most four in
+    ``most_runs``. Threads with no more originals than runs are exact.
+    """
+    rows = by_thread(delivery_rows).groupBy(*THREAD_KEY, "is_original", "t").agg(F.count(F.lit(1)).alias("n"))
+    originals = running_aggregates(rows.where("is_original"), THREAD_KEY, [F.col("t")], [("upto", "sum", F.col("n"))])
+    sizes = originals.groupBy(*THREAD_KEY).agg(F.ceil(F.max("upto") / most_runs).alias("run_size"))
+    run = F.floor((F.col("upto") - 1) / F.col("run_size"))
+    runs = (
+        originals.join(sizes, [*THREAD_KEY])
+        .groupBy(*THREAD_KEY, run.alias("run"))
+        .agg(F.min("t").alias("first_t"), F.sum("n").alias("originals"))
+    )
+    gaps = (
+        rows.where("not is_original")
+        .join(runs, [*THREAD_KEY])
+        .groupBy("subject", F.abs(F.col("t") - F.col("first_t")).alias("delta_ms"))
+        .agg(F.sum(F.col("n") * F.col("originals")).alias("pairs"))
+    )
+    ranked = running_aggregates(gaps, ["subject"], [F.col("delta_ms")], [("upto", "sum", F.col("pairs"))])
+    totals = ranked.groupBy("subject").agg(F.max("upto").alias("pair_count"))
+    # The first gap at or beyond a tenth of the pairs times ``tenths``.
+    reached = lambda tenths: F.min(F.when(10 * F.col("upto") >= tenths * F.col("pair_count"), F.col("delta_ms")))
     return (
-        pairs.groupBy("subject")
-        .agg(F.count(F.lit(1)).alias("pair_count"), quantiles.alias("q"))
-        .select(
-            "subject",
-            "pair_count",
-            F.col("q")[0].cast("long").alias("median_ms"),
-            F.col("q")[1].cast("long").alias("p90_ms"),
-        )
+        ranked.join(totals, "subject")
+        .groupBy("subject", "pair_count")
+        .agg(reached(5).alias("median_ms"), reached(9).alias("p90_ms"))
     )
 
 

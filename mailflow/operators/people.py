@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.functions import strip_controls
@@ -13,6 +13,9 @@ from mailflow.session import materialize
 # A value's last "<", if a ">" follows it; the group is the text up to the first one.
 ANGLE_ADDRESS = r"<([^<>]*)>[^<]*\z"
 
+# Recipients of one message are paired in blocks of this many.
+PAIRED_BLOCK = 100
+
 DAMPING = 0.85
 # Scores are final once no score changes by more than this share in one step.
 SCORE_TOLERANCE = 1e-6
@@ -67,6 +70,34 @@ def mailbox_activity(messages: DataFrame) -> DataFrame:
     )
 
 
+def recipient_suggestions(messages: DataFrame, k: int) -> DataFrame:
+    """Per mailbox, the ``k`` others that receive most messages together with it, ranked; ties go to the smaller name.
+
+    ``share`` is the part of the mailbox's received messages that the companion
+    got too. Messages to the same people are counted before any two of them are
+    paired. Long lists are paired block by block, so that many tasks share the
+    work of one message to a whole company.
+    """
+    boxes = F.array_remove(F.array_distinct(F.transform("recipients", mailbox)), "")
+    lists = materialize(messages.groupBy(F.sort_array(boxes).alias("boxes")).agg(F.count(F.lit(1)).alias("n")).where("size(boxes) > 0"))
+    received = lists.select("n", F.explode("boxes").alias("mailbox")).groupBy("mailbox").agg(F.sum("n").alias("received"))
+    starts = F.sequence(F.lit(1), F.size("boxes"), F.lit(PAIRED_BLOCK))
+    blocks = lists.where("size(boxes) > 1").select("n", F.transform(starts, lambda i: F.slice("boxes", i, PAIRED_BLOCK)).alias("blocks"))
+    block_pairs = blocks.select("n", "blocks", F.explode("blocks").alias("own")).select("n", "own", F.explode("blocks").alias("others"))
+    together = (
+        block_pairs.repartition("own", "others")
+        .select("n", "others", F.explode("own").alias("mailbox"))
+        .select("n", "mailbox", F.explode("others").alias("companion"))
+        .where("mailbox != companion")
+        .groupBy("mailbox", "companion")
+        .agg(F.sum("n").alias("together"))
+    )
+    best_first = Window.partitionBy("mailbox").orderBy(F.desc("together"), "companion")
+    ranked = together.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    share = F.col("together") / F.col("received")
+    return ranked.join(received, "mailbox").select("mailbox", "rank", "companion", "together", share.alias("share"))
+
+
 def correspondent_ranks(messages: DataFrame) -> DataFrame:
     """Score mailboxes by who writes to them: mail from people who get much mail counts more.
 

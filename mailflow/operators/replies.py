@@ -113,7 +113,7 @@ def fastest_responses(pairs: DataFrame, gap_col: str = "delta_ms") -> DataFrame:
     )
 
 
-def _by_thread(delivery_rows: DataFrame) -> DataFrame:
+def by_thread(delivery_rows: DataFrame) -> DataFrame:
     """Deliveries with a subject, keyed by their thread as seen from the original's side."""
     orig = F.col("is_original")
     return delivery_rows.where(F.col("subject") != "").select(
@@ -147,7 +147,7 @@ def reply_stats(delivery_rows: DataFrame) -> DataFrame:
     earlier and later slices of the key, add the rest.  One pass over the
     deliveries feeds both sides, and no step holds a whole thread.
     """
-    both = with_buckets(_by_thread(delivery_rows), [*THREAD_KEY, "t"])
+    both = with_buckets(by_thread(delivery_rows), [*THREAD_KEY, "t"])
     part = [*THREAD_KEY, BUCKET]
     ordered = Window.partitionBy(*part).orderBy("t")
     before = ordered.rangeBetween(Window.unboundedPreceding, -1)
@@ -321,7 +321,7 @@ def thread_response_histogram(delivery_rows: DataFrame) -> DataFrame:
     each reply adds four marks to its thread and a running count of originals
     gives their numbers.
     """
-    rows = materialize(_by_thread(delivery_rows).select(*THREAD_KEY, "t", "is_original"))
+    rows = materialize(by_thread(delivery_rows).select(*THREAD_KEY, "t", "is_original"))
 
     def mark(shift: int, hour: int, day: int) -> Column:
         return F.struct((F.col("t") + shift).alias("at"), F.lit(hour).alias("hour"), F.lit(day).alias("day"))

@@ -379,6 +379,11 @@ def mailbox_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.mailbox_activity(messages(spark, tables_dir, "sender", "recipients", "created_at"))
 
 
+def recipient_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Per mailbox, the k mailboxes that most often receive the same messages."""
+    return people.recipient_suggestions(messages(spark, tables_dir, "recipients"), k)
+
+
 def correspondent_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mailboxes scored by the mail they get from people who get much mail themselves."""
     return people.correspondent_ranks(messages(spark, tables_dir, "sender", "recipients"))
@@ -409,7 +414,7 @@ def approx_daily_active_people(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_reply_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject: pairs and approximate median and 90th percentile reply gap."""
-    return approx.approx_reply_gap_quantiles(reply_pairs(spark, tables_dir))
+    return approx.approx_reply_gap_quantiles(deliveries(spark, tables_dir))
 
 
 def approx_top_recipients(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

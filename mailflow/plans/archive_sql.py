@@ -522,6 +522,20 @@ FROM (SELECT *, {_MAILBOX.format(x="v")} AS mailbox FROM (
   UNION ALL SELECT source_path, created_at, recipient, false FROM deliveries))
 GROUP BY mailbox""")
 
+RECIPIENT_SUGGESTIONS = _with(f""",
+received AS (
+  SELECT DISTINCT source_path, {_MAILBOX.format(x="recipient")} AS mailbox FROM deliveries
+  WHERE {_MAILBOX.format(x="recipient")} <> ''
+),
+together AS (
+  SELECT a.mailbox, b.mailbox AS companion, count(*) AS together
+  FROM received a JOIN received b ON a.source_path = b.source_path AND a.mailbox <> b.mailbox
+  GROUP BY ALL
+)
+SELECT *, together / (SELECT count(*) FROM received r WHERE r.mailbox = t.mailbox) AS share
+FROM (SELECT *, row_number() OVER (PARTITION BY mailbox ORDER BY together DESC, companion) AS rank FROM together) t
+WHERE rank <= 5""")
+
 CATEGORY_RESPONSE_TIMES = _with(r""",
 category_lines AS (
   SELECT replace(source_path || '|', '.cats|', '.txt') AS source_path,

@@ -1,12 +1,14 @@
 """Sketch answers stay inside their error allowances."""
 
+import bisect
 import math
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailflow.operators import traffic
+from mailflow.operators import approx, traffic
 from mailflow.plans import archive
 
 
@@ -41,15 +43,15 @@ def test_daily_active_people(spark, tables):
 
 
 def test_gap_quantiles(spark, tables):
-    approx = {r.subject: r for r in archive.approx_reply_gap_quantiles(spark, tables).collect()}
+    found = {r.subject: r for r in archive.approx_reply_gap_quantiles(spark, tables).collect()}
     gaps = {}
     for p in archive.reply_pairs(spark, tables).select("subject", "delta_ms").collect():
         gaps.setdefault(p.subject, []).append(p.delta_ms)
-    assert set(approx) == set(gaps)
+    assert set(found) == set(gaps)
     for subject, values in gaps.items():
         values.sort()
         n = len(values)
-        row = approx[subject]
+        row = found[subject]
         assert row.pair_count == n
         for q, got in ((0.5, row.median_ms), (0.9, row.p90_ms)):
             target = min(max(math.ceil(q * n), 1), n)
@@ -101,3 +103,20 @@ def test_small_summaries_undercount_by_their_share(spark):
     assert summaries.groupBy("local_date").count().agg(F.max("count")).first()[0] == 10
     top = traffic.top_of_summaries(summaries, F.lit("all"), 3).orderBy("rank").collect()
     assert [(row.recipient, row.estimated_count) for row in top] == [("p0", 64), ("p1", 58), ("p2", 57)]
+
+
+def test_gap_quantiles_of_long_threads_without_all_pairs(spark):
+    draw = random.Random(5)
+    time = lambda: int(10 ** draw.uniform(0, 8)) if draw.random() < 0.7 else 1000
+    rows = [(f"o{i}", "ann", "bob", "plan", time(), True) for i in range(1500)]
+    rows += [(f"r{i}", "bob", "ann", "plan", time(), False) for i in range(60)]
+    rows += [("o", "ann", "cat", "plan", 5, True), ("r", "cat", "ann", "plan", 3, False), ("s", "cat", "ann", "lone", 3, False)]
+    schema = "source_path string, sender string, recipient string, subject string, sent_ms long, is_original boolean"
+    deliveries = spark.createDataFrame(rows, schema).withColumn("local_date", F.lit(None).cast("date"))
+    gaps = sorted([abs(o[4] - r[4]) for o in rows[:1500] for r in rows[1500:1560]] + [2])
+    (row,) = approx.approx_reply_gap_quantiles(deliveries).collect()
+    assert (row.subject, row.pair_count) == ("plan", len(gaps))
+    for share, got in ((0.5, row.median_ms), (0.9, row.p90_ms)):
+        target = math.ceil(share * len(gaps))
+        assert got in gaps
+        assert bisect.bisect_left(gaps, got) + 1 - len(gaps) / 200 <= target <= bisect.bisect_right(gaps, got) + len(gaps) / 200

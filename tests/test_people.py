@@ -79,3 +79,13 @@ def test_empty_archive(messages):
     assert people.correspondent_ranks(none).count() == 0
     assert people.conversations(people.conversation_messages(none)).count() == 0
     assert people.mailbox_activity(none).count() == 0
+
+
+def test_suggestions_from_long_recipient_lists(spark):
+    team = [f"p{i:03}@x.test" for i in range(230)]
+    rows = [(team,), (team[::-1],), (["P000@x.test", "p229@x.test", "<p229@X.test>", ""],), (["p001@x.test"],), ([],)]
+    found = people.recipient_suggestions(spark.createDataFrame(rows, "recipients array<string>"), k=2).collect()
+    best = {(r.mailbox, r["rank"]): (r.companion, r.together, r.share) for r in found}
+    assert len(best) == len(found) == 2 * len(team)
+    assert best[team[0], 1] == (team[229], 3, 1.0) and best[team[0], 2] == (team[1], 2, 2 / 3)
+    assert best[team[1], 1] == (team[0], 2, 2 / 3) and best[team[150], 2] == (team[1], 2, 1.0)
