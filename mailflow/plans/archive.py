@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.functions import header_block
-from mailflow.operators import approx, categories, ingest, people, replies, reports, traffic, trees
+from mailflow.operators import approx, categories, filing, ingest, people, replies, reports, traffic, trees
 from mailflow.plans.ingest_job import read_messages
 from mailflow.plans.refresh_job import refresh_store
 from mailflow.plans.tables import archive
 from mailflow.session import materialize, shared_dir
 from mailflow.sources import archive as archive_source
 
+logger = logging.getLogger(__name__)
+
 # --- scan -----------------------------------------------------------------
 
 
@@ -366,6 +370,34 @@ def unmatched_category_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.unmatched_category_files(files, messages(spark, tables_dir, "source_path"))
 
 
+def _filed_and_other(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The words of accepted messages: one row per category of filed ones, and one per other message."""
+    words = materialize(filing.message_words(archive(spark, tables_dir)))
+    filed = materialize(
+        categories.category_files(archive(spark, tables_dir)).select(F.col("message_path").alias("source_path"), F.inline("categories"))
+    )
+    return words.join(filed, "source_path"), words.join(filed, "source_path", "left_anti")
+
+
+def category_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for each message that nobody has filed; the log tells how often such suggestions are right."""
+    filed, other = _filed_and_other(spark, tables_dir)
+    report = filing.suggestion_accuracy(filed).first()
+    if report.tested:
+        logger.info(
+            "Right for %.1f%% of %d filed messages kept out of learning; always the commonest category: %.1f%%",
+            100 * report.accuracy,
+            report.tested,
+            100 * report.commonest_accuracy,
+        )
+    return filing.suggest_categories(other, filed)
+
+
+def category_suggestion_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often suggested categories are right for filed messages kept out of learning, beside the commonest category."""
+    return filing.suggestion_accuracy(_filed_and_other(spark, tables_dir)[0])
+
+
 # --- people ---------------------------------------------------------------
 
 
