@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailflow.operators import ingest, replies
+from mailflow.plans.archive import messages
 from mailflow.plans.tables import feed, table_path
 from mailflow.session import shared_dir
-from mailflow.streaming import jobs, lateness, overdue
+from mailflow.streaming import contacts, jobs, lateness, overdue
 from mailflow.streaming.feed import (
     MESSAGES_TABLE_SCHEMA,
     REJECTS_TABLE_SCHEMA,
@@ -161,6 +162,16 @@ def stream_overdue_replies(spark: SparkSession, tables_dir: str, wait_h: int = W
     return overdue.read_alerts(spark, f"{run}/alerts")
 
 
+def stream_first_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live mail between people who had never exchanged mail, with the archive as memory."""
+    run = _ingest_run(spark, tables_dir, "first-contacts")
+    contacts.past_contacts(messages(spark, tables_dir, "sender", "recipients", "created_at")).write.parquet(f"{run}/contacts")
+    contacts.start_first_contact_alerts(
+        spark, f"{run}/messages", f"{run}/contacts", f"{run}/alerts", f"{run}/checkpoints/alerts", available_now=True
+    ).awaitTermination()
+    return contacts.read_alerts(spark, f"{run}/alerts")
+
+
 def ingestion_time_reply_pairs(spark: SparkSession, tables_dir: str, window_s: int = replies.WINDOW_S) -> DataFrame:
     """Reply matching on ingestion-time windows, run live over the feed.
 

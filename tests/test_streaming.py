@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from mailflow.operators import ingest, replies, traffic
-from mailflow.streaming import jobs, lateness, overdue
+from mailflow.operators import ingest, people, replies, traffic
+from mailflow.plans import archive, feed
+from mailflow.streaming import contacts, jobs, lateness, overdue
 from mailflow.streaming.feed import first_deliveries, parse_feed
 from mailflow.streaming.lateness import with_watermarks
 from tests.messages import render
@@ -276,6 +277,53 @@ def test_overdue_alerts_come_once(spark, scratch):
     assert alerts() == ["o2", "o4"]
 
 
+def test_first_contacts_are_told_once(spark, scratch):
+    # Ann and Bob wrote before; the archive has Cat's mail to Dan only after it arrived live.
+    past = [_message("p1", 100, False, "ann@x.test", "bob@x.test"), _message("p2", 20_007, True, "cat@x.test", "dan@x.test")]
+    rows = spark.createDataFrame([(m["sender"], m["recipients"], m["created_at"]) for m in past], "sender string, recipients array<string>, created_at timestamp")
+    contacts.past_contacts(rows).write.parquet(f"{scratch}/contacts")
+
+    def alerts(number, *rows):
+        if rows:
+            _write_files(f"{scratch}/messages/batch_id={number}", [rows], MESSAGE_SCHEMA)
+        contacts.start_first_contact_alerts(
+            spark, f"{scratch}/messages", f"{scratch}/contacts", f"{scratch}/alerts", f"{scratch}/ckpt", available_now=True
+        ).awaitTermination()
+        return sorted((r.source_path, r.sender, r.recipient) for r in contacts.read_alerts(spark, f"{scratch}/alerts").collect())
+
+    first = [("m2", "cat@x.test", "dan@x.test"), ("m4", "eve@x.test", "ann@x.test")]
+    assert first == alerts(
+        0,
+        _message("m5", 1, False, "Eve <EVE@x.test>", "ann@x.test", arrival=9),
+        _message("m1", 1, True, "Ann@x.test", "bob@x.test", arrival=1),
+        _message("m2", 1, True, "cat@x.test", "dan@x.test", arrival=7),
+        _message("m3", 1, True, "eve@x.test", "Eve <eve@x.test>", arrival=3),
+        _message("m4", 1, True, "eve@x.test", "ann@x.test", arrival=4),
+    )
+    _forget_last_commit(f"{scratch}/ckpt")
+    assert alerts(1) == first
+    new = _message("m7", 1, True, "dan@x.test", "eve@x.test", arrival=21)
+    assert alerts(2, _message("m6", 1, True, "dan@x.test", "cat@x.test", arrival=20), new) == [*first, ("m7", "dan@x.test", "eve@x.test")]
+
+
+def test_first_contacts_of_the_feed(spark, odd_tables):
+    box = lambda rows: rows.withColumn("sender", people.mailbox(F.col("sender"))).withColumn("recipients", F.transform("recipients", people.mailbox))
+    past = {}
+    for m in box(archive.messages(spark, odd_tables)).collect():
+        for reader in m.recipients:
+            pair = frozenset((m.sender, reader))
+            past[pair] = min(past.get(pair, m.created_at), m.created_at)
+    expected, seen = set(), set()
+    for m in sorted(box(feed.feed_messages(spark, odd_tables)).collect(), key=lambda m: (m.arrived_at, m.feed_seq)):
+        for reader in set(m.recipients) - {m.sender, ""}:
+            pair = frozenset((m.sender, reader))
+            if m.sender and pair not in seen and not (pair in past and past[pair] < m.arrived_at):
+                expected.add((m.source_path, m.sender, reader, m.arrived_at))
+            seen.add(pair)
+    got = [tuple(r) for r in feed.stream_first_contacts(spark, odd_tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and expected
+
+
 def test_ingestion_time_windows_split_pairs(spark, scratch):
     # Messages of arrival n were ingested at 50,000 + 100 n seconds: o and r1 share a window of 150 s, r2 came later.
     rows = [_message("o", 1000, True, arrival=1), _message("r1", 1040, False, arrival=2), _message("r2", 1050, False, arrival=9)]
