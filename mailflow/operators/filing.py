@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailflow.operators.ingest import accepted, one_copy_per_path, parse_files
+from mailflow.session import materialize
 from mailflow.sources.archive import is_scanned
 
 PAIR = ("category_group", "category")
@@ -34,11 +35,12 @@ def message_words(archive: DataFrame) -> DataFrame:
 
 
 def telling_words(filed: DataFrame) -> DataFrame:
-    """``word, clue``: the category each word speaks for most, and how strongly.
+    """``word, strength_rank`` and ``PAIR``: the category each word speaks for most, and its place among all words by strength.
 
     ``filed`` has a row for each message and category (``words`` and ``PAIR``).
     The strength is the logarithm of how much the word raises the odds of the
-    category over its usual odds.
+    category over its usual odds. Ranks differ between words and grow with the
+    strength, then with the category.
     """
     sizes = filed.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("messages"))
     total = sizes.agg(F.sum("messages")).first()[0] or 0
@@ -48,7 +50,9 @@ def telling_words(filed: DataFrame) -> DataFrame:
     odds = (F.col("n") + DOUBT * F.col("usual")) / (F.col("n_all") - F.col("n") + DOUBT * (1 - F.col("usual")))
     strength = F.log(odds * (1 - F.col("usual")) / F.col("usual"))
     clues = with_word.join(everywhere, "word").join(usual, [*PAIR])
-    return clues.groupBy("word").agg(F.max(F.struct(strength.alias("strength"), *PAIR)).alias("clue"))
+    told = clues.groupBy("word").agg(F.max(F.struct(strength.alias("strength"), *PAIR)).alias("clue"))
+    ranked = told.orderBy("clue", "word").select("word", F.monotonically_increasing_id().alias("strength_rank"), *(f"clue.{c}" for c in PAIR))
+    return materialize(ranked)  # Computed again, ranks could differ.
 
 
 def commonest_category(filed: DataFrame) -> tuple[int, int] | None:
@@ -66,8 +70,9 @@ def suggest_categories(messages: DataFrame, filed: DataFrame) -> DataFrame:
     if common is None:
         return messages.where(F.lit(False)).select("source_path", *(F.lit(0).alias(c) for c in PAIR))
     words = messages.select("source_path", F.explode_outer("words").alias("word"))
-    best = words.join(telling_words(filed), "word", "left").groupBy("source_path").agg(F.max("clue").alias("clue"))
-    return best.select("source_path", *(F.coalesce(f"clue.{c}", F.lit(value)).alias(c) for c, value in zip(PAIR, common, strict=True)))
+    # Picked by a number, the best word so far is all that a task holds of a message; structs would have all its words sorted.
+    best = (F.coalesce(F.max_by(c, "strength_rank"), F.lit(value)).alias(c) for c, value in zip(PAIR, common, strict=True))
+    return words.join(telling_words(filed), "word", "left").groupBy("source_path").agg(*best)
 
 
 def suggestion_accuracy(filed: DataFrame) -> DataFrame:

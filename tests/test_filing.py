@@ -26,6 +26,20 @@ def test_marker_words_decide_also_in_long_messages(spark):
     assert report.tested > 250 and report.accuracy > 0.95 and 0.7 < report.commonest_accuracy < 0.95
 
 
+def test_equally_telling_words_point_to_the_largest_category(spark):
+    filed = spark.createDataFrame([("a", ["x", "z"], 1, 1), ("b", ["y"], 1, 2), ("c", ["w"], 2, 1)], FILED)
+    new = spark.createDataFrame([("n1", ["x", "y"]), ("n2", ["w", "x", "y"]), ("n3", ["z", "x"])], "source_path string, words array<string>")
+    got = {r.source_path: (r.category_group, r.category) for r in filing.suggest_categories(new, filed).collect()}
+    assert got == {"n1": (1, 2), "n2": (2, 1), "n3": (1, 1)}
+
+
+def test_the_words_of_messages_are_not_sorted_to_find_the_best(spark):
+    filed = spark.createDataFrame([("a", ["x"], 1, 1), ("b", ["y"], 1, 2)], FILED)
+    suggested = filing.suggest_categories(spark.createDataFrame([("n", ["x", "y"])], "source_path string, words array<string>"), filed)
+    plan = suggested._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_nothing_filed_suggests_nothing(spark):
     none = spark.createDataFrame([], FILED)
     assert filing.suggest_categories(spark.createDataFrame([("a", ["b"])], "source_path string, words array<string>"), none).count() == 0
