@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,29 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def stored_in_parts(spark: SparkSession, part: Callable[[int], DataFrame], parts: int, name: str) -> DataFrame:
+    """``part(0)``, ``part(1)`` and so on, computed one after another and stored as one table.
+
+    With ``shuffle_files_freed``, only one part's shuffles take disk at a time.
+    """
+    folder = shared_dir(spark, name)
+    for i in range(parts):
+        part(i).write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes the shuffle files of each table as soon as it is written, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def slices(batches: Iterable[pd.DataFrame], column: str, most: int = 4_000_000) -> Iterator[pd.DataFrame]:
     """The same rows in pieces of about ``most`` characters of ``column``.
 

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -232,6 +233,15 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert {r.doc_id for r in untaught} == {r[0] for r in rows + noise} - {502, 503}
 
 
+def test_quality_frees_the_counts_behind_its_model(spark):
+    docs = spark.createDataFrame([(i, f"a river runs under bridge {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    assert perplexity.judge_quality(docs, labels).count() == 20
+    root = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    newest = max(root.glob("ngrams-*"), key=lambda folder: folder.stat().st_mtime)
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(newest)).count() == 0
+
+
 def chance(corpus, order, gram):
     """Interpolated modified Kneser-Ney probability of the last word of ``gram``, straight from its definition."""
     if not gram:
