op4_nearest_embeddings: search the sorted projections for a group of queries at once

Symptom: Nearest-neighbour search took most of its CPU time in Python, and its cost per GB rose steeply from the small to the larger table.
Evidence: On 51,282 vectors, Python took 2,551 of 2,774 task seconds a GB. Each query counted its windows anew at up to seven radii, then scored nearly every vector it had verified a second time.
Fix: A group of queries counts window hits and verifies vectors by whole arrays, finds its radius by halving the list of radii, and scores only the nearest verified vectors exactly. Radii, lines and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 315 -> 133 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 15427 -> 1930 s, shuffle 1.97 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 692 -> 125 s, peak JVM execution memory of a task 182 -> 161 MB; with hot keys, at 0.6 GB of input CPU 240 -> 146 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,8 @@ sorted. A query opens a window around its own value on every line. Vectors
 that fall into enough of these windows are verified against the query. If too
 few verified vectors lie within the window's radius, all windows widen and
 are read again from the same sorted arrays, so one index serves every radius.
+Queries go through an index in groups: a group's windows are counted, and its
+vectors verified, by whole arrays.
 
 The table is dealt into blocks by a hash of the vector id, and the queries
 are sent to every block in blocks of their own, so a task holds one of each.
@@ -27,8 +29,13 @@ REACH = 1.5
 """Half a window's width, in multiples of the radius searched."""
 SHARE = 0.7
 """Share of the lines on which a vector must fall into the window."""
-FIRST_RADIUS, WIDEN = 0.3, 1.3
+RADII = 0.3 * 1.3 ** np.arange(9)
+"""Radii searched, in order. Unit vectors are at most 2 apart, so the last one holds them all."""
+ROUNDING = 1e-9
+"""Squared distances that differ by less may be equal."""
 BLOCK_ROWS, QUERY_ROWS = 8192, 4096
+QUERIES_AT_ONCE = 32
+"""Queries searched together, which bounds the arrays that hold a value for each query and vector."""
 
 
 class ProjectionIndex:
@@ -36,30 +43,51 @@ class ProjectionIndex:
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        lines = np.random.default_rng(5).standard_normal((vectors.shape[1], LINES))
-        self.lines = lines
-        values = vectors @ lines
-        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(values.T, self.order, axis=1)
-
-    def near(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Rows verified for one unit vector; the ``wanted`` nearest are among them with high probability."""
-        centre = query @ self.lines
-        radius = FIRST_RADIUS
-        checked = np.zeros(len(self.vectors), bool)
-        distance = np.full(len(self.vectors), np.inf)
-        while True:
-            low = [np.searchsorted(v, c - REACH * radius, "left") for v, c in zip(self.values, centre, strict=True)]
-            high = [np.searchsorted(v, c + REACH * radius, "right") for v, c in zip(self.values, centre, strict=True)]
-            inside = np.concatenate([o[a:b] for o, a, b in zip(self.order, low, high, strict=True)])
-            hits = np.bincount(inside, minlength=len(self.vectors))
-            fresh = np.flatnonzero((hits >= SHARE * LINES) & ~checked)
-            checked[fresh] = True
-            distance[fresh] = np.sqrt(np.maximum(0, 2 - 2 * (self.vectors[fresh] @ query)))
-            # Unit vectors are at most 2 apart.
-            if np.count_nonzero(distance <= radius) >= wanted or radius > 2:
-                return np.flatnonzero(checked)
-            radius *= WIDEN
+        self.lines = np.random.default_rng(5).standard_normal((vectors.shape[1], LINES))
+        values = (vectors @ self.lines).T
+        order = np.argsort(values, axis=1, kind="stable")
+        self.values = np.take_along_axis(values, order, axis=1)
+        # Where each vector stands on each line; small integers are quicker to compare than the values.
+        places = np.arange(len(vectors), dtype=np.min_scalar_type(len(vectors)))
+        self.places = np.empty(order.shape, places.dtype)
+        np.put_along_axis(self.places, order, places[None, :], axis=1)
+
+    def colliding(self, centres: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """For each query, which vectors fall into its window on enough lines; ``reach`` is half its windows' width."""
+        hits = np.zeros((len(centres), len(self.vectors)), np.uint8)
+        for values, places, centre in zip(self.values, self.places, centres.T, strict=True):
+            first = np.searchsorted(values, centre - reach, "left").astype(places.dtype)[:, None]
+            end = np.searchsorted(values, centre + reach, "right").astype(places.dtype)[:, None]
+            hits += ((places >= first) & (places < end)).view(np.uint8)
+        return hits >= SHARE * LINES
+
+    def near(self, queries: np.ndarray, wanted: int) -> list[np.ndarray]:
+        """For each unit vector, the rows of the ``wanted`` nearest verified vectors, and of any as near as the last of them.
+
+        A query takes the smallest radius that holds enough verified vectors.
+        Windows of a larger radius contain those of a smaller one, so it is
+        found by halving the list of radii.
+        """
+        centres = queries @ self.lines
+        found = [np.empty(0, int)] * len(queries)
+        low, high = np.zeros(len(queries), int), np.full(len(queries), len(RADII) - 1)
+        while len(left := np.flatnonzero(low <= high)):
+            step = (low[left] + high[left]) // 2
+            radius = RADII[step]
+            met = self.colliding(centres[left], REACH * radius)
+            seen = np.flatnonzero(met.any(axis=0))
+            met = met[:, seen]
+            squares = np.where(met, 2 - 2 * (queries[left] @ self.vectors[seen].T), np.inf)
+            enough = (np.count_nonzero(squares <= radius[:, None] ** 2, axis=1) >= wanted) | (step == len(RADII) - 1)
+            for i in np.flatnonzero(enough):
+                rows = np.flatnonzero(met[i])
+                if len(rows) > wanted:
+                    last = np.partition(squares[i, rows], wanted - 1)[wanted - 1]
+                    rows = rows[~(squares[i, rows] > last + ROUNDING)]
+                found[left[i]] = seen[rows]
+            high[left[enough]] = step[enough] - 1
+            low[left[~enough]] = step[~enough] + 1
+        return found
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -93,13 +121,16 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
             ids, raw = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy())
             norms = np.sqrt((raw * raw).sum(axis=1))
             index = ProjectionIndex(raw / norms[:, None])
-            for query_id, vector in zip(wanted["query_id"], wanted["embedding"], strict=True):
-                norm = np.sqrt((vector * vector).sum())
-                near = index.near(vector / norm, neighbours + 1)
-                near = near[ids[near] != query_id]
-                scores = (raw[near] * vector).sum(axis=1) / (norms[near] * norm)
-                best = np.lexsort((ids[near], -scores))[:neighbours]
-                found += [(query_id, ids[near[i]], scores[i]) for i in best]
+            for start in range(0, len(wanted), QUERIES_AT_ONCE):
+                some = wanted.iloc[start : start + QUERIES_AT_ONCE]
+                asking = np.stack(some["embedding"].to_numpy())
+                asking_norms = np.sqrt((asking * asking).sum(axis=1))
+                rows_near = index.near(asking / asking_norms[:, None], neighbours + 1)
+                for query_id, vector, norm, near in zip(some["query_id"], asking, asking_norms, rows_near, strict=True):
+                    near = near[ids[near] != query_id]
+                    scores = (raw[near] * vector).sum(axis=1) / (norms[near] * norm)
+                    best = np.lexsort((ids[near], -scores))[:neighbours]
+                    found += [(query_id, ids[near[i]], scores[i]) for i in best]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     keys = ("block", "query_block")

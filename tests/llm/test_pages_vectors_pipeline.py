@@ -87,6 +87,25 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_a_group_of_queries_gets_only_its_nearest_vectors():
+    draw = np.random.default_rng(6)
+    vectors = draw.standard_normal((700, 24))
+    vectors[300:340] = vectors[7]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    asking = np.array([0, 7, 50, 699])
+    found = neighbours.ProjectionIndex(vectors).near(vectors[asking], 6)
+    for query, rows in zip(asking, found, strict=True):
+        if query == 7:
+            assert list(rows) == [7, *range(300, 340)]
+        else:
+            assert set(rows) == set(np.argsort(-vectors @ vectors[query])[:6])
+
+
+def test_an_index_of_fewer_vectors_than_wanted_gives_all():
+    vectors = np.eye(3)
+    assert [list(rows) for rows in neighbours.ProjectionIndex(vectors).near(vectors[:2], 6)] == [[0, 1, 2]] * 2
+
+
 def test_pipeline_keeps_clean_documents(spark, odd_tables):
     docs = spark.read.parquet(f"{odd_tables}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
