recipient_suggestions: count the pairs of two groups of mailboxes in one task

Symptom: On larger archives the query spilled to disk while it counted which mailboxes are addressed together.
Evidence: On 1,034,410 files (0.9 GB), Spark's event log shows 2,604 MB spilled to disk and up to 956 MB held by one task. Seven tasks paired all recipients, and nearly every pair was then shuffled once more.
Fix: Mailboxes are dealt into groups, as many as the number of pairs asks for. Each task pairs the members of two groups and counts them to the end, each pair once for both directions.
Effect: at 1 GB of input CPU 870 -> 616 s, shuffle 4.01 -> 1.72 GB, spill 2.26 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 41 -> 19 s, peak JVM execution memory of a task 671 -> 164 MB; at 6 GB of input CPU 4145 -> 2976 s, shuffle 28.93 -> 16.04 GB, spill 15.19 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 196 -> 28 s, peak JVM execution memory of a task 2584 -> 336 MB; with hot keys, at 1 GB of input CPU 823 -> 658 s, shuffle 4.01 -> 1.72 GB, spill 2.26 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 671 -> 164 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from mailflow.session import materialize
 # A value's last "<", if a ">" follows it; the group is the text up to the first one.
 ANGLE_ADDRESS = r"<([^<>]*)>[^<]*\z"
 
-# Recipients of one message are paired in blocks of this many.
-PAIRED_BLOCK = 100
+# Pairs of recipients that one task should count, repeats included.
+PAIRS_PER_TASK = 250_000
 
 DAMPING = 0.85
 # Scores are final once no score changes by more than this share in one step.
@@ -75,23 +77,38 @@ def recipient_suggestions(messages: DataFrame, k: int) -> DataFrame:
 
     ``share`` is the part of the mailbox's received messages that the companion
     got too. Messages to the same people are counted before any two of them are
-    paired. Long lists are paired block by block, so that many tasks share the
-    work of one message to a whole company.
+    paired. Mailboxes are dealt into groups, and each task pairs the members of
+    two groups, so it counts its pairs to the end and no pair is sent on before
+    it is ranked. There are as many groups as the number of pairs asks for. A
+    pair is counted once and ranked for both of its mailboxes.
     """
     boxes = F.array_remove(F.array_distinct(F.transform("recipients", mailbox)), "")
     lists = materialize(messages.groupBy(F.sort_array(boxes).alias("boxes")).agg(F.count(F.lit(1)).alias("n")).where("size(boxes) > 0"))
     received = lists.select("n", F.explode("boxes").alias("mailbox")).groupBy("mailbox").agg(F.sum("n").alias("received"))
-    starts = F.sequence(F.lit(1), F.size("boxes"), F.lit(PAIRED_BLOCK))
-    blocks = lists.where("size(boxes) > 1").select("n", F.transform(starts, lambda i: F.slice("boxes", i, PAIRED_BLOCK)).alias("blocks"))
-    block_pairs = blocks.select("n", "blocks", F.explode("blocks").alias("own")).select("n", "own", F.explode("blocks").alias("others"))
-    together = (
-        block_pairs.repartition("own", "others")
-        .select("n", "others", F.explode("own").alias("mailbox"))
-        .select("n", "mailbox", F.explode("others").alias("companion"))
-        .where("mailbox != companion")
-        .groupBy("mailbox", "companion")
+    pairs = lists.select(F.sum(F.size("boxes").cast("double") ** 2 / 2)).first()[0] or 0
+    groups = math.ceil(math.sqrt(2 * pairs / PAIRS_PER_TASK)) or 1
+    tasks = groups * (groups + 1) // 2
+    members = lambda g: F.filter("boxes", lambda b: F.pmod(F.xxhash64(b), F.lit(groups)) == g)
+    dealt = F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), lambda g: F.struct(g.alias("group"), members(g).alias("members")))
+    met = (
+        lists.where("size(boxes) > 1")
+        .repartition(tasks, "boxes")
+        .select("n", F.filter(dealt, lambda g: F.size(g["members"]) > 0).alias("groups"))
+        # Before a plain explode, Spark would build the groups once more to look for empty arrays.
+        .select("n", "groups", F.explode_outer("groups").alias("a"))
+        .select("n", "a", F.explode_outer("groups").alias("b"))
+        .where("a.group <= b.group")
+        .select("n", "a", "b", F.expr("int(b.group * (b.group + 1) div 2 + a.group)").alias("task"))
+        .repartitionById(tasks, "task")
+    )
+    counted = (
+        met.select("n", "task", "a.group", "b", F.explode("a.members").alias("one"))
+        .select("n", "task", "one", (F.col("group") < F.col("b.group")).alias("apart"), F.explode("b.members").alias("other"))
+        .where("if(apart, one != other, one < other)")
+        .groupBy("task", "one", "other")
         .agg(F.sum("n").alias("together"))
     )
+    together = counted.selectExpr("stack(2, one, other, together, other, one, together) as (mailbox, companion, together)")
     best_first = Window.partitionBy("mailbox").orderBy(F.desc("together"), "companion")
     ranked = together.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     share = F.col("together") / F.col("received")

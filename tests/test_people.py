@@ -1,12 +1,16 @@
 """Conversations and ranks against direct statements of the same rules over collected messages."""
 
+import random
+import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailflow.operators import people
 from mailflow.plans import archive
+from tests.plans import formatted_plan
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +93,23 @@ def test_suggestions_from_long_recipient_lists(spark):
     assert len(best) == len(found) == 2 * len(team)
     assert best[team[0], 1] == (team[229], 3, 1.0) and best[team[0], 2] == (team[1], 2, 2 / 3)
     assert best[team[1], 1] == (team[0], 2, 2 / 3) and best[team[150], 2] == (team[1], 2, 1.0)
+
+
+def test_suggestions_from_many_groups_of_mailboxes(spark, monkeypatch):
+    monkeypatch.setattr(people, "PAIRS_PER_TASK", 40)
+    draw = random.Random(3)
+    rows = [[f"p{draw.randrange(30):02}@x.test" for _ in range(draw.randrange(9))] for _ in range(60)]
+    rows += [["p01@x.test", None, "P02@x.test"], [None], [""], rows[0], rows[0]]
+    together, received = Counter(), Counter()
+    for row in rows:
+        boxes = {r.lower() for r in row if r}
+        received.update(boxes)
+        together.update(permutations(boxes, 2))
+    expected = set()
+    for box in received:
+        best = sorted((-n, b) for (a, b), n in together.items() if a == box)[:3]
+        expected |= {(box, rank, b, -n, -n / received[box]) for rank, (n, b) in enumerate(best, 1)}
+    found = people.recipient_suggestions(spark.createDataFrame([(r,) for r in rows], "recipients array<string>"), k=3)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    # Each task counts its pairs to the end: none are dealt out again by both of their mailboxes.
+    assert not re.search(r"hashpartitioning\(\w+#\d+, \w+#\d+", formatted_plan(found))
