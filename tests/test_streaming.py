@@ -14,6 +14,7 @@ from mailflow.streaming import contacts, jobs, lateness, overdue
 from mailflow.streaming.feed import first_deliveries, parse_feed
 from mailflow.streaming.lateness import with_watermarks
 from tests.messages import render
+from tests.plans import formatted_plan
 
 UTC = dt.timezone.utc
 FEED_SCHEMA = pa.schema(
@@ -208,6 +209,35 @@ def test_live_reply_pairs_follow_the_watermark(spark, scratch):
     assert [(f.subject, f.delta_ms, f.sender) for f in fastest] == [("thread", 10_000, "b@x.test")]
 
 
+def test_fastest_responses_are_told_when_they_improve(spark, scratch):
+    def pair(subject, delta_ms, sent_ms, sender="b@x.test"):
+        return (sender, "a@x.test", subject, sent_ms, "r", "o", delta_ms, None)
+
+    batches = [
+        [pair("t", 10, 500), pair("t", 30, 100), pair("u", 7, 100)],
+        [pair("t", 10, 500), pair("t", 10, 501), pair("t", 11, 1)],  # no better than before
+        [pair("t", 10, 500, "a@x.test"), pair("u", 8, 1)],  # a tie that goes to the smaller sender
+        [pair("t", 4, 900), pair("v", 1, 1)],
+    ]
+    for i, rows in enumerate(batches):
+        table = spark.createDataFrame(rows, jobs.PAIRS_TABLE_SCHEMA.rsplit(",", 1)[0])
+        table.coalesce(1).write.parquet(f"{scratch}/pairs/batch_id={i}")
+        # Each run goes on from the checkpoint of the one before.
+        jobs.start_fastest_responses(spark, f"{scratch}/pairs", f"{scratch}/fastest", f"{scratch}/ckpt", available_now=True).awaitTermination()
+    log = spark.read.parquet(f"{scratch}/fastest")
+    assert sorted((r.batch_id, r.subject, r.delta_ms, r.sent_ms, r.sender) for r in log.collect()) == [
+        (0, "t", 10, 500, "b@x.test"),
+        (0, "u", 7, 100, "b@x.test"),
+        (2, "t", 10, 500, "a@x.test"),
+        (3, "t", 4, 900, "b@x.test"),
+        (3, "v", 1, 1, "b@x.test"),
+    ]
+    assert sorted((r.subject, r.delta_ms) for r in jobs.current_fastest(spark, f"{scratch}/fastest").collect()) == [("t", 4), ("u", 7), ("v", 1)]
+    # A busy subject's pairs are reduced where they are read, without Python.
+    live = jobs.live_fastest_responses(spark.readStream.schema(jobs.PAIRS_TABLE_SCHEMA).parquet(f"{scratch}/pairs"))
+    assert "partial_min" in formatted_plan(live) and "Pandas" not in formatted_plan(live)
+
+
 def test_lateness_does_not_depend_on_batches(spark, scratch):
     for i, rows in enumerate(SEQUENCE):
         _write_files(f"{scratch}/messages/batch_id={i}", [rows], MESSAGE_SCHEMA, stamp=1_000_000_000 + i * 10)
