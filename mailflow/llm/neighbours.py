op4_nearest_embeddings: shuffle vectors in the precision they are stored in

Symptom: Every vector took twice its stored size in the shuffles of the nearest-neighbour search.
Evidence: On 51,282 single-precision vectors the job wrote 44 MB of shuffle data and took 167 JVM seconds a GB, since components became doubles before the first shuffle.
Fix: Components become doubles only where they are compared, so scores are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 315 -> 133 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 15427 -> 1930 s, shuffle 1.97 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 692 -> 125 s, peak JVM execution memory of a task 182 -> 161 MB; with hot keys, at 0.6 GB of input CPU 240 -> 146 s, shuffle 0.06 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -102,8 +102,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
 
     def usable(table: DataFrame) -> DataFrame:
-        doubles = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-        return doubles.where(F.col("vec_id").isNotNull() & F.coalesce(whole, F.lit(False))).dropDuplicates(["vec_id"])
+        # Components keep their type until they are compared, because single precision takes half the room in a shuffle.
+        ids = table.select(F.col("vec_id").cast("long"), "embedding")
+        return ids.where(F.col("vec_id").isNotNull() & F.coalesce(whole, F.lit(False))).dropDuplicates(["vec_id"])
 
     base, asked = usable(vectors), usable(queries).withColumnRenamed("vec_id", "query_id")
     sizes = base.agg(F.count("*")).crossJoin(asked.agg(F.count("*"))).first()  # two counts
@@ -118,12 +119,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
             rows = mine[mine["embedding"].str.len() == length]
             if len(rows) == 0:
                 continue
-            ids, raw = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy())
+            ids, raw = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy()).astype(float)
             norms = np.sqrt((raw * raw).sum(axis=1))
             index = ProjectionIndex(raw / norms[:, None])
             for start in range(0, len(wanted), QUERIES_AT_ONCE):
                 some = wanted.iloc[start : start + QUERIES_AT_ONCE]
-                asking = np.stack(some["embedding"].to_numpy())
+                asking = np.stack(some["embedding"].to_numpy()).astype(float)
                 asking_norms = np.sqrt((asking * asking).sum(axis=1))
                 rows_near = index.near(asking / asking_norms[:, None], neighbours + 1)
                 for query_id, vector, norm, near in zip(some["query_id"], asking, asking_norms, rows_near, strict=True):

@@ -4,9 +4,11 @@ import math
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mailflow.llm import main_text, neighbours
+from tests.plans import formatted_plan
 
 ARTICLE = "<article><h1>A &amp; B</h1><p>One <b>bo</b>ld\n line.<br>Next<p>Two.</article>"
 
@@ -101,6 +103,15 @@ def test_a_group_of_queries_gets_only_its_nearest_vectors():
             assert set(rows) == set(np.argsort(-vectors @ vectors[query])[:6])
 
 
+def test_single_precision_vectors_are_shuffled_as_they_are(spark):
+    vectors = np.random.default_rng(8).standard_normal((120, 8)).astype("float32").astype(float)
+    single = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_vectors(single, single.where("vec_id % 50 = 0"))
+    double = single.withColumn("embedding", F.col("embedding").cast("array<double>"))
+    assert sorted(found.collect()) == sorted(neighbours.nearest_vectors(double, double.where("vec_id % 50 = 0")).collect())
+    assert "as array<double>" not in formatted_plan(found)
+
+
 def test_an_index_of_fewer_vectors_than_wanted_gives_all():
     vectors = np.eye(3)
     assert [list(rows) for rows in neighbours.ProjectionIndex(vectors).near(vectors[:2], 6)] == [[0, 1, 2]] * 2
